@@ -79,3 +79,47 @@ def is_present(v: Column, key: str) -> Column:
     """Sent and not JSON null (an empty string counts as present)."""
     kind = field_type(v, key)
     return kind.isNotNull() & (kind != "VOID")
+
+
+# Column form: extract the JSON type and text of each needed key once, then
+# build checks on those columns. Each check references the extracted columns
+# instead of re-reading the variant, which keeps generated code small.
+
+
+def type_col(key: str) -> str:
+    return f"_jt_{key}"
+
+
+def text_col(key: str) -> str:
+    return f"_js_{key}"
+
+
+def extract(df, keys, v: str = "v"):
+    """Add the JSON type and text of each body key as plain columns."""
+    cols = []
+    for key in keys:
+        cols.append(field_type(F.col(v), key).alias(type_col(key)))
+        cols.append(field_text(F.col(v), key).alias(text_col(key)))
+    return df.select("*", *cols)
+
+
+def jtype(key: str) -> Column:
+    return F.col(type_col(key))
+
+
+def text(key: str) -> Column:
+    return F.col(text_col(key))
+
+
+def missing(key: str) -> Column:
+    """JavaScript falsiness of an extracted key: absent, null, '', false or 0."""
+    kind, value = jtype(key), text(key)
+    return (kind.isNull() | (kind == "VOID")
+            | ((kind == "STRING") & (value == ""))
+            | ((kind == "BOOLEAN") & (value == "false"))
+            | (is_numeric_type(kind) & (value.try_cast("double") == 0)))
+
+
+def present(key: str) -> Column:
+    """An extracted key was sent and is not JSON null."""
+    return jtype(key).isNotNull() & (jtype(key) != "VOID")

@@ -6,6 +6,8 @@ puts every row of a hot key (the promoted car, a placeholder phone) into one
 task, and a window with no key puts the whole table there. Instead each scan
 is done in two levels:
 
+0. the input is staged (written once and read back), since both levels
+   read it;
 1. rows are cut into fixed ``seq`` ranges (buckets); the window runs per
    (key, bucket), so no task holds more than ``width`` rows of one key;
 2. each (key, bucket) is reduced to one summary row, and a second window over
@@ -23,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showroom.session import stage
+
 DEFAULT_WIDTH = 1_000_000
 
 _B = "_seq_bucket"
@@ -37,7 +41,7 @@ def running_total(df: DataFrame, value: Column, keys: Sequence[str] = (), seq: s
     """Add ``out`` = sum of ``value`` over rows with the same ``keys`` and
     ``seq`` at or before this row's. Keys must be non-null."""
     keys = list(keys)
-    d = _bucketed(df, seq, width).withColumn("_val", value.cast("bigint"))
+    d = stage(_bucketed(df, seq, width).withColumn("_val", value.cast("bigint")), "running-total")
     inner = F.sum("_val").over(Window.partitionBy(*keys, _B).orderBy(seq)
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     totals = d.groupBy(*keys, _B).agg(F.sum("_val").alias("_bt"))
@@ -62,7 +66,7 @@ def running_min(df: DataFrame, value: Column, keys: Sequence[str] = (), seq: str
                 out: str = "running_min", width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``out`` = minimum of ``value`` over rows with the same keys up to this one."""
     keys = list(keys)
-    d = _bucketed(df, seq, width).withColumn("_val", value)
+    d = stage(_bucketed(df, seq, width).withColumn("_val", value), "running-min")
     inner = F.min("_val").over(Window.partitionBy(*keys, _B).orderBy(seq)
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     mins = d.groupBy(*keys, _B).agg(F.min("_val").alias("_bm"))
@@ -81,7 +85,7 @@ def previous_value(df: DataFrame, value: str, keys: Sequence[str], seq: str = "s
     """Add ``out`` = ``value`` of the row just before this one (by ``seq``)
     with the same keys; null for the first row of a key."""
     keys = list(keys)
-    d = _bucketed(df, seq, width)
+    d = stage(_bucketed(df, seq, width), "previous-value")
     w = Window.partitionBy(*keys, _B).orderBy(seq)
     d = d.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
     last = d.groupBy(*keys, _B).agg(F.max_by(F.col(value), F.col(seq)).alias("_last"))

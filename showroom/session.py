@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Report days and months are calendar days in UTC.
 SESSION_SETTINGS = {
@@ -57,3 +57,17 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job; runs never overwrite each other."""
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` under the checkpoint folder and read it back.
+
+    Used between steps that read the same intermediate result more than
+    once: the result is computed once, later steps start from durable files
+    (a lost executor costs a re-read, not a recomputation of the whole
+    history), and plans stay short.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/showroom-stages/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -80,34 +80,45 @@ ROUTED_COLUMNS = ("seq", "received_at", "resource", "action", "target_id", "body
 
 def routed_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct ``seq`` with resource, action, target id, body flag
-    and the variant body ``v`` (an absent body reads as an empty object)."""
+    and the variant body ``v`` (an absent body reads as an empty object).
+
+    Built in three projections (path parts, action, outputs) so each regular
+    expression runs once per row.
+    """
     d = requests.dropDuplicates(["seq"])
-    matched = F.col("path").rlike(_PATH)
-    seg = F.regexp_extract("path", _PATH, 1)
-    res = F.coalesce(*[F.when(seg == k, F.lit(v)) for k, v in RESOURCES.items()])
-    id_text = F.regexp_extract("path", _PATH, 3)
-    sub = F.regexp_extract("path", _PATH, 5)
-    has_id = id_text != ""
-    target = id_text.try_cast("bigint")
+    parts = d.select(
+        "seq", "received_at", "method", "body",
+        F.col("path").rlike(_PATH).alias("_matched"),
+        F.regexp_extract("path", _PATH, 1).alias("_seg"),
+        F.regexp_extract("path", _PATH, 3).alias("_id_text"),
+        F.regexp_extract("path", _PATH, 5).alias("_sub"),
+        parse_object(F.coalesce(F.col("body"), F.lit("{}"))).alias("v"),
+    )
+    res = F.coalesce(*[F.when(F.col("_seg") == k, F.lit(v)) for k, v in RESOURCES.items()])
+    has_id = F.col("_id_text") != ""
+    sub = F.col("_sub")
     method = F.col("method")
     action = (
-        F.when(~matched, None)
-        .when((method == "POST") & ~has_id & res.isin(*CREATE_RESOURCES), "create")
-        .when((method == "PUT") & has_id & (sub == "") & res.isin(*UPDATE_RESOURCES), "update")
-        .when((method == "PUT") & has_id & (sub == "status") & res.isin(*STATUS_RESOURCES), "status")
-        .when((method == "PUT") & has_id & sub.isin("payment", "delivery") & (res == "orders"), sub)
-        .when((method == "PUT") & has_id & (sub == "response") & (res == "contact"), "response")
+        F.when(~F.col("_matched"), F.lit(None).cast("string"))
+        .when((method == "POST") & ~has_id & F.col("_res").isin(*CREATE_RESOURCES), "create")
+        .when((method == "PUT") & has_id & (sub == "") & F.col("_res").isin(*UPDATE_RESOURCES), "update")
+        .when((method == "PUT") & has_id & (sub == "status") & F.col("_res").isin(*STATUS_RESOURCES),
+              "status")
+        .when((method == "PUT") & has_id & sub.isin("payment", "delivery") & (F.col("_res") == "orders"),
+              sub)
+        .when((method == "PUT") & has_id & (sub == "response") & (F.col("_res") == "contact"), "response")
         .when((method == "DELETE") & has_id & (sub == ""), "delete")
     )
-    known = action.isNotNull() & (target.isNotNull() | (action == "create"))
-    v = parse_object(F.coalesce(F.col("body"), F.lit("{}")))
-    return d.select(
+    acted = parts.select("*", res.alias("_res")).select(
+        "*", action.alias("_action"), F.col("_id_text").try_cast("bigint").alias("_target"))
+    known = F.col("_action").isNotNull() & (F.col("_target").isNotNull() | (F.col("_action") == "create"))
+    return acted.select(
         "seq", "received_at",
-        F.when(known, res).otherwise(F.lit("unknown")).alias("resource"),
-        F.when(known, action).otherwise(F.lit("unknown")).alias("action"),
-        F.when(known & (action != "create"), target).alias("target_id"),
-        (F.col("body").isNull() | v.isNotNull()).alias("body_ok"),
-        v.alias("v"),
+        F.when(known, F.col("_res")).otherwise(F.lit("unknown")).alias("resource"),
+        F.when(known, F.col("_action")).otherwise(F.lit("unknown")).alias("action"),
+        F.when(known & (F.col("_action") != "create"), F.col("_target")).alias("target_id"),
+        (F.col("body").isNull() | F.col("v").isNotNull()).alias("body_ok"),
+        "v",
     )
 
 
