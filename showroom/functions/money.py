@@ -15,5 +15,5 @@ def rouble_text(price: Column) -> Column:
     Thousands are grouped with U+00A0, up to two decimals follow a comma with
     trailing zeros dropped, then U+00A0 and the rouble sign.
     """
-    grouped = F.format_number(price, "#,##0.##")
+    grouped = F.call_function("format_number", price, F.lit("#,##0.##"))
     return F.concat(F.translate(grouped, ",.", NBSP + ","), F.lit(NBSP + ROUBLE))
