@@ -29,7 +29,7 @@ from showroom.session import stage
 
 DEFAULT_WIDTH = 1_000_000
 
-_B = "_seq_bucket"
+_B = "__seq_bucket"
 
 
 def _bucketed(df: DataFrame, seq: str, width: int) -> DataFrame:
@@ -41,19 +41,19 @@ def running_total(df: DataFrame, value: Column, keys: Sequence[str] = (), seq: s
     """Add ``out`` = sum of ``value`` over rows with the same ``keys`` and
     ``seq`` at or before this row's. Keys must be non-null."""
     keys = list(keys)
-    d = stage(_bucketed(df, seq, width).withColumn("_val", value.cast("bigint")), "running-total")
-    inner = F.sum("_val").over(Window.partitionBy(*keys, _B).orderBy(seq)
+    d = stage(_bucketed(df, seq, width).withColumn("__val", value.cast("bigint")), "running-total")
+    inner = F.sum("__val").over(Window.partitionBy(*keys, _B).orderBy(seq)
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = d.groupBy(*keys, _B).agg(F.sum("_val").alias("_bt"))
+    totals = d.groupBy(*keys, _B).agg(F.sum("__val").alias("__bt"))
     carry = totals.select(
         *keys, _B,
-        F.coalesce(F.sum("_bt").over(Window.partitionBy(*keys).orderBy(_B)
+        F.coalesce(F.sum("__bt").over(Window.partitionBy(*keys).orderBy(_B)
                                      .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_carry"))
-    return (d.withColumn("_inner", inner)
+                   F.lit(0)).alias("__carry"))
+    return (d.withColumn("__inner", inner)
             .join(carry, [*keys, _B], "left")
-            .withColumn(out, F.col("_inner") + F.coalesce(F.col("_carry"), F.lit(0)))
-            .drop("_val", "_inner", "_carry", _B))
+            .withColumn(out, F.col("__inner") + F.coalesce(F.col("__carry"), F.lit(0)))
+            .drop("__val", "__inner", "__carry", _B))
 
 
 def rank_in_order(df: DataFrame, keys: Sequence[str] = (), seq: str = "seq", out: str = "rank",
@@ -66,18 +66,18 @@ def running_min(df: DataFrame, value: Column, keys: Sequence[str] = (), seq: str
                 out: str = "running_min", width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``out`` = minimum of ``value`` over rows with the same keys up to this one."""
     keys = list(keys)
-    d = stage(_bucketed(df, seq, width).withColumn("_val", value), "running-min")
-    inner = F.min("_val").over(Window.partitionBy(*keys, _B).orderBy(seq)
+    d = stage(_bucketed(df, seq, width).withColumn("__val", value), "running-min")
+    inner = F.min("__val").over(Window.partitionBy(*keys, _B).orderBy(seq)
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    mins = d.groupBy(*keys, _B).agg(F.min("_val").alias("_bm"))
+    mins = d.groupBy(*keys, _B).agg(F.min("__val").alias("__bm"))
     carry = mins.select(
         *keys, _B,
-        F.min("_bm").over(Window.partitionBy(*keys).orderBy(_B)
-                          .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    return (d.withColumn("_inner", inner)
+        F.min("__bm").over(Window.partitionBy(*keys).orderBy(_B)
+                          .rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
+    return (d.withColumn("__inner", inner)
             .join(carry, [*keys, _B], "left")
-            .withColumn(out, F.least(F.col("_inner"), F.col("_carry")))
-            .drop("_val", "_inner", "_carry", _B))
+            .withColumn(out, F.least(F.col("__inner"), F.col("__carry")))
+            .drop("__val", "__inner", "__carry", _B))
 
 
 def previous_value(df: DataFrame, value: str, keys: Sequence[str], seq: str = "seq",
@@ -87,13 +87,13 @@ def previous_value(df: DataFrame, value: str, keys: Sequence[str], seq: str = "s
     keys = list(keys)
     d = stage(_bucketed(df, seq, width), "previous-value")
     w = Window.partitionBy(*keys, _B).orderBy(seq)
-    d = d.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = d.groupBy(*keys, _B).agg(F.max_by(F.col(value), F.col(seq)).alias("_last"))
+    d = d.withColumn("__lag", F.lag(value).over(w)).withColumn("__first", F.row_number().over(w) == 1)
+    last = d.groupBy(*keys, _B).agg(F.max_by(F.col(value), F.col(seq)).alias("__last"))
     carry = last.select(*keys, _B,
-                        F.lag("_last").over(Window.partitionBy(*keys).orderBy(_B)).alias("_carry"))
+                        F.lag("__last").over(Window.partitionBy(*keys).orderBy(_B)).alias("__carry"))
     return (d.join(carry, [*keys, _B], "left")
-            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-            .drop("_prev", "_first", "_carry", _B))
+            .withColumn(out, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
+            .drop("__lag", "__first", "__carry", _B))
 
 
 def assign_ids(df: DataFrame, table: DataFrame, accepted: Column, seq: str = "seq",
@@ -104,11 +104,11 @@ def assign_ids(df: DataFrame, table: DataFrame, accepted: Column, seq: str = "se
     The high-water mark is a single aggregate read back as one number.
     """
     high = high_water_mark(table)
-    ranked = running_total(df.withColumn("_acc", accepted),
-                           F.when(F.col("_acc"), 1).otherwise(0), (), seq, "_rank", width)
+    ranked = running_total(df.withColumn("__acc", accepted),
+                           F.when(F.col("__acc"), 1).otherwise(0), (), seq, "__rank", width)
     return (ranked
-            .withColumn(out, F.when(F.col("_acc"), F.lit(high) + F.col("_rank")).cast("bigint"))
-            .drop("_acc", "_rank"))
+            .withColumn(out, F.when(F.col("__acc"), F.lit(high) + F.col("__rank")).cast("bigint"))
+            .drop("__acc", "__rank"))
 
 
 def high_water_mark(table: DataFrame, col: str = "id") -> int:
