@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showroom.functions.json import is_missing
+from showroom.functions.json import is_missing, missing
 from showroom.functions.text import leading_integer
 from showroom.operators import identity, sequence
 from showroom.operators.leads import with_outcome
@@ -62,7 +62,7 @@ def pre_match(leads: DataFrame, cars: DataFrame) -> DataFrame:
     tables), or 'ok'. Adds ``car_id``, ``car_model`` and a normalised
     ``time_text``."""
     d = with_outcome(leads)
-    car_sent = ~is_missing(F.col("v"), "carId") & (F.col("kind") == "test_drive")
+    car_sent = ~missing("carId") & (F.col("kind") == "test_drive")
     d = d.withColumn("_car_int", F.when(car_sent, leading_integer(F.col("car_id_text"))))
     known = cars.select(F.col("id").alias("_car_int"), F.col("model").alias("car_model")) \
         .dropDuplicates(["_car_int"]).withColumn("_car_found", F.lit(True))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showroom.functions.json import is_missing
+from showroom.functions.json import missing
 from showroom.functions.text import js_trim, leading_integer, valid_email, valid_phone
 
 # Required body keys per lead kind, in the order the endpoint checks them.
@@ -26,10 +26,9 @@ OUTCOME_COLUMNS = ("seq", "kind", "outcome")
 
 
 def _any_missing(kind: str) -> Column:
-    v = F.col("v")
     cond = F.lit(False)
     for key in REQUIRED_KEYS[kind]:
-        cond = cond | is_missing(v, key)
+        cond = cond | missing(key)
     return cond
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showroom.functions.json import field_text, parse_object
+from showroom.functions.json import extract, parse_object, text
 
 LEAD_KINDS = {
     "/api/contact": "contact",
@@ -46,12 +46,15 @@ def lead_rows(submissions: DataFrame) -> DataFrame:
     """One row per distinct ``seq`` with ``kind``, ``malformed``, the variant
     body ``v`` and the text fields; internal form used by the intake jobs."""
     d = submissions.dropDuplicates(["seq"])
-    d = d.withColumn("v", parse_object(F.col("body")))
-    cols = [F.col("seq"), F.col("received_at"), _kind(F.col("endpoint")).alias("kind"),
-            F.col("v").isNull().alias("malformed"), F.col("v")]
-    cols += [field_text(F.col("v"), key).alias(name) for name, key in LEAD_FIELDS.items()]
+    d = d.select("seq", "received_at", _kind(F.col("endpoint")).alias("kind"),
+                 parse_object(F.col("body")).alias("v"))
+    d = extract(d, list(LEAD_FIELDS.values()))
+    cols = [F.col("seq"), F.col("received_at"), F.col("kind"), F.col("v").isNull().alias("malformed"),
+            F.col("v")]
+    cols += [text(key).alias(name) for name, key in LEAD_FIELDS.items()]
     cols += [F.to_json(F.try_variant_get(F.col("v"), "$.data", "variant")).alias("data_json")]
-    return d.select(*cols)
+    extracted = [c for c in d.columns if c.startswith("_j")]
+    return d.select(*cols, *extracted)
 
 
 def parse_lead_submissions(submissions: DataFrame) -> DataFrame:
