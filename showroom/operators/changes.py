@@ -595,18 +595,26 @@ _PATCH_FOLD_SCHEMA = "seq long, outcome string"
 
 
 def fold_customer_patches(pdf):
-    """Settle one component's customer updates in seq order: an update is a
-    duplicate when another customer holds its new email or phone at that
-    moment, constraint when a value is too long, else accepted, moving the
-    customer's keys."""
+    """Settle customer updates in seq order, component by component: an
+    update is a duplicate when another customer holds its new email or phone
+    at that moment, constraint when a value is too long, else accepted,
+    moving the customer's keys. One pass over rows sorted by component,
+    customers first."""
     import pandas as pd
+    pdf = pdf.assign(_order=(pdf["row_kind"] == "request").astype("int8")) \
+        .sort_values(["component", "_order", "seq"], kind="stable")
     holder_email, holder_phone, keys = {}, {}, {}
-    for row in pdf[pdf["row_kind"] == "customer"].itertuples(index=False):
-        keys[row.target_id] = [row.email, row.phone]
-        holder_email[row.email] = row.target_id
-        holder_phone[row.phone] = row.target_id
+    current = None
     out = []
-    for row in pdf[pdf["row_kind"] == "request"].sort_values("seq").itertuples(index=False):
+    for row in pdf.itertuples(index=False):
+        if row.component != current:
+            current = row.component
+            holder_email, holder_phone, keys = {}, {}, {}
+        if row.row_kind == "customer":
+            keys[row.target_id] = [row.email, row.phone]
+            holder_email[row.email] = row.target_id
+            holder_phone[row.phone] = row.target_id
+            continue
         c = row.target_id
         taken_e = row.email_sent and holder_email.get(row.email, c) != c
         taken_p = row.phone_sent and holder_phone.get(row.phone, c) != c
@@ -674,7 +682,7 @@ def patch_customers(routed: DataFrame, customers: DataFrame) -> ChangeResult:
                                  F.lit(None).cast("bigint").alias("seq"), "target_id", "email", "phone",
                                  F.lit(False).alias("email_sent"), F.lit(False).alias("phone_sent"),
                                  F.lit(False).alias("too_long"))))
-    decided = rows.groupBy("component").applyInPandas(fold_customer_patches, _PATCH_FOLD_SCHEMA)
+    decided = identity.fold_buckets(rows, fold_customer_patches, _PATCH_FOLD_SCHEMA)
     r = (r.join(decided.withColumnRenamed("outcome", "_fold"), "seq", "left")
          .withColumn("outcome", F.when(F.col("_pre") != "ok", F.col("_pre")).otherwise(F.col("_fold"))))
     r = stage(r, "customer-patch-outcomes")
