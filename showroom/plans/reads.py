@@ -189,3 +189,26 @@ def customer_activity_counts(spark: SparkSession, root: str) -> DataFrame:
 def customer_summary_view(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return enrich.customer_summary(t.customers, t.test_drive_requests, t.car_orders)
+
+
+def payment_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per payment status (pending, partial, paid)."""
+    return reports.payment_overview(_tables(spark, root).car_orders)
+
+
+def active_customers(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """Exact number of customers with a booking, order or message in the last 30 days."""
+    t = _tables(spark, root)
+    return reports.active_customers(t.customers, t.test_drive_requests, t.car_orders,
+                                    t.contact_requests, as_of)
+
+
+def orders_page_info(spark: SparkSession, root: str, limit: int = 50, offset: int = 0) -> DataFrame:
+    """The paging block of the order list: counted on orders alone, without joins."""
+    return catalog.page_info(_tables(spark, root).car_orders, limit, offset)
+
+
+def customer_true_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The customer summary with true booking and order counts (no fan-out)."""
+    t = _tables(spark, root)
+    return enrich.customer_summary(t.customers, t.test_drive_requests, t.car_orders, fan_out=False)

@@ -267,3 +267,34 @@ LEFT JOIN test_drive_requests b ON b.customer_id = cu.id
 LEFT JOIN car_orders o ON o.customer_id = cu.id
 GROUP BY cu.id, cu.name, cu.phone, cu.email
 """
+
+PAYMENT_OVERVIEW_SQL = """
+SELECT count(*) FILTER (WHERE payment_status = 'pending') AS pending_payments,
+       count(*) FILTER (WHERE payment_status = 'partial') AS partial_payments,
+       count(*) FILTER (WHERE payment_status = 'paid') AS paid_orders
+FROM car_orders
+"""
+
+ACTIVE_CUSTOMERS_SQL = """
+SELECT count(*) AS active_customers FROM customers WHERE id IN (
+  SELECT customer_id FROM test_drive_requests WHERE created_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00'
+  UNION SELECT customer_id FROM car_orders WHERE created_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00'
+  UNION SELECT customer_id FROM contact_requests WHERE created_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00')
+"""
+
+ORDERS_PAGE_INFO_SQL = """
+SELECT count(*) AS total, CAST(50 AS INTEGER) AS "limit", CAST(0 AS INTEGER) AS "offset",
+       CAST(ceil(count(*) / 50.0) AS BIGINT) AS pages
+FROM car_orders
+"""
+
+CUSTOMER_TRUE_COUNTS_SQL = """
+SELECT cu.id, cu.name, cu.phone, cu.email,
+       coalesce(b.n, 0) AS test_drive_count, coalesce(o.n, 0) AS orders_count,
+       b.last AS last_test_drive, o.last AS last_order
+FROM customers cu
+LEFT JOIN (SELECT customer_id, count(*) AS n, max(created_at) AS last FROM test_drive_requests GROUP BY 1) b
+  ON b.customer_id = cu.id
+LEFT JOIN (SELECT customer_id, count(*) AS n, max(created_at) AS last FROM car_orders GROUP BY 1) o
+  ON o.customer_id = cu.id
+"""

@@ -13,7 +13,8 @@ CASES = [
     "car_catalog_view", "filter_showroom", "filter_catalog_page", "featured_cars", "price_bounds",
     "list_orders", "order_details_wide", "list_test_drives", "test_drive_details_wide",
     "list_contacts", "contact_details_wide", "search_customers", "customer_activity_counts",
-    "customer_summary_view",
+    "customer_summary_view", "payment_overview", "active_customers", "orders_page_info",
+    "customer_true_counts",
 ]
 
 
