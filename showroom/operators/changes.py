@@ -138,6 +138,11 @@ def _batch(routed: DataFrame, resource: str, action: str, keys: tuple[str, ...])
     return extract(requests_for(routed, resource, action), keys)
 
 
+def _among(col: Column, values: tuple[str, ...]) -> Column:
+    """``col`` is one of ``values``; a missing value is not."""
+    return F.coalesce(col.isin(*values), F.lit(False))
+
+
 def first_failure(checks: list[tuple[Column, str]]) -> Column:
     """The name of the first true check, else 'ok'."""
     expr = F.lit("ok")
@@ -260,7 +265,7 @@ def set_payment_status(routed: DataFrame, orders: DataFrame) -> ChangeResult:
     v = F.col("v")
     status = text("paymentStatus")
     r = r.withColumn("outcome", first_failure([
-        (~F.col("body_ok"), "bad_body"), (~status.isin(*PAYMENT_STATUSES), "bad_status"),
+        (~F.col("body_ok"), "bad_body"), (~_among(status, PAYMENT_STATUSES), "bad_status"),
         (F.col("_found").isNull(), "not_found")]))
     ok = r.filter(F.col("outcome") == "ok")
     new = patch(orders, ok, {"payment_status": (status, F.lit(True)),
@@ -306,7 +311,7 @@ def set_order_status(routed: DataFrame, orders: DataFrame, cars: DataFrame) -> C
     v = F.col("v")
     status = text("status")
     r = r.withColumn("outcome", first_failure([
-        (~F.col("body_ok"), "bad_body"), (~status.isin(*ORDER_STATUSES), "bad_status"),
+        (~F.col("body_ok"), "bad_body"), (~_among(status, ORDER_STATUSES), "bad_status"),
         (F.col("_found").isNull(), "not_found")]))
     ok = order_status_moves(r)
     new_orders = patch(orders, ok, {"status": (F.col("_status"), F.lit(True)),
@@ -460,7 +465,7 @@ def set_test_drive_status(routed: DataFrame, bookings: DataFrame) -> ChangeResul
     v = F.col("v")
     status = text("status")
     r = r.withColumn("outcome", first_failure([
-        (~F.col("body_ok"), "bad_body"), (~status.isin(*BOOKING_STATUSES), "bad_status"),
+        (~F.col("body_ok"), "bad_body"), (~_among(status, BOOKING_STATUSES), "bad_status"),
         (F.col("_found").isNull(), "not_found")]))
     ok = r.filter(F.col("outcome") == "ok")
     new = patch(bookings, ok, {"status": (status, F.lit(True)),
@@ -491,7 +496,7 @@ def set_contact_status(routed: DataFrame, messages: DataFrame) -> ChangeResult:
     v = F.col("v")
     status = text("status")
     r = r.withColumn("outcome", first_failure([
-        (~F.col("body_ok"), "bad_body"), (~status.isin(*MESSAGE_STATUSES), "bad_status"),
+        (~F.col("body_ok"), "bad_body"), (~_among(status, MESSAGE_STATUSES), "bad_status"),
         (F.col("_found").isNull(), "not_found")]))
     ok = r.filter(F.col("outcome") == "ok")
     new = patch(messages, ok, {"status": (status, F.lit(True)),
