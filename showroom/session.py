@@ -60,14 +60,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` under the checkpoint folder and read it back.
+    """Materialise ``df`` as a reliable checkpoint and continue from it.
 
     Used between steps that read the same intermediate result more than
-    once: the result is computed once, later steps start from durable files
-    (a lost executor costs a re-read, not a recomputation of the whole
-    history), and plans stay short.
+    once, and between rounds of iterative jobs: the result is computed once,
+    written to the checkpoint folder (shared and durable on a cluster), and
+    later steps start from those files, so a lost executor costs a re-read
+    rather than a recomputation, and plans never grow with the rounds.
+    ``name`` labels the step for readers of the code and logs.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/showroom-stages/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
