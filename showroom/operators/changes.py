@@ -756,6 +756,10 @@ def order_events(routed: DataFrame, orders: DataFrame, created: DataFrame | None
     return stage(ev.withColumn("_returns", returns), "order-events-decided")
 
 
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
+
+
 def stock_ledger(routed: DataFrame, orders: DataFrame, customers: DataFrame, cars: DataFrame,
                  max_rounds: int = 20) -> tuple[ChangeResult, DataFrame]:
     """Apply order placements, status changes and deletions together in
@@ -768,23 +772,29 @@ def stock_ledger(routed: DataFrame, orders: DataFrame, customers: DataFrame, car
     Returns the outcomes and new tables, and the per-car ledger.
     """
     placements = _order_placements(routed, customers, cars)
+    reaching = (_batch(routed, "orders", "status", ()).unionByName(_batch(routed, "orders", "delete", ()))
+                .select("seq", "target_id"))
     created = None
-    returned_before = None
+    events = order_events(routed, orders, None)
     for _ in range(max_rounds):
-        events = order_events(routed, orders, created)
         returned = events.filter("_returns").select(F.col("_car").alias("car_id"), "seq")
-        if returned_before is not None and \
-                returned.exceptAll(returned_before).limit(1).count() == 0 and \
-                returned_before.exceptAll(returned).limit(1).count() == 0:
-            break
         settled = decide_placements(placements, returned).select("seq", "stock_outcome")
         r = (placements.join(settled, "seq", "left")
              .withColumn("outcome", F.coalesce(F.col("_pre"), F.col("stock_outcome"))))
         r = stage(sequence.assign_ids(r, orders, F.col("outcome") == "ok", out="new_id"), "placements-decided")
-        created = stage(r.filter(F.col("outcome") == "ok")
-                        .select(F.col("new_id").alias("id"), F.col("_car_id").alias("car_id"),
-                                F.col("seq").alias("created_seq")), "orders-created")
-        returned_before = stage(returned, "returned-units")
+        new_created = stage(r.filter(F.col("outcome") == "ok")
+                            .select(F.col("new_id").alias("id"), F.col("_car_id").alias("car_id"),
+                                    F.col("seq").alias("created_seq")), "orders-created")
+        if created is not None and _same_rows(new_created, created):
+            break
+        # Requests that reach an order created earlier in this batch see it only
+        # from the next round on; when there are none, the events are final.
+        reached = reaching.join(new_created.select(F.col("id").alias("target_id"), "created_seq"), "target_id") \
+            .filter(F.col("seq") > F.col("created_seq"))
+        if created is None and reached.limit(1).count() == 0:
+            break
+        created = new_created
+        events = order_events(routed, orders, created)
     else:
         raise identity.NoConvergence(f"order requests did not settle in {max_rounds} rounds")
     accepted = r.filter(F.col("outcome") == "ok")
