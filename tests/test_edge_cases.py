@@ -160,7 +160,8 @@ def test_rouble_price_text(spark):
     df = spark.createDataFrame([(Decimal("5490000.00"),), (Decimal("1234.50"),), (Decimal("0.05"),)],
                                "p decimal(12,2)")
     got = [r.t for r in df.select(rouble_text(F.col("p")).alias("t")).collect()]
-    assert got == ["5 490 000 ₽", "1 234,5 ₽", "0,05 ₽"]
+    nb = "\u00a0"
+    assert got == [f"5{nb}490{nb}000{nb}\u20bd", f"1{nb}234,5{nb}\u20bd", f"0,05{nb}\u20bd"]
 
 
 def test_monthly_revenue_boundary(spark):
