@@ -133,3 +133,16 @@ def route_admin_requests(requests: DataFrame) -> DataFrame:
 def requests_for(routed: DataFrame, resource: str, *actions: str) -> DataFrame:
     """The routed requests of one resource and action(s)."""
     return routed.filter((F.col("resource") == resource) & F.col("action").isin(*actions))
+
+
+def read_feed_json(spark, location: str, feed: str = "lead_submissions") -> DataFrame:
+    """Read a request feed stored as JSON lines (one record per line with the
+    feed's columns). Lines that are not valid records are kept with a
+    ``corrupt_record`` text and null fields, so they can be reported."""
+    from pyspark.sql import types as T
+
+    from showroom.sources.tables import FEED_SCHEMAS
+
+    schema = T.StructType(FEED_SCHEMAS[feed].fields + [T.StructField("corrupt_record", T.StringType())])
+    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", "corrupt_record").json(location))

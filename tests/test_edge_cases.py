@@ -206,3 +206,28 @@ def test_two_level_scans_match_plain_windows(spark):
     accepted = sorted((r.seq for r in df.collect() if r.v > 0))
     want = {s: 41 + i + 1 for i, s in enumerate(accepted)}
     assert {r.seq: r.new_id for r in ids.collect() if r.new_id is not None} == want
+
+
+def test_bulk_load_fills_defaults_and_ids(spark):
+    from showroom.sources.sinks import bulk_load
+    cars = table(spark, "cars", [car(40)])
+    batch = spark.createDataFrame(
+        [(3, T0, "X", 2024, None), (1, T0, "Y", 2025, 5)],
+        "seq bigint, received_at timestamp, model string, year int, stock_quantity int")
+    out = {r.id: r for r in bulk_load(cars, batch, "cars").collect()}
+    assert (out[41].model, out[41].stock_quantity, out[41].is_available) == ("Y", 5, True)
+    assert (out[42].model, out[42].stock_quantity, out[42].created_at) == ("X", 1, T0)
+
+
+def test_feed_json_keeps_corrupt_lines(spark, tmp_path):
+    from showroom.sources.requests import lead_rows, read_feed_json
+    # Made-up feed lines for the test; the last one is deliberately broken.
+    path = tmp_path / "feed.json"
+    path.write_text('{"seq": 1, "received_at": "2024-01-01T00:00:00Z", "endpoint": "/api/contact", '
+                    '"body": "{\\"name\\": \\"A\\"}"}\n{"seq": 2, "endpoint": \n')
+    rows = read_feed_json(spark, str(path)).collect()
+    good = [r for r in rows if r.seq == 1]
+    assert len(good) == 1 and good[0].corrupt_record is None
+    assert any(r.corrupt_record is not None for r in rows)
+    parsed = lead_rows(read_feed_json(spark, str(path)).filter("corrupt_record IS NULL")).first()
+    assert (parsed.kind, parsed.name) == ("contact", "A")
