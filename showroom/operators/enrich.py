@@ -12,6 +12,8 @@ Plan shapes, chosen for large fact tables:
   skewed partitions (the promoted car) when it is not.
 * Per-customer counts are aggregated before they meet the customer table, so
   a busy customer never multiplies rows in a join.
+* The stored tables hold each id once, so full-table views need no
+  de-duplication shuffle; only the few top-k candidates are de-duplicated.
 """
 
 from __future__ import annotations
@@ -77,7 +79,6 @@ def list_orders(orders: DataFrame, customers: DataFrame, cars: DataFrame,
         df = df.filter(F.col("payment_status") == payment_status)
     if customer_id is not None:
         df = df.filter(F.col("customer_id") == F.lit(customer_id))
-    df = df.dropDuplicates(["id"]) if limit is None else df
     customer_cols, car_cols = ("name", "phone", "email"), ("model", "year", "price")
     if limit is not None:
         need = offset + limit
@@ -85,7 +86,6 @@ def list_orders(orders: DataFrame, customers: DataFrame, cars: DataFrame,
         joined = _order_joins(candidates, customers, cars, customer_cols, car_cols)
         if joined.count() >= need:
             return _page(joined, limit, offset)
-        df = df.dropDuplicates(["id"])
     return _page(_order_joins(df, customers, cars, customer_cols, car_cols), limit, offset)
 
 
@@ -96,7 +96,7 @@ def order_details_wide(orders: DataFrame, customers: DataFrame, cars: DataFrame,
     Inner joins, so orders of unknown customers or cars give no row; retired
     cars still join.
     """
-    df = orders.select(*ORDER_COLUMNS).dropDuplicates(["id"])
+    df = orders.select(*ORDER_COLUMNS)
     if ids is not None:
         df = df.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
     return _order_joins(
@@ -131,8 +131,6 @@ def list_test_drives(bookings: DataFrame, customers: DataFrame, cars: DataFrame,
         df = df.filter(F.col("preferred_date") == F.lit(date).cast("date"))
     if limit is not None:
         df = _page(_top(df, offset + limit).dropDuplicates(["id"]), limit, offset)
-    else:
-        df = df.dropDuplicates(["id"])
     return _page(_booking_joins(df, customers, cars, cols, ("name", "phone", "email"),
                                 ("model", "price")), limit, 0)
 
@@ -141,7 +139,7 @@ def test_drive_details_wide(bookings: DataFrame, customers: DataFrame, cars: Dat
                             ids: DataFrame | None = None) -> DataFrame:
     """One row per booking with customer contact and car details; bookings
     without either keep null joined columns."""
-    df = bookings.select(*BOOKING_COLUMNS).dropDuplicates(["id"])
+    df = bookings.select(*BOOKING_COLUMNS)
     if ids is not None:
         df = df.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
     return _booking_joins(df, customers, cars, BOOKING_COLUMNS,
@@ -165,15 +163,13 @@ def list_contacts(messages: DataFrame, customers: DataFrame, status: str | None
         df = df.filter(F.col("status") == status)
     if limit is not None:
         df = _page(_top(df, offset + limit).dropDuplicates(["id"]), limit, offset)
-    else:
-        df = df.dropDuplicates(["id"])
     return _page(_message_join(df, customers, with_address=False), limit, 0)
 
 
 def contact_details_wide(messages: DataFrame, customers: DataFrame,
                          ids: DataFrame | None = None) -> DataFrame:
     """One row per message plus the linked customer's address."""
-    df = messages.select(*MESSAGE_COLUMNS).dropDuplicates(["id"])
+    df = messages.select(*MESSAGE_COLUMNS)
     if ids is not None:
         df = df.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
     return _message_join(df, customers, with_address=True)
@@ -253,11 +249,13 @@ def customer_summary(customers: DataFrame, bookings: DataFrame, orders: DataFram
 
 
 def _history(fact: DataFrame, fields: list[Column], name: str) -> DataFrame:
-    """Per customer, an array of structs sorted newest first (created_at, id descending)."""
+    """Per customer, an array of structs sorted newest first (created_at, id
+    descending). Exact repeats of a row are removed inside the customer's
+    group, which costs no extra shuffle."""
     rows = fact.select(F.col("customer_id").alias("_cid"),
                        F.struct(F.col("created_at").alias("_k1"), F.col("id").alias("_k2"),
                                 *fields).alias("_e"))
-    dropped = F.transform(F.sort_array(F.collect_list("_e"), asc=False),
+    dropped = F.transform(F.sort_array(F.array_distinct(F.collect_list("_e")), asc=False),
                           lambda e: e.dropFields("_k1", "_k2"))
     return rows.groupBy("_cid").agg(dropped.alias(name)).withColumnRenamed("_cid", "id")
 
@@ -274,9 +272,9 @@ def customer_profiles(customers: DataFrame, bookings: DataFrame, orders: DataFra
     """
     car_cols = cars.select(F.col("id").alias("car_id"), F.col("model").alias("car_model"),
                            F.col("price").alias("car_price"))
-    b = bookings.dropDuplicates(["id"]).filter(F.col("customer_id").isNotNull()).join(car_cols, "car_id")
-    o = orders.dropDuplicates(["id"]).filter(F.col("customer_id").isNotNull()).join(car_cols, "car_id")
-    m = messages.dropDuplicates(["id"]).filter(F.col("customer_id").isNotNull())
+    b = bookings.filter(F.col("customer_id").isNotNull()).join(car_cols, "car_id")
+    o = orders.filter(F.col("customer_id").isNotNull()).join(car_cols, "car_id")
+    m = messages.filter(F.col("customer_id").isNotNull())
     tb = _history(b, [F.col(c) for c in ("id", "preferred_date", "preferred_time", "status", "notes",
                                            "created_at", "car_model", "car_price")], "test_drives")
     to = _history(o, [F.col(c) for c in ("id", "order_date", "delivery_date", "total_amount",
