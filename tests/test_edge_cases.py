@@ -231,3 +231,19 @@ def test_feed_json_keeps_corrupt_lines(spark, tmp_path):
     assert any(r.corrupt_record is not None for r in rows)
     parsed = lead_rows(read_feed_json(spark, str(path)).filter("corrupt_record IS NULL")).first()
     assert (parsed.kind, parsed.name) == ("contact", "A")
+
+
+def test_outcomes_do_not_depend_on_partitioning(spark):
+    from tests.conftest import data_dir
+    root = data_dir("sf0.01")
+    raw = spark.read.parquet(f"{root}/admin_requests.parquet")
+    cars = spark.read.parquet(f"{root}/cars.parquet")
+    custs = spark.read.parquet(f"{root}/customers.parquet")
+    orders = spark.read.parquet(f"{root}/car_orders.parquet")
+
+    def run(feed):
+        res, ledger = changes.stock_ledger(routed_requests(feed), orders, custs, cars)
+        return sorted(res.outcomes.collect()), sorted(ledger.collect())
+    base = run(raw.coalesce(1))
+    shuffled = run(raw.repartition(7, F.xxhash64("path", "seq")))
+    assert base == shuffled
