@@ -119,7 +119,7 @@ a AS (
     END AS action
   FROM r
 )
-SELECT seq, received_at,
+SELECT seq, received_at AT TIME ZONE 'UTC' AS received_at,
        CASE WHEN action IS NULL THEN 'unknown' ELSE res END AS resource,
        coalesce(action, 'unknown') AS action,
        CASE WHEN action IS NOT NULL AND action <> 'create' THEN TRY_CAST(id_text AS BIGINT) END AS target_id,

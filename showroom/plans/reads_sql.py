@@ -128,7 +128,7 @@ _CAR_COLUMNS = """id, model, year, engine, transmission, drive_type, exterior_co
        wheel_size, price, description, image, stock_quantity, is_available"""
 
 SEARCH_CARS_SQL = f"""
-SELECT {_CAR_COLUMNS}, created_at, updated_at
+SELECT {_CAR_COLUMNS}, created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at
 FROM cars
 WHERE is_available AND model ILIKE '%k5%' AND price BETWEEN 5000000 AND 9000000
 ORDER BY price, id LIMIT 50
@@ -142,7 +142,7 @@ WHERE is_available AND model ILIKE '%k5%' AND price BETWEEN 5000000 AND 9000000
 """
 
 CAR_DETAILS_SQL = f"""
-SELECT {_CAR_COLUMNS}, created_at, updated_at
+SELECT {_CAR_COLUMNS}, created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at
 FROM cars
 WHERE is_available AND id IN (SELECT car_id FROM test_drive_requests WHERE car_id IS NOT NULL)
 """
@@ -154,7 +154,7 @@ FROM cars WHERE is_available
 """
 
 FILTER_SHOWROOM_SQL = f"""
-SELECT {_CAR_COLUMNS}, created_at, updated_at,
+SELECT {_CAR_COLUMNS}, created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at,
        CAST(row_number() OVER (ORDER BY coalesce(stock_quantity, 0) DESC, price, id) AS INTEGER) AS position
 FROM cars
 WHERE is_available AND price BETWEEN 5000000 AND 9000000 AND contains(model, 'K5')
@@ -168,7 +168,7 @@ WITH shortened AS (
                  ELSE model END AS short_model
   FROM cars
 )
-SELECT {_CAR_COLUMNS}, created_at, updated_at,
+SELECT {_CAR_COLUMNS}, created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at,
        CAST(row_number() OVER (ORDER BY stock_quantity DESC, price, id) AS INTEGER) AS position
 FROM shortened
 WHERE is_available AND stock_quantity > 0 AND price BETWEEN 4000000 AND 10000000
@@ -177,7 +177,7 @@ ORDER BY position LIMIT 9
 """
 
 FEATURED_CARS_SQL = f"""
-SELECT {_CAR_COLUMNS}, created_at, updated_at,
+SELECT {_CAR_COLUMNS}, created_at AT TIME ZONE 'UTC' AS created_at, updated_at AT TIME ZONE 'UTC' AS updated_at,
        CAST(row_number() OVER (ORDER BY price, id) AS INTEGER) AS position
 FROM cars WHERE is_available ORDER BY position LIMIT 3
 """
@@ -187,7 +187,8 @@ SELECT min(price) AS min_price, max(price) AS max_price FROM cars WHERE is_avail
 """
 
 _ORDER_COLUMNS = """o.id, o.customer_id, o.car_id, o.order_date, o.delivery_date, o.total_amount,
-       o.status, o.payment_status, o.notes, o.created_at, o.updated_at"""
+       o.status, o.payment_status, o.notes, o.created_at AT TIME ZONE 'UTC' AS created_at,
+       o.updated_at AT TIME ZONE 'UTC' AS updated_at"""
 
 LIST_ORDERS_SQL = f"""
 SELECT {_ORDER_COLUMNS},
@@ -210,7 +211,7 @@ FROM car_orders o JOIN customers cu ON o.customer_id = cu.id JOIN cars c ON o.ca
 
 LIST_TEST_DRIVES_SQL = """
 SELECT b.id, b.customer_id, b.car_id, b.preferred_date, b.preferred_time, b.status, b.notes,
-       b.created_at, cu.name AS customer_name, cu.phone AS customer_phone,
+       b.created_at AT TIME ZONE 'UTC' AS created_at, cu.name AS customer_name, cu.phone AS customer_phone,
        cu.email AS customer_email, c.model AS car_model, c.price AS car_price
 FROM test_drive_requests b
 LEFT JOIN customers cu ON b.customer_id = cu.id LEFT JOIN cars c ON b.car_id = c.id
@@ -220,7 +221,8 @@ ORDER BY b.created_at DESC, b.id DESC LIMIT 50
 
 TEST_DRIVE_DETAILS_WIDE_SQL = """
 SELECT b.id, b.customer_id, b.car_id, b.preferred_date, b.preferred_time, b.status, b.notes,
-       b.created_at, b.updated_at, cu.name AS customer_name, cu.phone AS customer_phone,
+       b.created_at AT TIME ZONE 'UTC' AS created_at, b.updated_at AT TIME ZONE 'UTC' AS updated_at,
+       cu.name AS customer_name, cu.phone AS customer_phone,
        cu.email AS customer_email, cu.address AS customer_address,
        c.model AS car_model, c.price AS car_price, c.year AS car_year, c.image AS car_image
 FROM test_drive_requests b
@@ -229,7 +231,7 @@ LEFT JOIN customers cu ON b.customer_id = cu.id LEFT JOIN cars c ON b.car_id = c
 
 LIST_CONTACTS_SQL = """
 SELECT m.id, cu.id AS customer_id, m.name, m.phone, m.email, m.message, m.status, m.response,
-       m.created_at, m.updated_at
+       m.created_at AT TIME ZONE 'UTC' AS created_at, m.updated_at AT TIME ZONE 'UTC' AS updated_at
 FROM contact_requests m LEFT JOIN customers cu ON m.customer_id = cu.id
 WHERE m.status = 'new'
 ORDER BY m.created_at DESC, m.id DESC LIMIT 50
@@ -237,12 +239,13 @@ ORDER BY m.created_at DESC, m.id DESC LIMIT 50
 
 CONTACT_DETAILS_WIDE_SQL = """
 SELECT m.id, cu.id AS customer_id, m.name, m.phone, m.email, m.message, m.status, m.response,
-       m.created_at, m.updated_at, cu.address AS customer_address
+       m.created_at AT TIME ZONE 'UTC' AS created_at, m.updated_at AT TIME ZONE 'UTC' AS updated_at, cu.address AS customer_address
 FROM contact_requests m LEFT JOIN customers cu ON m.customer_id = cu.id
 """
 
 _CUSTOMER_COUNTS = """
-SELECT cu.*,
+SELECT cu.id, cu.name, cu.phone, cu.email, cu.address, cu.notes,
+       cu.created_at AT TIME ZONE 'UTC' AS created_at, cu.updated_at AT TIME ZONE 'UTC' AS updated_at,
        coalesce((SELECT count(DISTINCT b.id) FROM test_drive_requests b WHERE b.customer_id = cu.id), 0)
          AS test_drive_count,
        coalesce((SELECT count(DISTINCT o.id) FROM car_orders o WHERE o.customer_id = cu.id), 0)
@@ -261,7 +264,8 @@ CUSTOMER_ACTIVITY_COUNTS_SQL = _CUSTOMER_COUNTS
 CUSTOMER_SUMMARY_VIEW_SQL = """
 SELECT cu.id, cu.name, cu.phone, cu.email,
        count(b.id) AS test_drive_count, count(o.id) AS orders_count,
-       max(b.created_at) AS last_test_drive, max(o.created_at) AS last_order
+       max(b.created_at) AT TIME ZONE 'UTC' AS last_test_drive,
+       max(o.created_at) AT TIME ZONE 'UTC' AS last_order
 FROM customers cu
 LEFT JOIN test_drive_requests b ON b.customer_id = cu.id
 LEFT JOIN car_orders o ON o.customer_id = cu.id
@@ -291,7 +295,7 @@ FROM car_orders
 CUSTOMER_TRUE_COUNTS_SQL = """
 SELECT cu.id, cu.name, cu.phone, cu.email,
        coalesce(b.n, 0) AS test_drive_count, coalesce(o.n, 0) AS orders_count,
-       b.last AS last_test_drive, o.last AS last_order
+       b.last AT TIME ZONE 'UTC' AS last_test_drive, o.last AT TIME ZONE 'UTC' AS last_order
 FROM customers cu
 LEFT JOIN (SELECT customer_id, count(*) AS n, max(created_at) AS last FROM test_drive_requests GROUP BY 1) b
   ON b.customer_id = cu.id
