@@ -28,6 +28,7 @@ from pyspark import cloudpickle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from showroom.functions.json import extract, jtype, missing, present, text
 from showroom.functions.text import WS_CLASS, is_blank, valid_email, valid_phone
@@ -596,53 +597,57 @@ def add_customers(routed: DataFrame, customers: DataFrame) -> ChangeResult:
     return ChangeResult(_outcomes(r, "new_id"), {"customers": customers.unionByName(new)})
 
 
-_PATCH_FOLD_SCHEMA = "seq long, outcome string"
+_PATCH_FOLD_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("outcome", T.StringType())])
 
 
-def fold_customer_patches(pdf):
-    """Settle customer updates in seq order, component by component: an
-    update is a duplicate when another customer holds its new email or phone
-    at that moment, constraint when a value is too long, else accepted,
-    moving the customer's keys. One pass over rows sorted by component,
-    customers first."""
-    import pandas as pd
-    pdf = pdf.assign(_order=(pdf["row_kind"] == "request").astype("int8")) \
-        .sort_values(["component", "_order", "seq"], kind="stable")
-    holder_email, holder_phone, keys = {}, {}, {}
-    current = None
-    out = []
-    for row in pdf.itertuples(index=False):
-        if row.component != current:
-            current = row.component
-            holder_email, holder_phone, keys = {}, {}, {}
+class PatchFold:
+    """Customer updates in seq order, component by component (customers
+    first): an update is a duplicate when another customer holds its new
+    email or phone at that moment, constraint when a value is too long, else
+    accepted, moving the customer's keys. State: the component's customers
+    and their current keys."""
+
+    def __init__(self) -> None:
+        self.component = None
+        self.holder_email: dict = {}
+        self.holder_phone: dict = {}
+        self.keys: dict = {}
+
+    def finish(self):
+        self.__init__()
+        return iter(())
+
+    def row(self, row):
+        if row.component != self.component:
+            self.__init__()
+            self.component = row.component
         if row.row_kind == "customer":
-            keys[row.target_id] = [row.email, row.phone]
-            holder_email[row.email] = row.target_id
-            holder_phone[row.phone] = row.target_id
-            continue
+            self.keys[row.target_id] = [row.email, row.phone]
+            self.holder_email[row.email] = row.target_id
+            self.holder_phone[row.phone] = row.target_id
+            return
         c = row.target_id
-        taken_e = row.email_sent and holder_email.get(row.email, c) != c
-        taken_p = row.phone_sent and holder_phone.get(row.phone, c) != c
+        taken_e = row.email_sent and self.holder_email.get(row.email, c) != c
+        taken_p = row.phone_sent and self.holder_phone.get(row.phone, c) != c
         if taken_e or taken_p:
-            out.append((row.seq, "duplicate"))
-            continue
+            yield (row.seq, "duplicate")
+            return
         if row.too_long:
-            out.append((row.seq, "constraint"))
-            continue
-        old_email, old_phone = keys.get(c, [None, None])
+            yield (row.seq, "constraint")
+            return
+        old_email, old_phone = self.keys.get(c, [None, None])
         if row.email_sent:
-            if holder_email.get(old_email) == c:
-                del holder_email[old_email]
-            holder_email[row.email] = c
+            if self.holder_email.get(old_email) == c:
+                del self.holder_email[old_email]
+            self.holder_email[row.email] = c
             old_email = row.email
         if row.phone_sent:
-            if holder_phone.get(old_phone) == c:
-                del holder_phone[old_phone]
-            holder_phone[row.phone] = c
+            if self.holder_phone.get(old_phone) == c:
+                del self.holder_phone[old_phone]
+            self.holder_phone[row.phone] = c
             old_phone = row.phone
-        keys[c] = [old_email, old_phone]
-        out.append((row.seq, "ok"))
-    return pd.DataFrame(out, columns=["seq", "outcome"])
+        self.keys[c] = [old_email, old_phone]
+        yield (row.seq, "ok")
 
 
 def _node(prefix: str, c: Column) -> Column:
@@ -687,7 +692,8 @@ def patch_customers(routed: DataFrame, customers: DataFrame) -> ChangeResult:
                                  F.lit(None).cast("bigint").alias("seq"), "target_id", "email", "phone",
                                  F.lit(False).alias("email_sent"), F.lit(False).alias("phone_sent"),
                                  F.lit(False).alias("too_long"))))
-    decided = identity.fold_buckets(rows, fold_customer_patches, _PATCH_FOLD_SCHEMA)
+    decided = identity.fold_sorted(rows.withColumn("_order", (F.col("row_kind") == "request").cast("int")),
+                                   PatchFold, _PATCH_FOLD_SCHEMA, ["_order", "seq"])
     r = (r.join(decided.withColumnRenamed("outcome", "_fold"), "seq", "left")
          .withColumn("outcome", F.when(F.col("_pre") != "ok", F.col("_pre")).otherwise(F.col("_fold"))))
     r = stage(r, "customer-patch-outcomes")
