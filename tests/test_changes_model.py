@@ -57,3 +57,72 @@ def test_customer_matching_matches_model(spark, scale):
     want = model.resolve_model(root, [r.asDict() for r in leads])
     assert got == want
     assert len(got) > 100 and {o for o, _ in got.values()} >= {"created", "matched"}
+
+
+def _lead_model(spark, root, kind):
+    """Expected ingestion outcomes for one lead kind, built from the validated
+    leads, the endpoint's own checks and the row-at-a-time matching model."""
+    import json as _json
+    import re as _re
+
+    from showroom.plans import leads as lead_jobs
+    from showroom.sources.requests import parse_lead_submissions
+    subs = spark.read.parquet(f"{root}/lead_submissions.parquet")
+    parsed = {r.seq: r for r in parse_lead_submissions(subs).collect() if r.kind == kind}
+    valid = {r.seq: r.outcome for r in lead_jobs.validate_leads(spark, root).collect() if r.seq in parsed}
+    bodies = {r["seq"]: r["body"] for r in model.load(root, "lead_submissions")}
+    cars = {c["id"]: c for c in model.load(root, "cars")}
+    pre = {}
+    for seq, p in parsed.items():
+        if valid[seq] != "ok":
+            pre[seq] = valid[seq]
+            continue
+        too_long = len(p.name) > 100 or len(p.email) > 100 or len(p.phone) > 20
+        if kind == "test_drive":
+            car = _json.loads(bodies[seq]).get("carId")
+            if not model.falsy(car):
+                m = _re.match(rf"[{model.WS}]*([+-]?[0-9]+)", p.car_id_text)
+                if m is None:
+                    pre[seq] = "bad_car_id"
+                    continue
+                if int(m.group(1)) not in cars:
+                    pre[seq] = "car_not_found"
+                    continue
+                too_long = too_long or not _re.fullmatch(r"-?[0-9]+", p.car_id_text)
+            date_ok = bool(_re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", p.preferred_date or "")) and \
+                model.to_date(p.preferred_date) is not None
+            time_ok = bool(_re.fullmatch(r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?", p.preferred_time or ""))
+            too_long = too_long or not date_ok or not time_ok
+        pre[seq] = "constraint" if too_long else "ok"
+    ready = [{"seq": s, "name": parsed[s].name, "email": parsed[s].email, "phone": parsed[s].phone}
+             for s, o in pre.items() if o == "ok"]
+    resolved = model.resolve_model(root, ready)
+    table = "test_drive_requests" if kind == "test_drive" else "contact_requests"
+    next_id = max(r["id"] for r in model.load(root, table))
+    want = {}
+    for seq in sorted(pre):
+        o = pre[seq]
+        if o == "ok" and resolved[seq][0] == "identity_conflict":
+            o = "identity_conflict"
+        if o == "ok":
+            next_id += 1
+            want[seq] = ("ok", resolved[seq][1], next_id)
+        else:
+            want[seq] = (o, None, None)
+    return want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_contact_ingestion_matches_model(spark, scale):
+    root = data_dir(scale)
+    got = {r.seq: (r.outcome, r.customer_id, r.message_id)
+           for r in intake.ingest_contacts(spark, root).collect()}
+    assert got == _lead_model(spark, root, "contact")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_test_drive_ingestion_matches_model(spark, scale):
+    root = data_dir(scale)
+    got = {r.seq: (r.outcome, r.customer_id, r.booking_id)
+           for r in intake.ingest_test_drives(spark, root).collect()}
+    assert got == _lead_model(spark, root, "test_drive")
