@@ -154,9 +154,13 @@ def first_failure(checks: list[tuple[Column, str]]) -> Column:
 
 def _exists(reqs: DataFrame, table: DataFrame, flag: str = "_found",
             extra: tuple[str, ...] = ()) -> DataFrame:
-    """Join the stored row's presence (and ``extra`` columns) onto each request."""
+    """Join the stored row's presence (and ``extra`` columns) onto each request.
+
+    Stored ids are unique, so the table side needs no de-duplication: when
+    the requests are the smaller side, adaptive execution broadcasts them and
+    streams the table without a shuffle."""
     keys = table.select(F.col("id").alias("target_id"), F.lit(True).alias(flag),
-                        *[F.col(c).alias(f"_t_{c}") for c in extra]).dropDuplicates(["target_id"])
+                        *[F.col(c).alias(f"_t_{c}") for c in extra])
     return reqs.join(keys, "target_id", "left")
 
 
@@ -351,7 +355,7 @@ def _order_placements(routed: DataFrame, customers: DataFrame, cars: DataFrame)
     r = (r.withColumn("_customer_id", F.trim(text("customerId")).try_cast("bigint"))
          .withColumn("_car_id", F.trim(text("carId")).try_cast("bigint")))
     known_customers = customers.select(F.col("id").alias("_customer_id"),
-                                       F.lit(True).alias("_customer_found")).dropDuplicates(["_customer_id"])
+                                       F.lit(True).alias("_customer_found"))
     car_state = cars.select(F.col("id").alias("_car_id"), F.col("is_available").alias("_car_available"),
                             F.col("stock_quantity").alias("_stock")).dropDuplicates(["_car_id"])
     r = r.join(known_customers, "_customer_id", "left").join(car_state, "_car_id", "left")
@@ -729,7 +733,7 @@ def order_events(routed: DataFrame, orders: DataFrame, created: DataFrame | None
         base = base.unionByName(created.select(F.col("id").alias("target_id"), F.lit("pending").alias("_base"),
                                                F.col("car_id").alias("_car"),
                                                F.col("created_seq").alias("_created")))
-    ev = st.unionByName(de).join(base.dropDuplicates(["target_id"]), "target_id", "left")
+    ev = st.unionByName(de).join(base, "target_id", "left")
     exists = F.col("_base").isNotNull() & (F.col("_created").isNull() | (F.col("_created") < F.col("seq")))
     ev = stage(ev.withColumn("_exists", F.coalesce(exists, F.lit(False)))
                .withColumn("_valid", (F.col("_kind") == "status") & F.col("body_ok") & F.col("_exists")
