@@ -49,6 +49,7 @@ class IntakeResult:
     tables: dict[str, DataFrame] = field(default_factory=dict)
     notices: DataFrame | None = None
     groups: DataFrame | None = None
+    deltas: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _too_long() -> Column:
@@ -139,19 +140,20 @@ def run_intake(leads: DataFrame, customers: DataFrame, cars: DataFrame, messages
         F.col("time_text").alias("preferred_time"), F.lit("pending").alias("status"),
         F.when(~F.coalesce(F.col("notes") == "", F.lit(True)), F.col("notes")).alias("notes"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
+    new_messages = new_messages.select(*[F.col(c).cast(messages.schema[c].dataType) for c in messages.columns])
+    new_bookings = new_bookings.select(*[F.col(c).cast(bookings.schema[c].dataType) for c in bookings.columns])
     tables = {
         "customers": res.customers,
-        "contact_requests": messages.unionByName(
-            new_messages.select(*[F.col(c).cast(messages.schema[c].dataType) for c in messages.columns])),
-        "test_drive_requests": bookings.unionByName(
-            new_bookings.select(*[F.col(c).cast(bookings.schema[c].dataType) for c in bookings.columns])),
+        "contact_requests": messages.unionByName(new_messages),
+        "test_drive_requests": bookings.unionByName(new_bookings),
     }
+    deltas = {"customers": res.changed, "contact_requests": new_messages, "test_drive_requests": new_bookings}
     outcomes = done.select(
         "seq", "kind", "outcome", "resolution",
         F.when(ok, F.col("customer_id")).alias("customer_id"), "record_id",
         F.when(ok, F.col("car_model")).alias("car_model"),
         F.when(ok, F.col("message_json")).alias("message_json"))
-    return IntakeResult(outcomes, tables, staff_notices(accepted), res.groups)
+    return IntakeResult(outcomes, tables, staff_notices(accepted), res.groups, deltas)
 
 
 def _line(caption: str, col: str) -> Column:

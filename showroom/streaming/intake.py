@@ -64,14 +64,15 @@ class CommittedSink:
             "committed_at")
         return marks.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
 
-    def read(self, name: str, latest_only: bool = False) -> DataFrame:
+    def read(self, name: str, latest_only: bool = False, keep_batch: bool = False) -> DataFrame:
         """Committed outputs ``name`` of every batch (or of the latest batch)."""
         df = self.spark.read.option("basePath", f"{self.folder}/{name}").parquet(f"{self.folder}/{name}")
         df = df.withColumn("batch", F.col("batch").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
         commits = self.commits()
         if latest_only:
             commits = commits.orderBy(F.desc("batch")).limit(1)
-        return df.join(commits, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+        df = df.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")
+        return df if keep_batch else df.drop("batch")
 
     def has_commits(self) -> bool:
         try:
@@ -129,32 +130,53 @@ def intake_stream(spark: SparkSession, source: str, tables_root: str, out_dir: s
     """Run lead intake per micro-batch: validate, resolve customers once over
     all lead kinds in seq order, append messages and bookings, write notices.
 
-    The customers, messages and bookings tables are the state: each batch
-    starts from the snapshots committed by the latest earlier batch (or the
-    stored tables) and commits new ones, so identity, which has two
-    changeable keys, never needs per-key streaming state."""
+    The customers, messages and bookings tables are the state, kept as the
+    stored tables plus committed per-batch deltas: each batch commits only
+    the customers it created or changed and the messages and bookings it
+    appended. The current customers are the stored ones overridden by the
+    latest committed version of each changed id, so identity, which has two
+    changeable keys, never needs per-key streaming state and no batch
+    rewrites a whole table. ``current_tables`` rebuilds the state."""
     sink = CommittedSink(spark, out_dir)
     base = Tables(spark, tables_root)
 
-    def current(name: str) -> DataFrame:
-        if sink.has_commits():
-            return sink.read(f"tables/{name}", latest_only=True)
-        return getattr(base, name)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        result = run_intake(lead_rows(batch), current("customers"), base.cars,
-                            current("contact_requests"), current("test_drive_requests"))
+        state = current_tables(sink, base, before=batch_id)
+        result = run_intake(lead_rows(batch), state["customers"], base.cars,
+                            state["contact_requests"], state["test_drive_requests"])
         attempt = sink.attempt()
         sink.write(result.outcomes, "outcomes", batch_id, attempt)
         sink.write(result.notices, "notices", batch_id, attempt)
-        for name, df in result.tables.items():
-            sink.write(df, f"tables/{name}", batch_id, attempt)
+        for name, df in result.deltas.items():
+            sink.write(df, f"deltas/{name}", batch_id, attempt)
         sink.commit(batch_id, attempt)
 
     _run(submission_stream(spark, source, max_files_per_trigger), handle, checkpoint)
     return sink
 
 
+def current_tables(sink: CommittedSink, base: Tables, before: int | None = None) -> dict[str, DataFrame]:
+    """Customers, messages and bookings as of the committed batches (those
+    numbered below ``before`` when given, so that a replayed batch starts from
+    the same state as its first attempt)."""
+    if not sink.has_commits():
+        return {name: getattr(base, name) for name in ("customers", "contact_requests", "test_drive_requests")}
+
+    def committed(name: str) -> DataFrame:
+        df = sink.read(f"deltas/{name}", keep_batch=True)
+        return df if before is None else df.filter(F.col("batch") < before)
+
+    changed = committed("customers")
+    latest = changed.groupBy("id").agg(F.max("batch").alias("batch"))
+    newest = changed.join(latest, ["id", "batch"], "left_semi").drop("batch")
+    customers = base.customers.join(newest.select("id"), "id", "left_anti").unionByName(newest)
+    return {
+        "customers": customers,
+        "contact_requests": base.contact_requests.unionByName(committed("contact_requests").drop("batch")),
+        "test_drive_requests": base.test_drive_requests.unionByName(committed("test_drive_requests").drop("batch")),
+    }
+
+
 # Jobs over a folder of tables (a fresh output folder per run).
 
 
@@ -180,6 +202,6 @@ def stream_lead_intake(spark: SparkSession, root: str) -> DataFrame:
     return sink.read("outcomes").select("seq", "kind", "outcome", "customer_id", "record_id")
 
 
-__all__ = ["PARSED_LEAD_COLUMNS", "CommittedSink", "daily_counts_stream", "intake_stream",
+__all__ = ["PARSED_LEAD_COLUMNS", "CommittedSink", "current_tables", "daily_counts_stream", "intake_stream",
            "stream_daily_lead_counts", "stream_lead_intake", "stream_validate_leads",
            "submission_stream", "table_glob", "validate_stream"]

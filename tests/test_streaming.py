@@ -76,3 +76,20 @@ def test_streams_restart_and_equal_batch(spark):
     s = {r.seq: (r.kind, r.outcome, r.customer_id) for r in streamed.collect()}
     b = {r.seq: (r.kind, r.outcome, r.customer_id) for r in batch.outcomes.select(*cols).collect()}
     assert s == b
+
+
+def test_committed_state_rebuilds_the_tables(spark):
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files, subs = _split_feed(spark, root, work, parts=2)
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    _land(files, source, len(files))
+    sink = streams.intake_stream(spark, source, root, os.path.join(work, "out"), os.path.join(work, "ck"),
+                                 max_files_per_trigger=1)
+    state = streams.current_tables(sink, Tables(spark, root))
+    t = Tables(spark, root)
+    batch = run_intake(lead_rows(subs), t.customers, t.cars, t.contact_requests, t.test_drive_requests)
+    for name in ("customers", "contact_requests", "test_drive_requests"):
+        cols = ["id", "email", "phone"] if name == "customers" else ["id", "customer_id"]
+        assert sorted(state[name].select(*cols).collect()) == sorted(batch.tables[name].select(*cols).collect())
