@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from showroom.llm import token_counts, token_files
+from showroom.llm import phrase_index, quality_ledger, secret_scan, token_counts, token_files
 from showroom.llm.common import read_documents
 from showroom.session import new_run_dir
 
@@ -30,3 +31,38 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, whether it exceeds 512 tokens, and
     how many of its characters fit into those."""
     return token_counts.count_tokens(read_documents(spark, folder), vocabulary_path("byte_bpe_50k.json"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document, note the rules it fails, and tell whether the
+    base rules and the web policy keep it."""
+    ledger = quality_ledger.rule_ledger(read_documents(spark, folder))
+    judged = quality_ledger.apply_policy(quality_ledger.apply_policy(ledger, "base-1", "_base"), "web-1")
+    return judged.withColumn("base_failed", ~F.col("_base")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat ten-word passages of benchmark
+    items, and of which items."""
+    found = phrase_index.contamination(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document: counts of the three base kinds, a digest
+    of their spans, and all spans as ``kind:start:end``."""
+    base = [rule[0] for rule in secret_scan.RULES[:secret_scan.BASE_KINDS]]
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secret_scan.find_secrets(read_documents(spark, folder))
+    return found.select("doc_id", *map(count, base),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
