@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showroom.llm import phrase_index, quality_ledger, secret_scan, token_counts, token_files
+from showroom.llm import (language_id, page_text, phrase_index, piece_sampling, quality_ledger, secret_scan,
+                          token_counts, token_files)
 from showroom.llm.common import read_documents
 from showroom.session import new_run_dir
 
@@ -66,3 +67,24 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *map(count, base),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside
+    a held-out fifth."""
+    documents = read_documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = language_id.train(documents.filter(~held_out))
+    found = language_id.identify(documents, network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def sample_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document into subword pieces, seeded by
+    its id and checked to decode to the same text."""
+    return piece_sampling.encode(read_documents(spark, folder), vocabulary_path("piece_bpe_32k.model"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and visible text of every stored web page."""
+    return page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
