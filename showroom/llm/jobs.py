@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showroom.llm import (language_id, page_text, phrase_index, piece_sampling, quality_ledger, secret_scan,
-                          token_counts, token_files)
+from showroom.llm import (language_id, ngram_join, page_text, phrase_index, piece_sampling, quality_ledger,
+                          secret_scan, token_counts, token_files)
 from showroom.llm.common import read_documents
 from showroom.session import new_run_dir
 
@@ -88,3 +88,8 @@ def sample_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Title and visible text of every stored web page."""
     return page_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return ngram_join.near_duplicates(read_documents(spark, folder))
