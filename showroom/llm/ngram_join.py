@@ -10,9 +10,10 @@ computed in blocks, and only where sizes allow an entry to count:
    linked rows share a column among the first fifth of each, in any order of
    the columns that holds for all rows. Frequent shingles are put last; how
    frequent, a count-min sketch of fixed size tells. It affects speed only.
-3. These leading columns are dealt into blocks. Within a block, rows that meet
-   in a column are candidates.
-4. In each column all rows are first compared with its smallest one only, and
+3. These leading columns are dealt into blocks. Rows that meet in a column add
+   one to their overlap so far. Linked rows of similar size share many leading
+   columns; pairs with fewer than their sizes ask for are discarded.
+4. In each column all rows are first compared with a few of them only, and
    linked rows are joined into groups. Only pairs that meet in a column and are
    still in different groups are then compared too. A group of thousands of
    near copies thus needs about as many comparisons as it has members, yet no
@@ -31,17 +32,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showroom.llm.shingles import set_key, shingled
+from showroom.llm.shingles import mix, set_key, shingled
 from showroom.operators.identity import connected_components
 from showroom.session import stage
 
 COUNTERS = 1 << 20
 SEGMENT = 1 << 14
 POSTINGS_PER_BLOCK = 250_000
-ENTRY = np.dtype([("shingle", "<u8"), ("row", "<i8"), ("size", "<i4"), ("place", "<i4")])
+HUBS = 3
+ENTRY = np.dtype([("shingle", "<u8"), ("row", "<i8"), ("size", "<i4")])
 
 
 def text_sets(documents: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def frequency_levels(measured: DataFrame) -> np.ndarray:
 
 def leading_columns(documents: DataFrame, levels: np.ndarray, blocks: int) -> DataFrame:
     """The leading shingles of each row, dealt into blocks: packed arrays of
-    ``(shingle, set_key, size, position)``."""
+    ``(shingle, set_key, size)``."""
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +121,6 @@ def leading_columns(documents: DataFrame, levels: np.ndarray, blocks: int) -> Da
                     shingles = shingles[np.argsort(rank, kind="stable")]
                 first = np.empty(size - (4 * size + 4) // 5 + 1, ENTRY)
                 first["shingle"], first["row"], first["size"] = shingles[:len(first)], key[0], size
-                first["place"] = np.arange(len(first))
                 waiting.append(first)
                 held += len(first)
             if held > 1_000_000:
@@ -133,7 +134,8 @@ def leading_columns(documents: DataFrame, levels: np.ndarray, blocks: int) -> Da
 
 def meetings(columns: DataFrame) -> DataFrame:
     """Rows that share a leading column with another:
-    ``(shingle, row, size, place, pivot, pivot_size)``, the pivot being the column's smallest row."""
+    ``(shingle, row, size, hubs, hub_sizes)``. The hubs are a few of the column's
+    rows, drawn by hash so that near copies get the same ones in most columns."""
 
     def meet(table: pa.Table) -> pa.Table:
         entries = np.concatenate([np.frombuffer(x.as_py(), ENTRY) for x in table.column("entries")])
@@ -152,15 +154,25 @@ def meetings(columns: DataFrame) -> DataFrame:
         first[1:] = some["shingle"][1:] != some["shingle"][:-1]
         start = np.flatnonzero(first)
         count = np.diff(np.append(start, len(some)))
-        pivot = np.repeat(start, count)
         shared = np.repeat(count > 1, count)
-        some, pivot = some[shared], some[pivot[shared]]
-        return pa.table({"shingle": some["shingle"].astype(np.int64),
-                         "row": some["row"], "size": some["size"], "place": some["place"],
-                         "pivot": pivot["row"], "pivot_size": pivot["size"]})
+        hubs = []
+        for seed in range(HUBS if len(some) else 0):
+            draw = mix(some["row"].astype(np.uint64) + np.uint64(seed + 1))
+            least = np.repeat(np.minimum.reduceat(draw, start), count)
+            at = np.flatnonzero(draw == least)
+            hubs.append(some[np.repeat(at[np.searchsorted(at, start)], count)][shared])
+        some = some[shared]
+        hubs = np.stack(hubs, 1) if hubs else np.zeros((0, HUBS), ENTRY)
+
+        def lists(name: str) -> pa.Array:
+            return pa.FixedSizeListArray.from_arrays(pa.array(hubs[name].reshape(-1)), HUBS).cast(
+                pa.list_(pa.from_numpy_dtype(ENTRY[name])))
+
+        return pa.table({"shingle": some["shingle"].astype(np.int64), "row": some["row"], "size": some["size"],
+                         "hubs": lists("row"), "hub_sizes": lists("size")})
 
     return columns.groupBy("block").applyInArrow(
-        meet, "shingle long, row long, size int, place int, pivot long, pivot_size int")
+        meet, "shingle long, row long, size int, hubs array<long>, hub_sizes array<int>")
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -189,6 +201,16 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(multiply, "a long, b long")
 
 
+def least_meetings(size: str, other: str) -> Column:
+    """How many leading columns two linked rows of these sizes share at least.
+
+    Each has at most ``size - overlap`` columns that the other lacks; even if
+    all of these come first, the rest of its leading columns are common.
+    """
+    overlap = F.ceil(4 * (F.col(size) + F.col(other)) / 9)
+    return F.least(*[overlap - F.ceil(4 * F.col(c) / 5) + 1 for c in (size, other)])
+
+
 def _grouped(links: DataFrame) -> DataFrame:
     """``(row, group)`` for the rows that any link touches."""
     named = links.select(F.col("a").cast("string").alias("a"), F.col("b").cast("string").alias("b"))
@@ -204,27 +226,37 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     blocks = 1 + total // 5 // POSTINGS_PER_BLOCK
     met = stage(meetings(leading_columns(documents, frequency_levels(measured), blocks)), "meetings")
 
-    # One text for each set that meets another.
-    rows = texts.filter("n_shingles > 0").groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    rows = rows.join(met.select(F.col("row").alias("set_key")).distinct(), "set_key", "left_semi")
-    sets = stage(_sets(documents.join(rows.select("doc_id"), "doc_id", "left_semi")), "sets")
-
-    close = 5 * F.least("size", "pivot_size") >= 4 * F.greatest("size", "pivot_size")
-    spokes = met.filter(close & (F.col("row") != F.col("pivot"))).select(F.col("pivot").alias("a"), F.col("row").alias("b")).distinct()
-    groups = stage(_grouped(stage(linked(spokes, sets), "links")), "groups")
+    rows = texts.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        """The linked ones of ``pairs``, from the texts that occur in them."""
+        pairs = stage(pairs, "pairs")
+        named = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+        needed = rows.join(named, "set_key", "left_semi").select("doc_id")
+        sets = stage(_sets(documents.join(needed, "doc_id", "left_semi")), "sets")
+        return stage(linked(pairs, sets), "links")
+
+    # A column's other rows against its hubs. A row may meet a hub as such in
+    # only some of their common columns, so half of the bound is asked for here;
+    # what this misses is still apart below.
+    similar = 5 * F.least("size", "pivot_size") >= 4 * F.greatest("size", "pivot_size")
+    pairs = F.array_distinct(F.arrays_zip(F.col("hubs").alias("pivot"), F.col("hub_sizes").alias("pivot_size")))
+    spokes = (met.select("row", "size", F.inline(pairs).alias("pivot", "pivot_size"))
+              .filter(similar & (F.col("row") != F.col("pivot")))
+              .groupBy("pivot", "row", "size", "pivot_size").agg(F.count(F.lit(1)).alias("n"))
+              .filter(2 * F.col("n") >= least_meetings("size", "pivot_size")))
+    groups = stage(_grouped(compare(spokes.select(F.col("pivot").alias("a"), F.col("row").alias("b")))), "groups")
 
     # Pairs that meet but are not yet in one group.
-    placed = met.join(groups, "row", "left").select("shingle", "row", "size", "place", F.coalesce("group", "row").alias("group"))
+    placed = met.join(groups, "row", "left").select("shingle", "row", "size", F.coalesce("group", "row").alias("group"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).filter("_low < _high")
     placed = stage(placed.join(mixed.select("shingle"), "shingle", "left_semi"), "mixed")
-    other = placed.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "place", "group")])
-    # What both can still share from their first common column on.
-    reach = F.least(F.col("size") - F.col("place"), F.col("_size") - F.col("_place"))
+    other = placed.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "group")])
     apart = (placed.join(other, "shingle")
-             .filter((F.col("group") < F.col("_group")) & (5 * F.least("size", "_size") >= 4 * F.greatest("size", "_size"))
-                     & (9 * reach >= 4 * (F.col("size") + F.col("_size"))))
-             .select(F.least("row", "_row").alias("a"), F.greatest("row", "_row").alias("b")).distinct())
-    more = stage(linked(apart, sets), "late-links")
+             .filter((F.col("group") < F.col("_group")) & (5 * F.least("size", "_size") >= 4 * F.greatest("size", "_size")))
+             .groupBy("row", "_row", "size", "_size").agg(F.count(F.lit(1)).alias("n"))
+             .filter(F.col("n") >= least_meetings("size", "_size")))
+    more = compare(apart.select(F.col("row").alias("a"), F.col("_row").alias("b")))
     own = groups.select(F.col("row").alias("a"), F.col("group").alias("b"))
     final = stage(_grouped(own.unionByName(more)), "final-groups")
 

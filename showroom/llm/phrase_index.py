@@ -131,3 +131,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     return (counted.join(hits.join(items, "doc_id"), "doc_id", "left")
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
             .withColumn("items", F.coalesce("items", F.array().cast("array<string>"))))
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents in which no window of the benchmark occurs, all columns unchanged."""
+    return documents.join(phrase_matches(documents, benchmark, window).select("doc_id").distinct(), "doc_id", "left_anti")

@@ -59,17 +59,17 @@ def _repeated_words() -> Column:
     return F.when(F.size("_sorted") > 0, covered["n"]).otherwise(F.lit(0).cast("long"))
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words)``."""
+def measure(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``(<key>, n_words, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words)``."""
     text = F.coalesce("text", F.lit(""))
     split = documents.select(
-        "doc_id", F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)).alias("_words"),
+        key, F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)).alias("_words"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("_lines"))
     windows = F.transform(F.sequence(F.lit(0), F.size("_words") - 3), lambda i: F.xxhash64(
         F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)))
     hashed = split.select(
-        "doc_id", F.size("_words").cast("long").alias("n_words"),
+        key, F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"), "n_symbols",
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
@@ -80,16 +80,27 @@ def measure(documents: DataFrame) -> DataFrame:
     return ordered.withColumn("n_repeat_words", _repeated_words()).drop("_sorted")
 
 
-def rule_ledger(documents: DataFrame) -> DataFrame:
+def rule_ledger(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """The measurements and ``failed``, the bits of the rules a text fails."""
     bits = [F.when(F.expr(test), F.lit(bit)).otherwise(F.lit(0)) for bit, test in RULES.values()]
-    return measure(documents).withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits))
+    return measure(documents, key).withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
 def apply_policy(ledger: DataFrame, policy: str, out: str = "kept") -> DataFrame:
     return ledger.withColumn(out, F.col("failed").bitwiseAND(mask(POLICIES[policy])) == 0)
 
 
+def keep_good(documents: DataFrame, policy: str = "web-1") -> DataFrame:
+    """The rows that the policy keeps, all columns unchanged.
+
+    Rows are let through by a generator, not a filter: the optimiser would move
+    a filter below the measurements and repeat them for each use.
+    """
+    whole = documents.select(F.struct("*").alias("_row"), "text")
+    judged = apply_policy(rule_ledger(whole, "_row"), policy)
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("_row"))))
+
+
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     """``(rule, rejected, only_this)``: rows each rule of the policy rejects,
     and rows that would be kept without it."""
