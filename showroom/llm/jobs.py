@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showroom.llm import (language_id, ngram_join, page_text, phrase_index, piece_sampling, quality_ledger,
+from showroom.llm import (language_id, ngram_join, page_text, phrase_index, piece_sampling, quality_ledger, repeated_text,
                           secret_scan, token_counts, token_files)
 from showroom.llm.common import read_documents
 from showroom.session import new_run_dir
@@ -93,3 +93,9 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return ngram_join.near_duplicates(read_documents(spark, folder))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that a document with a
+    smaller id also holds."""
+    return repeated_text.remove_repeats(read_documents(spark, folder)).drop("kept")
