@@ -21,13 +21,15 @@ def _c(col: Column | str) -> Column:
 def parse_object(body: Column | str) -> Column:
     """The body as a variant when it is one complete JSON object, else null.
 
-    The text must open with '{' and close with '}' (JSON white space aside),
-    which rules out arrays, scalars and trailing junk that the parser would
-    otherwise skip.
+    The parser skips whatever follows the first value. Reading the text as the
+    only item of an array makes it look at all of it: anything after the object
+    then breaks the array or adds an item.
     """
     body = _c(body)
     framed = body.rlike(rf"^{_JSON_SPACE}*\{{") & body.rlike(rf"\}}{_JSON_SPACE}*\z")
-    return F.when(framed, F.try_parse_json(body))
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(framed & alone, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _path(key: str) -> str:

@@ -363,9 +363,9 @@ def _order_placements(routed: DataFrame, customers: DataFrame, cars: DataFrame)
         "*",
         date_value("orderDate").alias("_order_date"),
         date_value("deliveryDate").alias("_delivery_date"),
-        present("deliveryDate").alias("_delivery_sent"),
+        (~missing("deliveryDate")).alias("_delivery_sent"),
         money_value("totalAmount").alias("_amount"),
-        F.when(present("notes"), text("notes")).alias("_notes"),
+        F.when(~missing("notes"), text("notes")).alias("_notes"),
         absent.alias("_missing"),
     ).drop("v")
     constraint = (F.col("_order_date").isNull()
@@ -770,15 +770,16 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
     return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
 
 
-def stock_ledger(routed: DataFrame, orders: DataFrame, customers: DataFrame, cars: DataFrame,
-                 max_rounds: int = 20) -> tuple[ChangeResult, DataFrame]:
+def stock_ledger(routed: DataFrame, orders: DataFrame, customers: DataFrame,
+                 cars: DataFrame) -> tuple[ChangeResult, DataFrame]:
     """Apply order placements, status changes and deletions together in
     arrival order, so a cancellation can free a unit a later placement takes.
 
     Placements create orders that later requests may target, and units those
     requests return can let later placements through; the two are settled by
     iterating until the returned units no longer change (each round is the
-    parallel settlement of ``decide_placements`` and ``order_events``).
+    parallel settlement of ``decide_placements`` and ``order_events``). Every
+    round settles at least the earliest request still open, so they end.
     Returns the outcomes and new tables, and the per-car ledger.
     """
     placements = _order_placements(routed, customers, cars)
@@ -786,7 +787,7 @@ def stock_ledger(routed: DataFrame, orders: DataFrame, customers: DataFrame, car
                 .select("seq", "target_id"))
     created = None
     events = order_events(routed, orders, None)
-    for _ in range(max_rounds):
+    while True:
         returned = events.filter("_returns").select(F.col("_car").alias("car_id"), "seq")
         settled = decide_placements(placements, returned).select("seq", "stock_outcome")
         r = (placements.join(settled, "seq", "left")
@@ -805,8 +806,6 @@ def stock_ledger(routed: DataFrame, orders: DataFrame, customers: DataFrame, car
             break
         created = new_created
         events = order_events(routed, orders, created)
-    else:
-        raise identity.NoConvergence(f"order requests did not settle in {max_rounds} rounds")
     accepted = r.filter(F.col("outcome") == "ok")
     all_orders = orders.unionByName(_placement_rows(accepted).select(
         *[F.col(c).cast(orders.schema[c].dataType) for c in orders.columns]))

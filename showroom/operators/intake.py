@@ -178,7 +178,7 @@ def staff_notices(accepted: DataFrame) -> DataFrame:
                              F.when(F.coalesce(F.col("notes") != "", F.lit(False)),
                                     _line("Комментарий: ", "notes")))
     bullets = F.array_join(F.transform(F.col("data_entries"), lambda e: F.concat(
-        F.lit("  • "), e["key"], F.lit(": "), e["value"].cast("string"))), "\n")
+        F.lit("  • "), e["key"], F.lit(": "), F.coalesce(e["value"].cast("string"), F.lit("null")))), "\n")
     extra = F.when(F.size(F.col("data_entries")) > 0,
                    F.concat(F.lit("\n" + EXTRA_INFO_HEADING + "\n"), bullets))
     typed = F.concat_ws("\n", F.try_element_at(labels, F.col("type")), _line("ID: ", "record_id"),

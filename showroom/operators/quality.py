@@ -115,10 +115,11 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for child, col, parent in FOREIGN_KEYS:
         refs = (tables[child].filter(F.col(col).isNotNull())
                 .select(F.lit(child).alias("table_name"), "id", F.lit(col).alias("column_name"),
-                        F.col(col).alias("missing_id")).distinct())
-        parents = tables[parent].select(F.col("id").alias("missing_id")).distinct()
+                        F.col(col).alias("missing_id")))
+        parents = tables[parent].select(F.col("id").alias("missing_id"))
+        # Only the few orphans are de-duplicated, not the whole child table.
         orphans = refs.join(parents, "missing_id", "left_anti").select(
-            "table_name", "id", "column_name", "missing_id")
+            "table_name", "id", "column_name", "missing_id").distinct()
         out = orphans if out is None else out.unionByName(orphans)
     return out
 

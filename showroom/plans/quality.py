@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from showroom.operators import catalog, enrich, quality
 from showroom.session import configure, new_run_dir, stage
 from showroom.sources.requests import requests_for, routed_requests
-from showroom.sources.sinks import export_json, write_table
+from showroom.sources.sinks import export_json, read_json, write_table
 from showroom.sources.tables import STORED_TABLES, Tables, load_table
 
 
@@ -77,7 +77,7 @@ def export_catalog_feed(spark: SparkSession, root: str) -> DataFrame:
     """Write the product feed as JSON lines and return it as written."""
     feed = catalog.catalog_feed(Tables(configure(spark), root).cars)
     path = export_json(feed, new_run_dir(spark, "export_catalog_feed"))
-    return spark.read.schema(feed.schema).json(path)
+    return read_json(spark, path, feed.schema)
 
 
 def export_customer_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -86,4 +86,4 @@ def export_customer_profiles(spark: SparkSession, root: str) -> DataFrame:
     profiles = enrich.customer_profiles(t.customers, t.test_drive_requests, t.car_orders,
                                         t.contact_requests, t.cars)
     path = export_json(profiles, new_run_dir(spark, "export_customer_profiles"))
-    return spark.read.schema(profiles.schema).json(path)
+    return read_json(spark, path, profiles.schema)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -15,12 +16,21 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+# Stored times have microseconds; JSON text keeps them all.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def export_json(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write ``df`` as JSON lines, keeping null fields as explicit nulls."""
-    df.write.mode(mode).option("ignoreNullFields", False).json(path)
+    df.write.mode(mode).option("ignoreNullFields", False).option("timestampFormat", TIME_FORMAT).json(path)
     return path
 
 
+def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what ``export_json`` wrote."""
+    return spark.read.schema(schema).option("timestampFormat", TIME_FORMAT).json(path)
+
+
 # Column defaults of the stored tables, applied when rows are appended.
 COLUMN_DEFAULTS = {
     "cars": {"stock_quantity": 1, "is_available": True},

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,8 +78,12 @@ class CommittedSink:
     def has_commits(self) -> bool:
         try:
             return self.commits().limit(1).count() > 0
-        except Exception:
-            return False
+        except AnalysisException as error:
+            # Only a folder that is not there yet means that nothing is
+            # committed; any other fault must stop the batch.
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
