@@ -245,7 +245,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
               .filter(similar & (F.col("row") != F.col("pivot")))
               .groupBy("pivot", "row", "size", "pivot_size").agg(F.count(F.lit(1)).alias("n"))
               .filter(2 * F.col("n") >= least_meetings("size", "pivot_size")))
-    groups = stage(_grouped(compare(spokes.select(F.col("pivot").alias("a"), F.col("row").alias("b")))), "groups")
+    links = compare(spokes.select(F.col("pivot").alias("a"), F.col("row").alias("b")))
+    # Rows linked to one hub are connected; each goes under its least hub, and
+    # under that hub's own.
+    nearest = (links.select(F.col("b").alias("row"), "a").unionByName(links.select(F.col("a").alias("row"), "a"))
+               .groupBy("row").agg(F.min("a").alias("hub")))
+    nearest = stage(nearest, "nearest-hubs")
+    groups = nearest.join(nearest.select(F.col("row").alias("hub"), F.col("hub").alias("group")), "hub").select("row", "group")
 
     # Pairs that meet but are not yet in one group.
     placed = met.join(groups, "row", "left").select("shingle", "row", "size", F.coalesce("group", "row").alias("group"))
@@ -257,8 +263,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
              .groupBy("row", "_row", "size", "_size").agg(F.count(F.lit(1)).alias("n"))
              .filter(F.col("n") >= least_meetings("size", "_size")))
     more = compare(apart.select(F.col("row").alias("a"), F.col("_row").alias("b")))
-    own = groups.select(F.col("row").alias("a"), F.col("group").alias("b"))
-    final = stage(_grouped(own.unionByName(more)), "final-groups")
+    final = _grouped(links.unionByName(more))
 
     labelled = texts.join(final.withColumnRenamed("row", "set_key"), "set_key", "left")
     labelled = labelled.withColumn("group", F.coalesce("group", "set_key"))
