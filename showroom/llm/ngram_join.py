@@ -13,11 +13,13 @@ computed in blocks, and only where sizes allow an entry to count:
 3. These leading columns are dealt into blocks. Rows that meet in a column add
    one to their overlap so far. Linked rows of similar size share many leading
    columns; pairs with fewer than their sizes ask for are discarded.
-4. In each column all rows are first compared with a few of them only, and
-   linked rows are joined into groups. Only pairs that meet in a column and are
-   still in different groups are then compared too. A group of thousands of
-   near copies thus needs about as many comparisons as it has members, yet no
-   link between groups is missed.
+4. In each column all rows are first compared with a few of them only: the
+   most central ones, whose columns are the fullest. Near copies of one text
+   differ more from each other than from that text, so most link to it. Only
+   pairs that meet in a column and are still in different groups are then
+   compared too, so no link between groups is missed. Members of a large group
+   cost about one comparison each; texts just too different to join it are
+   still compared with its members.
 
 Overlaps are exact counts of common shingles, so nothing depends on chance but
 the 64-bit hashes that stand for shingles.
@@ -35,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showroom.llm.shingles import mix, set_key, shingled
+from showroom.llm.shingles import set_key, shingled
 from showroom.operators.identity import connected_components
 from showroom.session import stage
 
@@ -133,9 +135,8 @@ def leading_columns(documents: DataFrame, levels: np.ndarray, blocks: int) -> Da
 
 
 def meetings(columns: DataFrame) -> DataFrame:
-    """Rows that share a leading column with another:
-    ``(shingle, row, size, hubs, hub_sizes)``. The hubs are a few of the column's
-    rows, drawn by hash so that near copies get the same ones in most columns."""
+    """Rows that share a leading column with another: ``(shingle, row, size, n)``,
+    ``n`` being the number of the column's rows."""
 
     def meet(table: pa.Table) -> pa.Table:
         entries = np.concatenate([np.frombuffer(x.as_py(), ENTRY) for x in table.column("entries")])
@@ -155,24 +156,20 @@ def meetings(columns: DataFrame) -> DataFrame:
         start = np.flatnonzero(first)
         count = np.diff(np.append(start, len(some)))
         shared = np.repeat(count > 1, count)
-        hubs = []
-        for seed in range(HUBS if len(some) else 0):
-            draw = mix(some["row"].astype(np.uint64) + np.uint64(seed + 1))
-            least = np.repeat(np.minimum.reduceat(draw, start), count)
-            at = np.flatnonzero(draw == least)
-            hubs.append(some[np.repeat(at[np.searchsorted(at, start)], count)][shared])
-        some = some[shared]
-        hubs = np.stack(hubs, 1) if hubs else np.zeros((0, HUBS), ENTRY)
+        some, count = some[shared], np.repeat(count, count)[shared]
+        return pa.table({"shingle": some["shingle"].astype(np.int64), "row": some["row"], "size": some["size"], "n": count})
 
-        def lists(name: str) -> pa.Array:
-            return pa.FixedSizeListArray.from_arrays(pa.array(hubs[name].reshape(-1)), HUBS).cast(
-                pa.list_(pa.from_numpy_dtype(ENTRY[name])))
+    return columns.groupBy("block").applyInArrow(meet, "shingle long, row long, size int, n long")
 
-        return pa.table({"shingle": some["shingle"].astype(np.int64), "row": some["row"], "size": some["size"],
-                         "hubs": lists("row"), "hub_sizes": lists("size")})
 
-    return columns.groupBy("block").applyInArrow(
-        meet, "shingle long, row long, size int, hubs array<long>, hub_sizes array<int>")
+def hubs(met: DataFrame) -> DataFrame:
+    """``(shingle, hubs)``: for each column a few of its rows, as ``(pivot,
+    pivot_size)``. Rows are dealt into ``HUBS`` parts by key, and each part gives
+    the row that meets the most others for its size, in all its columns together."""
+    central = met.groupBy("row").agg((F.sum("n") / F.max("size")).alias("_central"))
+    row = F.struct("_central", F.col("row").alias("pivot"), F.col("size").alias("pivot_size"))
+    best = [F.max(F.when(F.pmod("row", F.lit(HUBS)) == part, row)) for part in range(HUBS)]
+    return met.join(central, "row").groupBy("shingle").agg(F.array_compact(F.array(*best)).alias("hubs"))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -240,8 +237,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # only some of their common columns, so half of the bound is asked for here;
     # what this misses is still apart below.
     similar = 5 * F.least("size", "pivot_size") >= 4 * F.greatest("size", "pivot_size")
-    pairs = F.array_distinct(F.arrays_zip(F.col("hubs").alias("pivot"), F.col("hub_sizes").alias("pivot_size")))
-    spokes = (met.select("row", "size", F.inline(pairs).alias("pivot", "pivot_size"))
+    spokes = (met.join(hubs(met), "shingle").select("row", "size", F.inline("hubs").alias("_central", "pivot", "pivot_size"))
               .filter(similar & (F.col("row") != F.col("pivot")))
               .groupBy("pivot", "row", "size", "pivot_size").agg(F.count(F.lit(1)).alias("n"))
               .filter(2 * F.col("n") >= least_meetings("size", "pivot_size")))
