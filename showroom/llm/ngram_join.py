@@ -18,8 +18,11 @@ computed in blocks, and only where sizes allow an entry to count:
    differ more from each other than from that text, so most link to it. Only
    pairs that meet in a column and are still in different groups are then
    compared too, so no link between groups is missed. Members of a large group
-   cost about one comparison each; texts just too different to join it are
-   still compared with its members.
+   cost about one comparison each.
+5. A text just too different to join a large group would still meet all of its
+   members. Most such texts differ in columns that no other row has. So for the
+   rows of crowded columns, those that others share are counted before any rows
+   are paired: their number bounds every overlap.
 
 Overlaps are exact counts of common shingles, so nothing depends on chance but
 the 64-bit hashes that stand for shingles.
@@ -44,8 +47,12 @@ from showroom.session import stage
 COUNTERS = 1 << 20
 SEGMENT = 1 << 14
 POSTINGS_PER_BLOCK = 250_000
+CELLS_PER_BLOCK = 1_000_000
 HUBS = 3
+CROWD = 64
+BROADCAST_IDS = 1_000_000
 ENTRY = np.dtype([("shingle", "<u8"), ("row", "<i8"), ("size", "<i4")])
+CELL = np.dtype([("shingle", "<u4"), ("row", "<i8")])
 
 
 def text_sets(documents: DataFrame) -> DataFrame:
@@ -172,6 +179,49 @@ def hubs(met: DataFrame) -> DataFrame:
     return met.join(central, "row").groupBy("shingle").agg(F.array_compact(F.array(*best)).alias("hubs"))
 
 
+def shared_columns(sets: DataFrame, levels: np.ndarray, blocks: int) -> DataFrame:
+    """``(row, shared)``: at least as many as the row has columns in common with
+    any other of ``sets``.
+
+    Frequent columns count as shared unseen. The others are compared by 32 bits
+    within their block, so now and then one counts that no other row has.
+    """
+    frequent = sets.sparkSession.sparkContext.broadcast(levels)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("shingles")]
+            if not columns:
+                continue
+            flat, keys = np.concatenate(columns), batch.column("set_key").to_numpy()
+            row = np.repeat(np.arange(len(keys)), [len(c) for c in columns])
+            often = frequent.value[(flat & np.uint64(COUNTERS - 1)).astype(np.int64)] > 0
+            yield pa.record_batch({"block": pa.nulls(len(keys), pa.int32()), "cells": pa.nulls(len(keys), pa.binary()), "row": keys,
+                                   "shared": np.bincount(row[often], minlength=len(keys)).astype(np.int64)})
+            flat, row = flat[~often], row[~often]
+            block = (flat >> np.uint64(32)) % np.uint64(blocks)
+            order = np.argsort(block, kind="stable")
+            cells = np.empty(len(flat), CELL)
+            cells["shingle"], cells["row"] = flat[order].astype(np.uint32), keys[row[order]]
+            names, starts = np.unique(block[order], return_index=True)
+            if len(names):
+                none = pa.nulls(len(names), pa.int64())
+                yield pa.record_batch({"block": names.astype(np.int32), "cells": pa.array(
+                    [p.tobytes() for p in np.split(cells, starts[1:])], pa.binary()), "row": none, "shared": none})
+
+    def meet(table: pa.Table) -> pa.Table:
+        cells = np.concatenate([np.frombuffer(x.as_py(), CELL) for x in table.column("cells")])
+        order = np.argsort(cells["shingle"])
+        same = np.diff(cells["shingle"][order]) == 0
+        again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+        row, count = np.unique(cells["row"][order[again]], return_counts=True)
+        return pa.table({"row": row, "shared": count.astype(np.int64)})
+
+    dealt = stage(sets.mapInArrow(deal, "block int, cells binary, row long, shared long"), "cells")
+    met = dealt.filter("block IS NOT NULL").select("block", "cells").groupBy("block").applyInArrow(meet, "row long, shared long")
+    return dealt.filter("block IS NULL").select("row", "shared").unionByName(met).groupBy("row").agg(F.sum("shared").alias("shared"))
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs (a, b)`` whose overlap reaches the bound of their sizes.
 
@@ -221,17 +271,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     texts = measured.filter("segment IS NULL").select("doc_id", "n_shingles", "set_key")
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
     blocks = 1 + total // 5 // POSTINGS_PER_BLOCK
-    met = stage(meetings(leading_columns(documents, frequency_levels(measured), blocks)), "meetings")
+    levels = frequency_levels(measured)
+    met = stage(meetings(leading_columns(documents, levels, blocks)), "meetings")
 
     rows = texts.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
-    def compare(pairs: DataFrame) -> DataFrame:
-        """The linked ones of ``pairs``, from the texts that occur in them."""
-        pairs = stage(pairs, "pairs")
-        named = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-        needed = rows.join(named, "set_key", "left_semi").select("doc_id")
-        sets = stage(_sets(documents.join(needed, "doc_id", "left_semi")), "sets")
-        return stage(linked(pairs, sets), "links")
+    def sets_of(named: DataFrame) -> DataFrame:
+        """The column sets of the rows in ``named (set_key)``."""
+        needed = stage(rows.join(named.distinct(), "set_key", "left_semi").select("doc_id"), "needed")
+        if needed.count() <= BROADCAST_IDS:  # spares a shuffle of all texts
+            needed = F.broadcast(needed)
+        return stage(_sets(documents.join(needed, "doc_id", "left_semi")), "sets")
 
     # A column's other rows against its hubs. A row may meet a hub as such in
     # only some of their common columns, so half of the bound is asked for here;
@@ -241,7 +291,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
               .filter(similar & (F.col("row") != F.col("pivot")))
               .groupBy("pivot", "row", "size", "pivot_size").agg(F.count(F.lit(1)).alias("n"))
               .filter(2 * F.col("n") >= least_meetings("size", "pivot_size")))
-    links = compare(spokes.select(F.col("pivot").alias("a"), F.col("row").alias("b")))
+    pairs = stage(spokes.select(F.col("pivot").alias("a"), F.col("row").alias("b")), "pairs")
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("set_key")))
+    links = stage(linked(pairs, sets), "links")
     # Rows linked to one hub are connected; each goes under its least hub, and
     # under that hub's own.
     nearest = (links.select(F.col("b").alias("row"), "a").unionByName(links.select(F.col("a").alias("row"), "a"))
@@ -252,13 +304,26 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     # Pairs that meet but are not yet in one group.
     placed = met.join(groups, "row", "left").select("shingle", "row", "size", F.coalesce("group", "row").alias("group"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).filter("_low < _high")
-    placed = stage(placed.join(mixed.select("shingle"), "shingle", "left_semi"), "mixed")
-    other = placed.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "group")])
+    placed = placed.join(mixed.select("shingle"), "shingle", "left_semi")
+    placed = stage(placed.join(placed.groupBy("row").agg(F.count(F.lit(1)).alias("met")), "row"), "mixed")
+
+    # Rows in crowded columns would make the most pairs; their overlaps are bounded
+    # first. Nearly all have been compared with a hub, so their sets are at hand.
+    crowded = placed.groupBy("shingle").count().filter(F.col("count") > CROWD)
+    crowd = stage(placed.join(crowded, "shingle", "left_semi").select("row", "size").distinct(), "crowd")
+    blocks = 1 + (crowd.agg(F.sum("size")).first()[0] or 0) // CELLS_PER_BLOCK
+    shared = shared_columns(sets.join(crowd, F.col("set_key") == F.col("row"), "left_semi"), levels, blocks)
+    placed = placed.join(shared, "row", "left")
+    other = placed.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "group", "met", "shared")])
+    in_reach = (F.col("shared").isNull() | F.col("_shared").isNull()
+                | (9 * F.least("shared", "_shared") >= 4 * (F.col("size") + F.col("_size"))))
     apart = (placed.join(other, "shingle")
-             .filter((F.col("group") < F.col("_group")) & (5 * F.least("size", "_size") >= 4 * F.greatest("size", "_size")))
+             .filter((F.col("group") < F.col("_group")) & (5 * F.least("size", "_size") >= 4 * F.greatest("size", "_size"))
+                     & (F.least("met", "_met") >= least_meetings("size", "_size")) & in_reach)
              .groupBy("row", "_row", "size", "_size").agg(F.count(F.lit(1)).alias("n"))
              .filter(F.col("n") >= least_meetings("size", "_size")))
-    more = compare(apart.select(F.col("row").alias("a"), F.col("_row").alias("b")))
+    pairs = stage(apart.select(F.col("row").alias("a"), F.col("_row").alias("b")), "pairs")
+    more = stage(linked(pairs, sets_of(pairs.select(F.explode(F.array("a", "b")).alias("set_key")))), "links")
     final = _grouped(links.unionByName(more))
 
     labelled = texts.join(final.withColumnRenamed("row", "set_key"), "set_key", "left")
