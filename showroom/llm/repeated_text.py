@@ -106,36 +106,48 @@ def common_groups(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_names(documents: DataFrame, blocks: int) -> DataFrame:
-    """``(text_key, names)``: names that a text has in common with another text."""
-    kind = np.dtype([("name", "<u8"), ("text", "<i8")])
+    """``(text_key, names)``: names that a text has in common with another text.
+
+    Names are told apart by their lower 32 bits within a block. Two that agree
+    there only cost a comparison, since strings are compared later.
+    """
 
     def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
                 text, _, _, name = named_runs(*utf8(part.column("text")))
-                found = np.empty(len(name), kind)
-                found["name"], found["text"] = name, part.column("text_key").to_numpy()[text]
-                block = (name >> np.uint64(8)) % np.uint64(blocks)
+                if not len(name):
+                    continue
+                block = (name >> np.uint64(32)) % np.uint64(blocks)
                 order = np.argsort(block, kind="stable")
-                numbers, starts = np.unique(block[order], return_index=True)
-                if len(numbers):
-                    yield pa.record_batch({"block": pa.array(numbers.astype(np.int32)), "entries": pa.array(
-                        [p.tobytes() for p in np.split(found[order], starts[1:])], pa.binary())})
+                block, text, name = block[order], text[order], name[order].astype(np.uint32)
+                # Within a block, one key and one count stand for all names of a text.
+                first = np.flatnonzero((np.diff(block, prepend=block[0]) != 0) | (np.diff(text, prepend=-1) != 0))
+                keys = part.column("text_key").to_numpy()[text[first]]
+                counts = np.diff(np.append(first, len(name))).astype(np.uint32)
+                numbers, starts = np.unique(block, return_index=True)
+                ends, cuts = np.append(starts[1:], len(name)), np.searchsorted(first, np.append(starts, len(name)))
+                yield pa.record_batch({"block": pa.array(numbers.astype(np.int32)), **{
+                    column: pa.array([values[i:j].tobytes() for i, j in zip(lows, highs)], pa.binary())
+                    for column, values, lows, highs in (("names", name, starts, ends), ("texts", keys, cuts[:-1], cuts[1:]),
+                                                        ("counts", counts, cuts[:-1], cuts[1:]))}})
 
     def meet(table: pa.Table) -> pa.Table:
-        found = np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column("entries")])
-        found = found[np.lexsort((found["text"], found["name"]))]
-        same = found["name"][1:] == found["name"][:-1]
-        found = found[np.concatenate([[True], ~same | (found["text"][1:] != found["text"][:-1])])]
-        same = found["name"][1:] == found["name"][:-1]
+        names, keys, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
+                               for c, t in (("names", np.uint32), ("texts", np.int64), ("counts", np.uint32)))
+        keys, text = np.unique(keys, return_inverse=True)
+        found = np.sort(names.astype(np.uint64) << np.uint64(32) | np.repeat(text, counts).astype(np.uint64))
+        found = found[np.concatenate([[True], found[1:] != found[:-1]])]
+        same = found[1:] >> np.uint64(32) == found[:-1] >> np.uint64(32)
         found = found[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-        found = found[np.argsort(found["text"], kind="stable")]
-        keys, starts = np.unique(found["text"], return_index=True)
-        parts = np.split(found["name"], starts[1:]) if len(keys) else []
-        return pa.table({"text_key": pa.array(keys, pa.int64()), "names": pa.array([p.tobytes() for p in parts], pa.binary())})
+        text, names = (found & np.uint64(0xFFFFFFFF)).astype(np.int64), (found >> np.uint64(32)).astype(np.uint32)
+        order = np.argsort(text, kind="stable")
+        held, starts = np.unique(text[order], return_index=True)
+        parts = np.split(names[order], starts[1:]) if len(held) else []
+        return pa.table({"text_key": pa.array(keys[held], pa.int64()), "names": pa.array([p.tobytes() for p in parts], pa.binary())})
 
     texts = documents.select("text", F.xxhash64("text").alias("text_key"))
-    return texts.mapInArrow(list_names, "block int, entries binary").groupBy("block").applyInArrow(
+    return texts.mapInArrow(list_names, "block int, names binary, texts binary, counts binary").groupBy("block").applyInArrow(
         meet, "text_key long, names binary")
 
 
@@ -147,9 +159,9 @@ def repeated_spans(documents: DataFrame, blocks: int) -> DataFrame:
             for part in pieces(batch):
                 data, offsets = utf8(part.column("text"))
                 text, first, last, name = named_runs(data, offsets)
-                wanted = [np.frombuffer(b"".join(x), np.uint64) for x in part.column("names").to_pylist()]
+                wanted = [np.frombuffer(b"".join(x), np.uint32) for x in part.column("names").to_pylist()]
                 bounds = np.searchsorted(text, np.arange(len(offsets)))
-                kept = np.concatenate([np.isin(name[a:b], w) for a, b, w in zip(bounds[:-1], bounds[1:], wanted)])
+                kept = np.concatenate([np.isin(name[a:b].astype(np.uint32), w) for a, b, w in zip(bounds[:-1], bounds[1:], wanted)])
                 text, first, last, name = text[kept], first[kept], last[kept], name[kept]
                 whole, ids = data.tobytes(), part.column("doc_id").to_numpy()[text]
                 yield pa.record_batch({
