@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,6 +171,15 @@ def repeated_spans(documents: DataFrame, blocks: int) -> DataFrame:
                     "strings": pa.array([whole[a:b + LEAST] for a, b in zip(first.tolist(), last.tolist())], pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
+        # A string that a smaller id holds unchanged is a repeat as a whole; the others are sorted.
+        code = table.column("strings").combine_chunks().dictionary_encode().indices.to_numpy()
+        ids, begin = table.column("doc_id").to_numpy(), table.column("begin").to_numpy()
+        lowest = np.full(len(code), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, code, ids)
+        copied = ids > lowest[code]
+        length = pc.binary_length(table.column("strings")).to_numpy()
+        copies = pa.table({"doc_id": ids[copied], "begin": begin[copied], "end": (begin + length)[copied]})
+        table = table.filter(pa.array(~copied))
         data, offsets = utf8(table.column("strings").cast(pa.large_binary()).combine_chunks().view(pa.large_string()))
         order, group = common_groups(data)
         segment = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[order]
@@ -185,8 +195,9 @@ def repeated_spans(documents: DataFrame, blocks: int) -> DataFrame:
         first = np.flatnonzero(fresh)
         last = np.append(first[1:], len(again))[:len(first)] - 1
         base = table.column("begin").to_numpy()[segment] - offsets[segment]
-        return pa.table({"doc_id": table.column("doc_id").to_numpy()[segment[first]],
-                         "begin": (again + base)[first], "end": (again + base)[last] + LEAST})
+        parts = pa.table({"doc_id": table.column("doc_id").to_numpy()[segment[first]],
+                          "begin": (again + base)[first], "end": (again + base)[last] + LEAST})
+        return pa.concat_tables([copies, parts])
 
     return documents.mapInArrow(deal, "block int, doc_id long, begin long, strings binary").groupBy("block").applyInArrow(
         compare, "doc_id long, begin long, end long")
