@@ -12,9 +12,13 @@ those parts of the corpus where repeats can be:
    suffixes and widens intervals of equal beginnings by one byte in front at a
    time: two neighbours share one byte more than their successors do. Common
    prefixes thus appear by increasing length, and the search stops at 50.
+4. A passage that very many texts hold has very common names, and around its
+   edges the strings differ from text to text. Names above a bound are
+   therefore not given to a block. Their 50-byte strings are dealt out one by
+   one, each by its own bytes, and the smallest id of each is looked up.
 
 Documents with equal texts enter once, with their smallest id; the others are
-repeats as a whole. Blocks hold a bounded number of names' strings.
+repeats as a whole. So no block grows with the number of texts that share a passage.
 
 Cases: null texts are empty; texts under 50 bytes stay whole; an empty table
 gives an empty result; other columns are ignored.
@@ -39,6 +43,9 @@ LEAST = 50
 PART = 16
 NAMES_PER_BLOCK = 1_000_000
 BYTES_PER_BLOCK = 4_000_000
+MOST_RUNS = 20_000  # of one name in a block, of up to 84 bytes each
+BROADCAST_STRINGS = 200_000
+STRINGS_PER_BATCH = 100_000
 _BYTES = np.random.default_rng(5).permutation(_VALUES)
 
 
@@ -106,8 +113,9 @@ def common_groups(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.cumsum(split[:-1])
 
 
-def shared_names(documents: DataFrame, blocks: int) -> DataFrame:
+def shared_names(documents: DataFrame, blocks: int, most_runs: int = MOST_RUNS) -> DataFrame:
     """``(text_key, names)``: names that a text has in common with another text.
+    Rows without a key list the names of more than ``most_runs`` runs.
 
     Names are told apart by their lower 32 bits within a block. Two that agree
     there only cost a comparison, since strings are compared later.
@@ -116,9 +124,11 @@ def shared_names(documents: DataFrame, blocks: int) -> DataFrame:
     def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch):
-                text, _, _, name = named_runs(*utf8(part.column("text")))
+                text, first, last, name = named_runs(*utf8(part.column("text")))
                 if not len(name):
                     continue
+                times = 1 + (last - first) // LEAST  # periodic text has long runs
+                text, name = np.repeat(text, times), np.repeat(name, times)
                 block = (name >> np.uint64(32)) % np.uint64(blocks)
                 order = np.argsort(block, kind="stable")
                 block, text, name = block[order], text[order], name[order].astype(np.uint32)
@@ -138,6 +148,8 @@ def shared_names(documents: DataFrame, blocks: int) -> DataFrame:
                                for c, t in (("names", np.uint32), ("texts", np.int64), ("counts", np.uint32)))
         keys, text = np.unique(keys, return_inverse=True)
         found = np.sort(names.astype(np.uint64) << np.uint64(32) | np.repeat(text, counts).astype(np.uint64))
+        listed, runs = np.unique(found >> np.uint64(32), return_counts=True)
+        common = listed[runs > most_runs].astype(np.uint32)
         found = found[np.concatenate([[True], found[1:] != found[:-1]])]
         same = found[1:] >> np.uint64(32) == found[:-1] >> np.uint64(32)
         found = found[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
@@ -145,15 +157,18 @@ def shared_names(documents: DataFrame, blocks: int) -> DataFrame:
         order = np.argsort(text, kind="stable")
         held, starts = np.unique(text[order], return_index=True)
         parts = np.split(names[order], starts[1:]) if len(held) else []
-        return pa.table({"text_key": pa.array(keys[held], pa.int64()), "names": pa.array([p.tobytes() for p in parts], pa.binary())})
+        keys, parts = keys[held].tolist(), [p.tobytes() for p in parts]
+        if len(common):
+            keys, parts = [*keys, None], [*parts, common.tobytes()]
+        return pa.table({"text_key": pa.array(keys, pa.int64()), "names": pa.array(parts, pa.binary())})
 
     texts = documents.select("text", F.xxhash64("text").alias("text_key"))
     return texts.mapInArrow(list_names, "block int, names binary, texts binary, counts binary").groupBy("block").applyInArrow(
         meet, "text_key long, names binary")
 
 
-def repeated_spans(documents: DataFrame, blocks: int) -> DataFrame:
-    """``(doc_id, begin, end)`` of repeats, from ``(doc_id, text, names)`` of distinct texts."""
+def dealt_strings(documents: DataFrame, blocks: int, common: np.ndarray) -> DataFrame:
+    """``(block, doc_id, begin, strings)``: the runs of all shared names but the ``common`` ones."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,6 +178,7 @@ def repeated_spans(documents: DataFrame, blocks: int) -> DataFrame:
                 wanted = [np.frombuffer(b"".join(x), np.uint32) for x in part.column("names").to_pylist()]
                 bounds = np.searchsorted(text, np.arange(len(offsets)))
                 kept = np.concatenate([np.isin(name[a:b].astype(np.uint32), w) for a, b, w in zip(bounds[:-1], bounds[1:], wanted)])
+                kept &= ~np.isin(name.astype(np.uint32), common)
                 text, first, last, name = text[kept], first[kept], last[kept], name[kept]
                 whole, ids = data.tobytes(), part.column("doc_id").to_numpy()[text]
                 yield pa.record_batch({
@@ -170,6 +186,41 @@ def repeated_spans(documents: DataFrame, blocks: int) -> DataFrame:
                     "doc_id": pa.array(ids), "begin": pa.array(first - offsets[text]),
                     "strings": pa.array([whole[a:b + LEAST] for a, b in zip(first.tolist(), last.tolist())], pa.binary())})
 
+    return documents.mapInArrow(deal, "block int, doc_id long, begin long, strings binary")
+
+
+def common_spans(documents: DataFrame, common: np.ndarray) -> DataFrame:
+    """``(doc_id, begin, end)`` of repeated 50-byte strings with ``common`` names."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pieces(batch):
+                data, offsets = utf8(part.column("text"))
+                text, first, last, name = named_runs(data, offsets)
+                kept = np.isin(name.astype(np.uint32), common)
+                text, first, count = text[kept], first[kept], (last - first + 1)[kept]
+                start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+                text, ids = np.repeat(text, count), part.column("doc_id").to_numpy()
+                for i in range(0, len(start), STRINGS_PER_BATCH):
+                    at, owner = start[i:i + STRINGS_PER_BATCH], text[i:i + STRINGS_PER_BATCH]
+                    strings = np.lib.stride_tricks.sliding_window_view(data, LEAST)[at]
+                    ends = np.arange(0, LEAST * len(at) + 1, LEAST, dtype=np.int32)
+                    yield pa.record_batch({
+                        "string": pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(strings.tobytes())]),
+                        "doc_id": pa.array(ids[owner], pa.int64()), "begin": pa.array(at - offsets[owner], pa.int64())})
+
+    strings = documents.select("doc_id", "text").mapInArrow(single, "string binary, doc_id long, begin long")
+    repeated = strings.groupBy("string").agg(F.min("doc_id").alias("_least"), F.max("doc_id").alias("_most")).filter("_least < _most")
+    repeated = stage(repeated.select("string", "_least"), "repeated-strings")
+    if repeated.count() <= BROADCAST_STRINGS:  # spares a shuffle of all strings
+        repeated = F.broadcast(repeated)
+    return strings.join(repeated, "string").filter("doc_id > _least").select(
+        "doc_id", "begin", (F.col("begin") + LEAST).alias("end"))
+
+
+def repeated_spans(documents: DataFrame, blocks: int, common: np.ndarray) -> DataFrame:
+    """``(doc_id, begin, end)`` of repeats, from ``(doc_id, text, names)`` of distinct texts."""
+
     def compare(table: pa.Table) -> pa.Table:
         # A string that a smaller id holds unchanged is a repeat as a whole; the others are sorted.
         code = table.column("strings").combine_chunks().dictionary_encode().indices.to_numpy()
@@ -199,22 +250,24 @@ def repeated_spans(documents: DataFrame, blocks: int) -> DataFrame:
                           "begin": (again + base)[first], "end": (again + base)[last] + LEAST})
         return pa.concat_tables([copies, parts])
 
-    return documents.mapInArrow(deal, "block int, doc_id long, begin long, strings binary").groupBy("block").applyInArrow(
-        compare, "doc_id long, begin long, end long")
+    spans = dealt_strings(documents, blocks, common).groupBy("block").applyInArrow(compare, "doc_id long, begin long, end long")
+    return spans.unionByName(common_spans(documents, common)) if len(common) else spans
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, most_runs: int = MOST_RUNS) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept)`` for every
     document, ``kept`` being the bytes that stay."""
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     keys = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.octet_length("text").cast("long").alias("n"))
     firsts = stage(keys.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "first-texts")
     size = firsts.agg(F.sum("n")).first()[0] or 0
-    names = shared_names(documents, 1 + size // 18 // NAMES_PER_BLOCK)
-    shared = stage(names.groupBy("text_key").agg(F.collect_list("names").alias("names")).join(firsts, "text_key"), "shared-names")
+    names = shared_names(documents, 1 + size // 18 // NAMES_PER_BLOCK, most_runs)
+    shared = stage(names.groupBy("text_key").agg(F.collect_list("names").alias("names")).join(firsts, "text_key", "left"), "shared-names")
+    common = shared.filter("text_key IS NULL").select(F.explode("names")).collect()
+    common = np.unique(np.frombuffer(b"".join(row[0] for row in common), np.uint32))
     held = documents.join(shared.select("doc_id", "names"), "doc_id")
     suspect = shared.agg(F.sum("n")).first()[0] or 0
-    spans = stage(repeated_spans(held, 1 + 4 * suspect // BYTES_PER_BLOCK), "spans")
+    spans = stage(repeated_spans(held, 1 + 4 * suspect // BYTES_PER_BLOCK, common), "spans")
     listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     copies = keys.join(firsts.select("text_key", F.col("doc_id").alias("_first")), "text_key").filter(
         f"doc_id > _first AND n >= {LEAST}").select("doc_id", F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("n").alias("end"))).alias("spans"))

@@ -3,8 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
+
 from showroom.llm import jobs
-from showroom.llm.repeated_text import remove_repeats
+from showroom.llm.repeated_text import dealt_strings, remove_repeats, shared_names
 
 
 def _expected(texts):
@@ -40,6 +42,27 @@ def test_small_texts(spark):
     assert remove_repeats(table.limit(0)).count() == 0
 
 
+def test_a_passage_that_most_texts_hold(spark):
+    # Made up for the test: one passage, with other text around it each time.
+    draw = random.Random(6)
+
+    def some(size):
+        return "".join(draw.choices("abcdefghijklmnop ", k=size))
+
+    passage = some(150)
+    texts = {i: some(60) + passage + some(60) if i % 4 else some(40) + "z" * 3000 for i in range(300)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(table, most_runs=50).collect()}
+    assert got == _expected(texts)
+    # None of the passage's strings, however many texts hold them, meet in one block.
+    names = [(r.text_key, r.names) for r in shared_names(table, 1, most_runs=50).collect()]
+    common = np.frombuffer(b"".join(n for key, n in names if key is None), np.uint32)
+    every = b"".join(n for key, n in names if key is not None)
+    held = table.selectExpr("doc_id", "text").crossJoin(spark.createDataFrame([([every],)], "names array<binary>"))
+    dealt = dealt_strings(held, 1 << 20, common).groupBy("block").count().agg({"count": "max"}).first()[0]
+    assert (dealt or 0) <= 50
+
+
 def test_stored_documents(spark, sf001):
     documents = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in jobs.remove_repeated_passages(spark, sf001).collect()}
