@@ -4,7 +4,8 @@ All rules are compiled into one automaton, so each text is read once, byte by
 byte, however many rules there are. Where a match can end, a small automaton
 of that rule reads backwards to the leftmost start. Matches of one kind never
 overlap; those of different kinds may. A match counts only if its secret part
-is long enough; shorter ones still use up their text.
+is long enough; shorter ones still use up their text. A private key is found by
+its first line and reaches to its last, or as far as its encoded lines go.
 
 Cases: a null or empty text has no spans; repeated rows are scanned alike; an
 empty table gives an empty result; the other columns pass through
@@ -33,6 +34,11 @@ RULES = [
     ("web_token", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", False, 40),
 ]
 BASE_KINDS = 3
+_BREAK = r"""(?:[\s"'>|#*,+]|\\[nr])"""  # between the lines of a key, also of one quoted in code
+# What belongs to a match of a kind besides the match itself.
+RESTS = {"private_key": rf"""(?:(?!-----).)*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----
+    |(?:{_BREAK}*+(?:Proc-Type|DEK-Info):\x20?[^\s\\]+)*+
+     (?:(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}++[A-Za-z0-9+/=]++(?=[\r\n\\"']|\Z))?)?"""}
 
 
 def _least(expression: str, least: int) -> str:
@@ -46,6 +52,7 @@ class Scanner:
         self.rules = rules
         self.automaton, self.back = compile_rules([(_least(e, n), any_case) for _, e, any_case, n in rules])
         self.exact = [re.compile(e.encode(), re.IGNORECASE if any_case else 0) for _, e, any_case, _ in rules]
+        self.rests = [re.compile(RESTS.get(kind, "").encode(), re.DOTALL | re.VERBOSE) for kind, *_ in rules]
 
     def ends(self, data: bytes) -> list[tuple[int, int]]:
         """``(rule, end)`` wherever a match cannot be continued, in order."""
@@ -82,8 +89,8 @@ class Scanner:
             start = self._start(rule, data, used[rule], end)
             if start is None:
                 continue
-            used[rule] = end
             match = self.exact[rule].fullmatch(data, start, end)
+            end = used[rule] = self.rests[rule].match(data, end).end()
             if len(match.group(match.lastindex or 0)) >= self.rules[rule][3]:
                 found.append((start, rule, end))
         if found and not text.isascii():
