@@ -13,8 +13,9 @@ words and confirmed positions are. Benchmarks of more than ``MOST_TERMS``
 distinct words are joined by shuffle instead.
 
 Cases: null texts have no words; an item without words matches nothing; repeated
-items and documents each get their own result; empty tables give no hits; other
-columns are ignored.
+items and documents each get their own result, also under one id or none, since
+texts are told apart by their hashes; empty tables give no hits; other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -78,10 +79,12 @@ def phrase_matches(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     anchors = rare.select("phrase", "size", F.size("anchors").alias("lists"), F.inline("anchors"))
     terms = anchors.select("term").distinct()
     index = stage(postings(documents, terms, terms.count()), "postings")
-    # Shift each list by the word's offset and intersect.
-    starts = (index.join(anchors, "term").select("doc_id", "phrase", "size", "lists", (F.col("pos") - F.col("offset")).alias("start"))
+    # Shift each list by the word's offset and intersect. Repeated documents
+    # repeat their postings, so the one or two offsets are told apart, not counted.
+    starts = (index.join(anchors, "term").select("doc_id", "phrase", "size", "lists", "offset", (F.col("pos") - F.col("offset")).alias("start"))
               .filter("start >= 0").groupBy("doc_id", "start", "phrase", "size", "lists")
-              .agg(F.count(F.lit(1)).alias("n")).filter("n = lists").drop("n", "lists"))
+              .agg(F.min("offset").alias("_low"), F.max("offset").alias("_high"))
+              .filter("lists = 1 OR _low < _high").select("doc_id", "start", "phrase", "size"))
     starts = stage(starts, "candidates")
     # Confirm the whole window from the candidates' own texts.
     held = documents.join(starts.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -89,7 +92,17 @@ def phrase_matches(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     wanted = starts.select("doc_id", "start", "phrase", "size", F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
     wanted = wanted.withColumn("pos", F.col("start") + F.col("offset"))
     return (wanted.join(actual, ["doc_id", "pos", "term"]).groupBy("doc_id", "start", "phrase", "size")
-            .agg(F.count(F.lit(1)).alias("n")).filter("n = size").drop("n"))
+            .agg(F.size(F.collect_set("offset")).alias("n")).filter("n = size").drop("n"))
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _text_matches(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``phrase_matches`` by text instead of id: ``(text_key, start, phrase, size)``."""
+    texts = documents.select(_text_key().alias("doc_id"), "text")
+    return phrase_matches(texts, benchmark, window).withColumnRenamed("doc_id", "text_key")
 
 
 def proximity_matches(documents: DataFrame, benchmark: DataFrame, within: int = 20, window: int = WINDOW) -> DataFrame:
@@ -115,24 +128,25 @@ def proximity_matches(documents: DataFrame, benchmark: DataFrame, within: int =
 def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: ``n_words``, ``n_hit`` words inside any occurrence,
     ``items`` (ids of items with an occurring window, sorted as strings)."""
-    found = stage(phrase_matches(documents, benchmark, window), "matches")
+    found = stage(_text_matches(documents, benchmark, window), "matches")
     # Words covered by overlapping windows count once: each start adds what
     # the one before it, at its longest, has not reached.
-    ends = found.groupBy("doc_id", "start").agg(F.max(F.col("start") + F.col("size")).alias("end"))
-    before = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ends = found.groupBy("text_key", "start").agg(F.max(F.col("start") + F.col("size")).alias("end"))
+    before = Window.partitionBy("text_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("end").over(before), F.lit(0))
     hits = (ends.withColumn("_new", F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0)))
-            .groupBy("doc_id").agg(F.sum("_new").cast("long").alias("n_hit")))
+            .groupBy("text_key").agg(F.sum("_new").cast("long").alias("n_hit")))
     owners = _cut(benchmark, window).select(F.col("item_id").cast("string").alias("item_id"), "phrase").distinct()
-    items = (found.select("doc_id", "phrase").distinct().join(owners, "phrase")
-             .groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
-    counted = documents.select("doc_id", F.regexp_count(
+    items = (found.select("text_key", "phrase").distinct().join(owners, "phrase")
+             .groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
+    counted = documents.select("doc_id", _text_key().alias("text_key"), F.regexp_count(
         F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long").alias("n_words"))
-    return (counted.join(hits.join(items, "doc_id"), "doc_id", "left")
+    return (counted.join(hits.join(items, "text_key"), "text_key", "left").drop("text_key")
             .withColumn("n_hit", F.coalesce("n_hit", F.lit(0).cast("long")))
             .withColumn("items", F.coalesce("items", F.array().cast("array<string>"))))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents in which no window of the benchmark occurs, all columns unchanged."""
-    return documents.join(phrase_matches(documents, benchmark, window).select("doc_id").distinct(), "doc_id", "left_anti")
+    found = _text_matches(documents, benchmark, window).select("text_key").distinct()
+    return documents.join(found, _text_key() == found["text_key"], "left_anti")

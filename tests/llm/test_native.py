@@ -81,6 +81,21 @@ def test_passages_equal_a_direct_search(spark):
     assert [(row.doc_id, row.distance) for row in near.collect()] == [(1, 2)]
 
 
+def test_passages_in_rows_that_share_an_id(spark):
+    # Made up for the test: a row repeated with its id, two texts under one id, and rows without an id.
+    base = [f"word{i}" for i in range(12)]
+    whole, halves = " ".join(base), (" ".join(base[:6]), "x x x x x x " + " ".join(base[6:]))
+    rows = [(1, whole), (1, whole), (2, halves[0]), (2, halves[1]), (None, whole), (None, "clean"), (3, "clean")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("a", whole)], "item_id string, text string")
+    got = phrase_index.contamination(documents, items).collect()
+    assert sorted((row.doc_id or 0, row.n_words, row.n_hit, *row["items"]) for row in got) == [
+        (0, 1, 0), (0, 12, 12, "a"), (1, 12, 12, "a"), (1, 12, 12, "a"), (2, 6, 0), (2, 12, 0), (3, 1, 0)]
+    left = phrase_index.drop_contaminated(documents, items)
+    assert left.columns == documents.columns
+    assert sorted((row.doc_id or 0, row.text) for row in left.collect()) == [(0, "clean"), (2, halves[0]), (2, halves[1]), (3, "clean")]
+
+
 def test_jobs_over_stored_tables(spark, sf001):
     documents = {row.doc_id: row.text for row in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     for row in jobs.judge_quality(spark, sf001).collect():
