@@ -343,6 +343,18 @@ def _sets(documents: DataFrame) -> DataFrame:
 
 
 def keep_one(documents: DataFrame) -> DataFrame:
-    """One text of each group, that with the smallest id; all columns stay."""
-    first = near_duplicates(documents).filter("doc_id = component_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi")
+    """One row of each group, that with the smallest id; all columns stay.
+
+    Where ids are missing or repeated, rows are told apart by numbers of their
+    own, given once and stored. A row without an id comes after all others.
+    """
+    rows, ids = documents.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:  # spares a copy of all texts
+        first = near_duplicates(documents).filter("doc_id = component_id").select("doc_id")
+        return documents.join(first, "doc_id", "left_semi")
+    numbered = stage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("_last"), "doc_id", "_row")
+    first = (numbered.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+             .groupBy("component_id").agg(F.min(order).alias("_first")).select("_first._row"))
+    return numbered.join(first, "_row", "left_semi").select(*documents.columns)

@@ -24,3 +24,14 @@ def test_stages_take_nulls_repeats_and_empty_tables(spark, sf001):
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, table, sf001).collect()
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark, sf001):
+    # Made up for the test.
+    text, other, third = (" ".join(f"{name}{i}" for i in range(80)) for name in ("word", "other", "third"))
+    rows = [(None, text + " x"), (5, text), (5, text), (4, text + " y"), (None, other), (None, third), (None, third), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, docs, sf001)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(4, text + " y"), (None, other), (None, third), (5, None), (6, "")], key=str)
