@@ -5,6 +5,8 @@ closed where the next one begins, stray end tags are ignored, and whatever is
 open at the end is closed. A renderer then walks the tree, leaves out what is
 not shown, and writes paragraphs apart, list items with their marks and
 numbers, preformatted text as it stands, and table cells in aligned columns.
+Of a drop-down menu the chosen option is shown, of a list box every option, and
+of a drawing its labels.
 
 Cases: a null page has null text, an empty one empty text; broken markup is
 rendered as far as it can be read; nesting of any depth is followed; repeated
@@ -23,7 +25,8 @@ from pyspark.sql import DataFrame
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = set("head script style template noscript iframe noembed noframes datalist audio video object canvas svg select".split())
+HIDDEN = set("head script style template noscript iframe noembed noframes datalist audio video object canvas".split())
+UNDRAWN = HIDDEN | set("title desc metadata defs symbol clippath mask marker pattern".split())
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCKS = SPACED | set("""html body div section article aside header footer main nav address form fieldset legend li dt dd
 tr td th thead tbody tfoot caption figcaption details summary option""".split())
@@ -158,6 +161,59 @@ class Layout:
         return "\n".join(self.lines).strip("\n")
 
 
+def _inner_text(node: Node, unseen: set[str]) -> str:
+    parts, todo = [], [node]
+    while todo:
+        node = todo.pop()
+        if isinstance(node, str):
+            parts.append(node)
+        elif node.tag not in unseen:
+            todo += reversed(node.children)
+    return _SPACES.sub(" ", "".join(parts)).strip()
+
+
+def _options(select: Node) -> list[str]:
+    """The options on display: all of a list box, else the last one marked as
+    selected, or the first that can be chosen."""
+    size = (select.get("size") or "").strip()
+    listed = select.get("multiple") is not None or (re.fullmatch(r"\d{1,9}", size) is not None and int(size) > 1)
+    shown, chosen, first = [], None, None
+    todo = [(child, False) for child in reversed(select.children)]
+    while todo:
+        node, disabled = todo.pop()
+        if isinstance(node, str) or (listed and not node.visible()):
+            continue
+        disabled = disabled or (node.tag in ("option", "optgroup") and node.get("disabled") is not None)
+        if node.tag == "option":
+            text = _SPACES.sub(" ", node.get("label") or "").strip() or _inner_text(node, HIDDEN)
+            shown.append(text)
+            if node.get("selected") is not None:
+                chosen = text
+            if first is None and not disabled:
+                first = text
+            continue
+        if node.tag == "optgroup" and node.get("label"):
+            shown.append(_SPACES.sub(" ", node.get("label")).strip())
+        todo += [(child, disabled) for child in reversed(node.children)]
+    return shown if listed else [first or "" if chosen is None else chosen]
+
+
+def _labels(drawing: Node) -> list:
+    """The texts in a drawing, and the parts of it that hold a page of their own."""
+    found, todo = [], list(reversed(drawing.children))
+    while todo:
+        node = todo.pop()
+        if isinstance(node, str) or node.tag in UNDRAWN or not node.visible():
+            continue
+        if node.tag == "text":
+            found.append(_inner_text(node, UNDRAWN))
+        elif node.tag == "foreignobject":
+            found.append(node)
+        else:
+            todo += reversed(node.children)
+    return found
+
+
 def render(root: Node, tables: int = 0) -> str:
     layout, pre = Layout(), 0
     counters: list[int | None] = []
@@ -189,6 +245,16 @@ def render(root: Node, tables: int = 0) -> str:
             layout.write(node.get("value") or "", False)
         if tag in VOID and tag != "hr":
             continue
+        if tag == "select":
+            first, *others = _options(node) or [""]
+            layout.write(first, False)
+            for option in others:
+                layout.end()
+                layout.write(option, False)
+            continue
+        if tag == "svg":
+            todo += [(part, False) for label in reversed(_labels(node)) for part in (" ", label, " ")]
+            continue
         if tag in BLOCKS:
             layout.end()
             layout.gap |= tag in SPACED and not (tag in ("ul", "ol") and counters)
@@ -217,6 +283,15 @@ def render(root: Node, tables: int = 0) -> str:
     return layout.text()
 
 
+def _framed(node: Node) -> Node:
+    """Menus and drawings are shown as a whole, other elements by what they hold."""
+    if node.tag not in ("select", "svg"):
+        return node
+    frame = Node("#frame")
+    frame.children.append(node)
+    return frame
+
+
 def _table(table: Node, depth: int) -> list[str]:
     """The table's lines, its cells in columns as wide as their widest line."""
     rows: list[list[list[str]]] = []
@@ -229,16 +304,17 @@ def _table(table: Node, depth: int) -> list[str]:
                 before.append(_SPACES.sub(" ", node).strip())
         elif node.tag == "tr":
             cells = [c for c in node.children if isinstance(c, Node) and c.visible()]
+            before += [_SPACES.sub(" ", c).strip() for c in node.children if isinstance(c, str) and c.strip()]
             row = []
             for cell in cells:
-                row.append(render(cell, depth).split("\n"))
+                row.append(render(_framed(cell), depth).split("\n"))
                 span = cell.get("colspan") or "1"
                 row += [[""]] * (min(int(span), 1000) - 1 if re.fullmatch(r"\d{1,4}", span) and int(span) else 0)
             rows.append(row)
         elif node.tag in ("thead", "tbody", "tfoot"):
             todo += reversed(node.children)
         elif node.tag not in ("colgroup", "col"):
-            before += [line for line in render(node, depth).split("\n") if line]
+            before += [line for line in render(_framed(node), depth).split("\n") if line]
     widths = [max(width(line) for row in rows if i < len(row) for line in row[i]) for i in range(max(map(len, rows), default=0))]
     lines = before
     for row in rows:

@@ -42,6 +42,20 @@ def test_page_layout():
     assert "x" in page_text(deep) and "y" in page_text(deep)
 
 
+def test_text_in_rows_menus_and_drawings():
+    assert page_text("<table><tr>loose <td>a<td>b</tr> more</table>") == "loose\nmore\na  b"
+    options = "<option>red<option{}>green<option>blue</select>"
+    assert page_text("Colour: <select>" + options.format("") + " now") == "Colour: red now"
+    assert page_text("Colour: <select>" + options.format(" selected") + " now") == "Colour: green now"
+    assert page_text("<select><option disabled>none" + options.format("")[:-9] + "</select>") == "red"
+    assert page_text("<select multiple>" + options.format("")) == "red\ngreen\nblue"
+    assert page_text("<table><tr><td><select>" + options.format("") + "<td>x</table>") == "red  x"
+    drawing = "<svg><title>no</title><defs><text>no</text></defs><path d='M0 0'/><text>North <tspan>Sea</tspan></text><g><text>Oslo</text></g></svg>"
+    assert page_text(f"Map:{drawing} end") == "Map: North Sea Oslo end"
+    assert page_text("<svg><foreignObject><p>inside</p></foreignObject></svg>") == "inside"
+    assert "x" in page_text("<svg><foreignObject>" * 3000 + "x")
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, "u", PAGE, "x"), (2, None, None, "x"), (3, "u", "", "x"), (1, "u", PAGE, "x")]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).orderBy("page_id").collect()
