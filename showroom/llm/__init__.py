@@ -1,10 +1,10 @@
 """Preparing text corpora for language-model training.
 
-Ten operators over a documents table ``(doc_id, text, lang, source, n_chars)``
-and its companions: near-duplicate groups, repeated-substring removal,
-tokenised binary files, quality rules, page text, secret scans, token counts,
-sampled subword segmentation, language identification and benchmark
-decontamination. ``showroom.llm.jobs`` applies each to a folder of tables.
+Operators over a documents table ``(doc_id, text, lang, source, n_chars)`` and
+its companions: near-duplicate groups by an n-gram join and by signatures,
+repeated-substring removal, tokenised binary files, quality rules, page text,
+secret scans, token counts, sampled subword segmentation, language
+identification, benchmark decontamination, whitened embeddings and ranked search. ``showroom.llm.jobs`` applies each to a folder of tables.
 """
 
 import sys

@@ -29,7 +29,7 @@ def worker_cache(name: str, make: Callable[[], object]):
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts of a string column as one byte array and ``n + 1`` offsets.
+    """All texts of a string or binary column as one byte array and ``n + 1`` offsets.
 
     No copy is made; null texts have no bytes.
     """
@@ -37,8 +37,10 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         column = column.combine_chunks()
     if pa.types.is_string(column.type):
         column = column.cast(pa.large_string())
+    elif pa.types.is_binary(column.type):
+        column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null("" if pa.types.is_large_string(column.type) else b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
     whole = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)

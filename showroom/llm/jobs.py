@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showroom.llm import (language_id, ngram_join, page_text, phrase_index, piece_sampling, quality_ledger, repeated_text,
-                          secret_scan, token_counts, token_files)
+from showroom.llm import (language_id, ngram_join, page_text, phrase_index, piece_sampling, quality_ledger, ranked_search,
+                          repeated_text, secret_scan, signature_groups, token_counts, token_files, whitening)
 from showroom.llm.common import read_documents
 from showroom.session import new_run_dir
 
@@ -99,3 +99,21 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that a document with a
     smaller id also holds."""
     return repeated_text.remove_repeats(read_documents(spark, folder)).drop("kept")
+
+
+def group_by_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, found
+    through signatures, and whether it is the one to keep."""
+    found = signature_groups.near_duplicates(read_documents(spark, folder))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which they vary most, scaled
+    to unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents of the corpus that match each benchmark item best."""
+    return ranked_search.search(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

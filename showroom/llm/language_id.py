@@ -5,9 +5,10 @@ several widths slide over a window; each keeps its strongest response, and a
 softmax over these gives the window's language. A text's answer is the mean
 over all its windows, weighted by their length, so no part of it is left out.
 
-The network is trained in numpy on at most ``most_rows`` labelled texts, one
-window from each, chosen by a hash of their ids; the fitted weights are a few
-hundred kilobytes at any corpus size.
+The network is trained in numpy on about ``most_rows`` labelled texts, one
+window from each. Those whose hash lies below a threshold are taken, so that the
+driver gets as many windows from a thousand partitions as from one; the fitted
+weights are a few hundred kilobytes at any corpus size.
 
 Cases: a text that is null or has no letter is ``und`` with score 1; so is
 every text, with score 0, when no row is labelled; repeated rows get equal
@@ -110,10 +111,12 @@ def cut(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> tuple[np
 def train(labelled: DataFrame, most_rows: int = MOST_ROWS, window: int = WINDOW) -> ByteNetwork | None:
     """Fit a network on ``labelled (doc_id, text, lang)``; None without labels."""
     usable = labelled.filter("lang IS NOT NULL AND length(text) > 0")
-    chosen = usable.select("doc_id", "text", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    share = min(1.0, most_rows / max(usable.count(), 1))
+    chosen = usable.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < int(share * (1 << 40)))
     # One window from anywhere in the text, so rows stay small.
     at = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - window, F.lit(0)) + 1).cast("int") + 1
     rows = chosen.select(F.substring("text", at, F.lit(window)).alias("text"), "lang").collect()
+    rows.sort(key=lambda row: (row.lang, row.text))  # the same network for any partitioning
     if not rows:
         return None
     languages = sorted({row.lang for row in rows})

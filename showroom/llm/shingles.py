@@ -12,6 +12,8 @@ from showroom.llm.common import pieces, utf8
 WORDS = 5
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All ASCII but letters and digits.
+PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _VALUES[0x41:0x5B] = _VALUES[0x61:0x7B]  # A-Z count as a-z
 _STEP = 0x9E3779B97F4A7C15
@@ -31,9 +33,10 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and where each text's words begin (``n + 1`` numbers)."""
-    inside = ~_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and where each text's words begin (``n + 1`` numbers).
+    ``between`` tells for each byte whether it parts words."""
+    inside = ~between[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = offsets[:-1][np.diff(offsets) > 0]

@@ -13,7 +13,7 @@ def _shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def _components(texts):
+def components_by_pairs(texts, percent=80):
     """Smallest reachable id per id, comparing texts that share a shingle."""
     sets = {i: _shingles(t) for i, t in texts.items()}
     label, holders = {i: i for i in sets}, {}
@@ -30,14 +30,14 @@ def _components(texts):
             holders[s].append(i)
         for j in partners:
             a, b = top(i), top(j)
-            if a != b and 100 * len(own & sets[j]) >= 80 * len(own | sets[j]):
+            if a != b and 100 * len(own & sets[j]) >= percent * len(own | sets[j]):
                 label[max(a, b)] = min(a, b)
     return {i: (len(s), top(i)) for i, s in sets.items()}
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
-    # Made up for the test: chains of edits, a common passage, short and odd texts.
-    draw = random.Random(3)
+def edited_texts(seed=3):
+    """Made up for the test: chains of edits, a common passage, short and odd texts."""
+    draw = random.Random(seed)
 
     def word():
         return f"w{draw.randrange(3000)}"
@@ -53,10 +53,15 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     for _ in range(80):
         texts.append(" ".join(common[:draw.randint(40, 60)] + [word() for _ in range(draw.randint(0, 20))]))
     draw.shuffle(texts)
+    return texts
+
+
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    texts = edited_texts()
     rows = [(i * 7, t, "x") for i, t in enumerate(texts)]
     table = spark.createDataFrame(rows, "doc_id long, text string, size string").repartition(4)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(table).collect()}
-    assert got == _components({i: t for i, t, _ in rows})
+    assert got == components_by_pairs({i: t for i, t, _ in rows})
     kept = {r.doc_id for r in ngram_join.keep_one(table).collect()}
     assert kept == {i for i, (_, c) in got.items() if i == c}
     assert ngram_join.near_duplicates(table.limit(0)).count() == 0
@@ -65,4 +70,4 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
 def test_groups_of_stored_documents(spark, sf001):
     documents = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jobs.group_near_duplicates(spark, sf001).collect()}
-    assert got == _components(documents)
+    assert got == components_by_pairs(documents)

@@ -125,3 +125,17 @@ def test_segmentation_round_trip(spark):
     assert again == {tuple(row.pieces) for row in rows}
     assert Counter(row.text for row in piece_sampling.decode(got, path).collect()) == Counter(t or "" for t in texts)
     assert piece_sampling.encode(table.limit(0), path).count() == 0
+
+
+def test_network_scores_equal_a_plain_loop():
+    network = language_id.ByteNetwork(["a", "b", "c"])
+    windows = np.random.default_rng(4).integers(0, 256, (5, 40), np.uint8)
+    for window, scores in zip(windows, network.scores(windows)):
+        pooled = []
+        for width, table in zip(network.widths, network.tables):
+            for k in range(network.filters):
+                pooled.append(max(0.0, max(sum(float(table[j][window[i + j]][k]) for j in range(width))
+                                           for i in range(len(window) - width + 1))))
+        raw = [sum(p * float(w) for p, w in zip(pooled, network.out[:, c])) + float(network.bias[c]) for c in range(3)]
+        total = sum(map(math.exp, raw))
+        assert np.allclose(scores, [math.exp(x) / total for x in raw], atol=1e-4)
