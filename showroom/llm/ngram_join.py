@@ -10,25 +10,22 @@ computed in blocks, and only where sizes allow an entry to count:
    linked rows share a column among the first fifth of each, in any order of
    the columns that holds for all rows. Frequent shingles are put last; how
    frequent, a count-min sketch of fixed size tells. It affects speed only.
-3. These leading columns are dealt into blocks. Rows that meet in a column add
-   one to their overlap so far. Linked rows of similar size share many leading
-   columns; pairs with fewer than their sizes ask for are discarded.
-4. In each column all rows are first compared with a few of them only: the
-   most central ones, whose columns are the fullest. Near copies of one text
-   differ more from each other than from that text, so most link to it. Only
-   pairs that meet in a column and are still in different groups are then
-   compared too, so no link between groups is missed. Members of a large group
-   cost about one comparison each.
-5. A text just too different to join a large group would still meet all of its
-   members. Most such texts differ in columns that no other row has. So for the
-   rows of crowded columns, those that others share are counted before any rows
-   are paired: their number bounds every overlap.
+3. These leading columns are dealt into blocks, in which columns with one row
+   only are dropped. Columns known to be frequent have more, so their rows are
+   spread over blocks of their own.
+4. Rows that share a column are compared by size and by the parities of their
+   shingles in 1,024 slots. Each slot that differs takes a shingle that only one
+   of them has, which bounds their overlap. Rows within the bound form clusters.
+5. For each cluster, a row of the product is added up at a time, and overlaps
+   below the bound of both sizes are discarded. Rows that are in one group
+   already aren't compared, so members of a large group cost about one row each.
 
 Overlaps are exact counts of common shingles, so nothing depends on chance but
-the 64-bit hashes that stand for shingles.
+the hashes that stand for shingles.
 
 Cases: null texts and texts without words link with nothing; equal texts share
-a group; an empty table gives an empty result; other columns are ignored.
+a group; very long texts are handled whole; an empty table gives an empty
+result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -37,64 +34,81 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showroom.llm.shingles import set_key, shingled
-from showroom.operators.identity import connected_components
+from showroom.llm.clusters import BUCKET_ROWS, CLUSTER_SHINGLES, clusters, distinct_sets, group_texts, set_keys
+from showroom.llm.shingles import shingled
 from showroom.session import stage
 
+PERCENT = 80  # least similarity of linked texts
+SLOTS = 1024
 COUNTERS = 1 << 20
 SEGMENT = 1 << 14
-POSTINGS_PER_BLOCK = 250_000
-CELLS_PER_BLOCK = 1_000_000
-HUBS = 3
-CROWD = 64
-BROADCAST_IDS = 1_000_000
-ENTRY = np.dtype([("shingle", "<u8"), ("row", "<i8"), ("size", "<i4")])
-CELL = np.dtype([("shingle", "<u4"), ("row", "<i8")])
+POSTINGS_PER_BLOCK = 500_000
+ENTRIES_HELD = 250_000
+ENTRY = np.dtype([("shingle", "<u8"), ("row", "<i8")])
+
+
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, in which of ``SLOTS`` slots it has an odd number of shingles, as bits."""
+    slots = np.concatenate([(s >> np.uint64(32)) % np.uint64(SLOTS) + np.uint64(i * SLOTS) for i, s in enumerate(sets)])
+    odd = np.bincount(slots.astype(np.int64), minlength=len(sets) * SLOTS) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(len(sets), SLOTS), axis=1)
+
+
+def may_link(others: np.ndarray, one: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
+    """Whether sizes and parities allow a similarity of four fifths: at most a
+    ninth of both sizes together may be shingles that only one of them has."""
+    apart = np.bitwise_count(others ^ one).sum(1, dtype=np.int64)
+    return (9 * apart <= sizes + size) & (5 * np.minimum(sizes, size) >= 4 * np.maximum(sizes, size))
 
 
 def text_sets(documents: DataFrame) -> DataFrame:
-    """Per text ``(doc_id, n_shingles, set_key)``; further rows, with ``segment``,
-    hold each task's counts of shingles by hash."""
+    """Per text ``(doc_id, n_shingles, k1, k2, sketch)``: the keys name its set, the
+    sketch has its parities. Further rows, with ``segment``, hold in ``sketch``
+    each task's counts of shingles by hash."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for part, sets in shingled(batches):
             flat = np.concatenate(sets)
             counts += np.bincount((flat & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-            rows = part.num_rows
+            keys = set_keys(sets)
             yield pa.record_batch({
                 "doc_id": part.column("doc_id").cast(pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_key": pa.array([set_key(s) for s in sets], pa.int64()),
-                "segment": pa.nulls(rows, pa.int32()), "counts": pa.nulls(rows, pa.binary())})
+                "k1": pa.array(keys[:, 0]), "k2": pa.array(keys[:, 1]),
+                "sketch": pa.array([p.tobytes() for p in parities(sets)], pa.binary()), "segment": pa.nulls(part.num_rows, pa.int32())})
         if counts.any():
             segments = counts.astype("<u4").reshape(-1, SEGMENT)
-            empty = pa.nulls(len(segments), pa.int64())
-            yield pa.record_batch({"doc_id": empty, "n_shingles": empty, "set_key": empty,
-                                   "segment": pa.array(range(len(segments)), pa.int32()),
-                                   "counts": pa.array([s.tobytes() for s in segments], pa.binary())})
+            none = pa.nulls(len(segments), pa.int64())
+            yield pa.record_batch({"doc_id": none, "n_shingles": none, "k1": none, "k2": none,
+                                   "sketch": pa.array([s.tobytes() for s in segments], pa.binary()),
+                                   "segment": pa.array(range(len(segments)), pa.int32())})
 
     return documents.select("doc_id", "text").mapInArrow(
-        measure, "doc_id long, n_shingles long, set_key long, segment int, counts binary")
+        measure, "doc_id long, n_shingles long, k1 long, k2 long, sketch binary, segment int")
 
 
 def frequency_levels(measured: DataFrame) -> np.ndarray:
     """For each hash slot, how far its count stands out from the mean: 0 for
     ordinary slots, then by powers of two. Its size does not depend on the corpus."""
 
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(SEGMENT, np.int64)
-        for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_py(), "<u4")
-        return pa.table({"segment": table.column("segment")[:1], "total": pa.array([total.tobytes()], pa.binary())})
-
-    rows = (measured.filter("segment IS NOT NULL").select("segment", "counts")
-            .groupBy("segment").applyInArrow(add, "segment int, total binary").collect())
+    def add(kind: str):
+        def total(table: pa.Table) -> pa.Table:
+            counts = np.zeros(SEGMENT, np.int64)
+            for part in table.column("counts"):
+                counts += np.frombuffer(part.as_py(), kind)
+            return pa.table({"segment": table.column("segment")[:1], "counts": pa.array([counts.tobytes()], pa.binary())})
+        return total
+
+    # Counts of a few hundred tasks are added up at a time.
+    counted = measured.filter("segment IS NOT NULL").select("segment", F.col("sketch").alias("counts"), F.spark_partition_id().alias("task"))
+    counted = counted.withColumn("few", F.col("task") % 256).groupBy("segment", "few").applyInArrow(add("<u4"), "segment int, counts binary")
+    rows = counted.groupBy("segment").applyInArrow(add("<i8"), "segment int, counts binary").collect()
     counts = np.zeros((COUNTERS // SEGMENT, SEGMENT))
     for row in rows:
-        counts[row.segment] = np.frombuffer(row.total, np.int64)
+        counts[row.segment] = np.frombuffer(row.counts, np.int64)
     mean = np.median(counts)
     over = (counts - mean).reshape(-1) / max(32.0, 8 * mean ** 0.5)
     return np.where(over > 1, 1 + np.log2(np.maximum(over, 1)), 0).astype(np.uint8)
@@ -102,244 +116,73 @@ def frequency_levels(measured: DataFrame) -> np.ndarray:
 
 def leading_columns(documents: DataFrame, levels: np.ndarray, blocks: int) -> DataFrame:
     """The leading shingles of each row, dealt into blocks: packed arrays of
-    ``(shingle, set_key, size)``."""
+    ``(shingle, k1)``. Frequent columns are in blocks from ``blocks`` on, whose
+    number depends on the row as well."""
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level, seen, waiting, held = shared.value, set(), [], 0
+        seen, waiting, held = set(), [], 0
 
         def dealt() -> pa.RecordBatch:
             found = np.concatenate(waiting)
-            block = (found["shingle"] >> np.uint64(20)) % np.uint64(blocks)
+            often = shared.value[(found["shingle"] & np.uint64(COUNTERS - 1)).astype(np.int64)] > 0
+            name = (found["shingle"] >> np.uint64(20)) + np.where(often, found["row"].view(np.uint64), np.uint64(0))
+            block = (name % np.uint64(blocks)).astype(np.int32) + np.where(often, blocks, 0).astype(np.int32)
             order = np.argsort(block, kind="stable")
             names, starts = np.unique(block[order], return_index=True)
             parts = np.split(found[order], starts[1:])
-            return pa.record_batch({"block": pa.array(names.astype(np.int32)),
-                                    "entries": pa.array([p.tobytes() for p in parts], pa.binary())})
+            return pa.record_batch({"block": pa.array(names), "entries": pa.array([p.tobytes() for p in parts], pa.binary())})
 
         for _, sets in shingled(batches):
-            for shingles in sets:
+            for shingles, key in zip(sets, set_keys(sets)[:, 0].tolist()):
                 size = len(shingles)
-                key = (set_key(shingles), size)
                 if not size or key in seen:
                     continue
                 if len(seen) < 1_000_000:  # copies met later are merged in their block
                     seen.add(key)
-                rank = level[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]
+                rank = shared.value[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]
                 if rank.any():
                     shingles = shingles[np.argsort(rank, kind="stable")]
                 first = np.empty(size - (4 * size + 4) // 5 + 1, ENTRY)
-                first["shingle"], first["row"], first["size"] = shingles[:len(first)], key[0], size
+                first["shingle"], first["row"] = shingles[:len(first)], key
                 waiting.append(first)
                 held += len(first)
-            if held > 1_000_000:
-                yield dealt()
-                waiting, held = [], 0
+                if held > ENTRIES_HELD:
+                    yield dealt()
+                    waiting, held = [], 0
         if waiting:
             yield dealt()
 
-    return documents.select("doc_id", "text").mapInArrow(lead, "block int, entries binary")
+    return documents.select("text").mapInArrow(lead, "block int, entries binary")
 
 
-def meetings(columns: DataFrame) -> DataFrame:
-    """Rows that share a leading column with another: ``(shingle, row, size, n)``,
-    ``n`` being the number of the column's rows."""
+def meetings(columns: DataFrame, blocks: int) -> DataFrame:
+    """``(bucket, k1)``: the rows of leading columns that may have more than one."""
 
     def meet(table: pa.Table) -> pa.Table:
         entries = np.concatenate([np.frombuffer(x.as_py(), ENTRY) for x in table.column("entries")])
-        order = np.argsort(entries["shingle"])
-        column = entries["shingle"][order]
-        again = np.zeros(len(order), bool)
-        again[1:] = column[1:] == column[:-1]
-        again[:-1] |= again[1:]
-        some = entries[order[again]]
-        some = some[np.lexsort((some["row"], some["size"], some["shingle"]))]
-        fresh = np.ones(len(some), bool)
-        fresh[1:] = (some["shingle"][1:] != some["shingle"][:-1]) | (some["row"][1:] != some["row"][:-1]) | (
-            some["size"][1:] != some["size"][:-1])
-        some = some[fresh]
-        first = np.ones(len(some), bool)
-        first[1:] = some["shingle"][1:] != some["shingle"][:-1]
-        start = np.flatnonzero(first)
-        count = np.diff(np.append(start, len(some)))
-        shared = np.repeat(count > 1, count)
-        some, count = some[shared], np.repeat(count, count)[shared]
-        return pa.table({"shingle": some["shingle"].astype(np.int64), "row": some["row"], "size": some["size"], "n": count})
-
-    return columns.groupBy("block").applyInArrow(meet, "shingle long, row long, size int, n long")
-
-
-def hubs(met: DataFrame) -> DataFrame:
-    """``(shingle, hubs)``: for each column a few of its rows, as ``(pivot,
-    pivot_size)``. Rows are dealt into ``HUBS`` parts by key, and each part gives
-    the row that meets the most others for its size, in all its columns together."""
-    central = met.groupBy("row").agg((F.sum("n") / F.max("size")).alias("_central"))
-    row = F.struct("_central", F.col("row").alias("pivot"), F.col("size").alias("pivot_size"))
-    best = [F.max(F.when(F.pmod("row", F.lit(HUBS)) == part, row)) for part in range(HUBS)]
-    return met.join(central, "row").groupBy("shingle").agg(F.array_compact(F.array(*best)).alias("hubs"))
-
-
-def shared_columns(sets: DataFrame, levels: np.ndarray, blocks: int) -> DataFrame:
-    """``(row, shared)``: at least as many as the row has columns in common with
-    any other of ``sets``.
-
-    Frequent columns count as shared unseen. The others are compared by 32 bits
-    within their block, so now and then one counts that no other row has.
-    """
-    frequent = sets.sparkSession.sparkContext.broadcast(levels)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("shingles")]
-            if not columns:
-                continue
-            flat, keys = np.concatenate(columns), batch.column("set_key").to_numpy()
-            row = np.repeat(np.arange(len(keys)), [len(c) for c in columns])
-            often = frequent.value[(flat & np.uint64(COUNTERS - 1)).astype(np.int64)] > 0
-            yield pa.record_batch({"block": pa.nulls(len(keys), pa.int32()), "cells": pa.nulls(len(keys), pa.binary()), "row": keys,
-                                   "shared": np.bincount(row[often], minlength=len(keys)).astype(np.int64)})
-            flat, row = flat[~often], row[~often]
-            block = (flat >> np.uint64(32)) % np.uint64(blocks)
-            order = np.argsort(block, kind="stable")
-            cells = np.empty(len(flat), CELL)
-            cells["shingle"], cells["row"] = flat[order].astype(np.uint32), keys[row[order]]
-            names, starts = np.unique(block[order], return_index=True)
-            if len(names):
-                none = pa.nulls(len(names), pa.int64())
-                yield pa.record_batch({"block": names.astype(np.int32), "cells": pa.array(
-                    [p.tobytes() for p in np.split(cells, starts[1:])], pa.binary()), "row": none, "shared": none})
-
-    def meet(table: pa.Table) -> pa.Table:
-        cells = np.concatenate([np.frombuffer(x.as_py(), CELL) for x in table.column("cells")])
-        order = np.argsort(cells["shingle"])
-        same = np.diff(cells["shingle"][order]) == 0
-        again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-        row, count = np.unique(cells["row"][order[again]], return_counts=True)
-        return pa.table({"row": row, "shared": count.astype(np.int64)})
+        entries = entries[np.lexsort((entries["row"], entries["shingle"]))]
+        fresh = (entries["shingle"][1:] != entries["shingle"][:-1]) | (entries["row"][1:] != entries["row"][:-1])
+        entries = entries[np.append(True, fresh)]
+        if table.column("block")[0].as_py() < blocks:
+            same = entries["shingle"][1:] == entries["shingle"][:-1]
+            entries = entries[np.append(same, False) | np.append(False, same)]
+        return pa.table({"bucket": entries["shingle"].astype(np.int64), "k1": entries["row"]})
 
-    dealt = stage(sets.mapInArrow(deal, "block int, cells binary, row long, shared long"), "cells")
-    met = dealt.filter("block IS NOT NULL").select("block", "cells").groupBy("block").applyInArrow(meet, "row long, shared long")
-    return dealt.filter("block IS NULL").select("row", "shared").unionByName(met).groupBy("row").agg(F.sum("shared").alias("shared"))
+    return columns.groupBy("block").applyInArrow(meet, "bucket long, k1 long")
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs (a, b)`` whose overlap reaches the bound of their sizes.
-
-    One text's set is multiplied with a block of its partners' at a time.
-    """
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(c).to_numpy() for c in "ab")
-            cuts = [0, *(np.flatnonzero(np.diff(a)) + 1), len(a)] if len(a) else [0]
-            keep = np.zeros(len(a), bool)
-            for start, end in zip(cuts[:-1], cuts[1:]):
-                left = np.frombuffer(batch.column("left")[start].as_py(), np.uint64)
-                rows = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("right")[start:end]]
-                sizes = np.array([len(r) for r in rows])
-                flat = np.concatenate(rows)
-                common = left[np.minimum(np.searchsorted(left, flat), len(left) - 1)] == flat
-                overlap = np.add.reduceat(common.astype(np.int64), np.cumsum(sizes) - sizes)
-                keep[start:end] = 9 * overlap >= 4 * (len(left) + sizes)
-            yield pa.record_batch({"a": pa.array(a[keep]), "b": pa.array(b[keep])})
-
-    left = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(multiply, "a long, b long")
-
-
-def least_meetings(size: str, other: str) -> Column:
-    """How many leading columns two linked rows of these sizes share at least.
-
-    Each has at most ``size - overlap`` columns that the other lacks; even if
-    all of these come first, the rest of its leading columns are common.
-    """
-    overlap = F.ceil(4 * (F.col(size) + F.col(other)) / 9)
-    return F.least(*[overlap - F.ceil(4 * F.col(c) / 5) + 1 for c in (size, other)])
-
-
-def _grouped(links: DataFrame) -> DataFrame:
-    """``(row, group)`` for the rows that any link touches."""
-    named = links.select(F.col("a").cast("string").alias("a"), F.col("b").cast("string").alias("b"))
-    return connected_components(named).select(F.col("node").cast("long").alias("row"), F.col("component").cast("long").alias("group"))
-
-
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS, most: int = CLUSTER_SHINGLES) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every text, the component
     being the smallest ``doc_id`` that links lead to, the text's own included."""
     measured = stage(text_sets(documents), "text-sets")
-    texts = measured.filter("segment IS NULL").select("doc_id", "n_shingles", "set_key")
-    total = texts.agg(F.sum("n_shingles")).first()[0] or 0
-    blocks = 1 + total // 5 // POSTINGS_PER_BLOCK
-    levels = frequency_levels(measured)
-    met = stage(meetings(leading_columns(documents, levels, blocks)), "meetings")
-
-    rows = texts.filter("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-
-    def sets_of(named: DataFrame) -> DataFrame:
-        """The column sets of the rows in ``named (set_key)``."""
-        needed = stage(rows.join(named.distinct(), "set_key", "left_semi").select("doc_id"), "needed")
-        if needed.count() <= BROADCAST_IDS:  # spares a shuffle of all texts
-            needed = F.broadcast(needed)
-        return stage(_sets(documents.join(needed, "doc_id", "left_semi")), "sets")
-
-    # A column's other rows against its hubs. A row may meet a hub as such in
-    # only some of their common columns, so half of the bound is asked for here;
-    # what this misses is still apart below.
-    similar = 5 * F.least("size", "pivot_size") >= 4 * F.greatest("size", "pivot_size")
-    spokes = (met.join(hubs(met), "shingle").select("row", "size", F.inline("hubs").alias("_central", "pivot", "pivot_size"))
-              .filter(similar & (F.col("row") != F.col("pivot")))
-              .groupBy("pivot", "row", "size", "pivot_size").agg(F.count(F.lit(1)).alias("n"))
-              .filter(2 * F.col("n") >= least_meetings("size", "pivot_size")))
-    pairs = stage(spokes.select(F.col("pivot").alias("a"), F.col("row").alias("b")), "pairs")
-    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("set_key")))
-    links = stage(linked(pairs, sets), "links")
-    # Rows linked to one hub are connected; each goes under its least hub, and
-    # under that hub's own.
-    nearest = (links.select(F.col("b").alias("row"), "a").unionByName(links.select(F.col("a").alias("row"), "a"))
-               .groupBy("row").agg(F.min("a").alias("hub")))
-    nearest = stage(nearest, "nearest-hubs")
-    groups = nearest.join(nearest.select(F.col("row").alias("hub"), F.col("hub").alias("group")), "hub").select("row", "group")
-
-    # Pairs that meet but are not yet in one group.
-    placed = met.join(groups, "row", "left").select("shingle", "row", "size", F.coalesce("group", "row").alias("group"))
-    mixed = placed.groupBy("shingle").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).filter("_low < _high")
-    placed = placed.join(mixed.select("shingle"), "shingle", "left_semi")
-    placed = stage(placed.join(placed.groupBy("row").agg(F.count(F.lit(1)).alias("met")), "row"), "mixed")
-
-    # Rows in crowded columns would make the most pairs; their overlaps are bounded
-    # first. Nearly all have been compared with a hub, so their sets are at hand.
-    crowded = placed.groupBy("shingle").count().filter(F.col("count") > CROWD)
-    crowd = stage(placed.join(crowded, "shingle", "left_semi").select("row", "size").distinct(), "crowd")
-    blocks = 1 + (crowd.agg(F.sum("size")).first()[0] or 0) // CELLS_PER_BLOCK
-    shared = shared_columns(sets.join(crowd, F.col("set_key") == F.col("row"), "left_semi"), levels, blocks)
-    placed = placed.join(shared, "row", "left")
-    other = placed.select("shingle", *[F.col(c).alias(f"_{c}") for c in ("row", "size", "group", "met", "shared")])
-    in_reach = (F.col("shared").isNull() | F.col("_shared").isNull()
-                | (9 * F.least("shared", "_shared") >= 4 * (F.col("size") + F.col("_size"))))
-    apart = (placed.join(other, "shingle")
-             .filter((F.col("group") < F.col("_group")) & (5 * F.least("size", "_size") >= 4 * F.greatest("size", "_size"))
-                     & (F.least("met", "_met") >= least_meetings("size", "_size")) & in_reach)
-             .groupBy("row", "_row", "size", "_size").agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("n") >= least_meetings("size", "_size")))
-    pairs = stage(apart.select(F.col("row").alias("a"), F.col("_row").alias("b")), "pairs")
-    more = stage(linked(pairs, sets_of(pairs.select(F.explode(F.array("a", "b")).alias("set_key")))), "links")
-    final = _grouped(links.unionByName(more))
-
-    labelled = texts.join(final.withColumnRenamed("row", "set_key"), "set_key", "left")
-    labelled = labelled.withColumn("group", F.coalesce("group", "set_key"))
-    least = labelled.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("_least"))
-    return labelled.join(least, "group", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("_least")).otherwise(F.col("doc_id")).alias("component_id"))
-
-
-def _sets(documents: DataFrame) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in shingled(batches):
-            yield pa.record_batch({"set_key": pa.array([set_key(s) for s in sets], pa.int64()),
-                                   "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
-
-    return documents.select("doc_id", "text").mapInArrow(pack, "set_key long, shingles binary")
+    texts = measured.filter("segment IS NULL")
+    blocks = 1 + (texts.agg(F.sum("n_shingles")).first()[0] or 0) // 5 // POSTINGS_PER_BLOCK
+    rows = distinct_sets(texts)
+    columns = leading_columns(documents, frequency_levels(measured), blocks)
+    dealt = stage(meetings(columns, blocks).join(rows.select("k1", "row"), "k1").select("bucket", "row"), "meetings")
+    clustered = clusters(rows, dealt, np.uint64, may_link, bucket_rows)
+    return group_texts(documents, texts, rows, clustered, PERCENT, most)
 
 
 def keep_one(documents: DataFrame) -> DataFrame:

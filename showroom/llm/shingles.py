@@ -79,8 +79,3 @@ def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
     for batch in batches:
         for part in pieces(batch, most_bytes=1 << 20):
             yield part, shingle_sets(*utf8(part.column("text")))
-
-
-def set_key(shingles: np.ndarray) -> int:
-    """A 64-bit key of the whole set, signed as Spark's longs are."""
-    return int(np.sum(mix(shingles + np.uint64(1)), dtype=np.uint64).view(np.int64))

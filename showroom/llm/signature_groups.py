@@ -36,18 +36,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from showroom.llm.components import components
+from showroom.llm.clusters import BUCKET_ROWS, CLUSTER_SHINGLES, clusters, distinct_sets, group_texts, set_keys
 from showroom.llm.shingles import mix, shingled
 from showroom.session import stage
 
 PLACES = 144
 BAND = 6
 PERCENT = 85  # least similarity of linked texts
-BUCKET_ROWS = 1024
-CLUSTER_SHINGLES = 1_000_000
-BROADCAST_IDS = 1_000_000
 _LEVELS = mix(np.arange(1, PLACES + 1, dtype=np.uint64))
 
 
@@ -86,14 +82,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return ((least * np.uint32(2654435761)) >> np.uint32(16)).astype(np.uint16).reshape(-1, PLACES)
 
 
-def set_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """Two longs that together name each set; 0, 0 for an empty one."""
-    keys = [[np.sum(mix(s + np.uint64(k)), dtype=np.uint64) for k in (1, 2)] for s in sets]
-    return np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
-
-
 def text_signatures(documents: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, k1, k2, signature)``: the 128-bit key names the set."""
+    """``(doc_id, n_shingles, k1, k2, sketch)``: the keys name the set, the sketch is its signature."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in shingled(batches):
@@ -102,197 +92,33 @@ def text_signatures(documents: DataFrame) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": part.column("doc_id").cast(pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "k1": pa.array(keys[:, 0]), "k2": pa.array(keys[:, 1]),
-                "signature": pa.array([next(signed).tobytes() if len(s) else None for s in sets], pa.binary())})
+                "sketch": pa.array([next(signed).tobytes() if len(s) else None for s in sets], pa.binary())})
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, k1 long, k2 long, signature binary")
-
-
-def _signed(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, PLACES)
+        sign, "doc_id long, n_shingles long, k1 long, k2 long, sketch binary")
 
 
 def bands(rows: DataFrame) -> DataFrame:
-    """``(band, row)``: the buckets of every row."""
+    """``(bucket, row)``: the buckets of every row."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _signed(batch.column("signature")).astype(np.uint64).reshape(-1, PLACES // BAND, BAND)
+            values = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).astype(np.uint64).reshape(-1, PLACES // BAND, BAND)
             names = np.arange(1, values.shape[1] + 1, dtype=np.uint64)[None, :]
             for i in range(BAND):
                 names = mix(names * np.uint64(0x9E3779B97F4A7C15) + values[:, :, i])
-            yield pa.record_batch({"band": pa.array(names.reshape(-1).view(np.int64)),
+            yield pa.record_batch({"bucket": pa.array(names.reshape(-1).view(np.int64)),
                                    "row": pa.array(np.repeat(batch.column("row").to_numpy(), values.shape[1]))})
 
-    return rows.select("row", "signature").mapInArrow(deal, "band long, row long")
-
-
-def similar_in_buckets(members: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Edges ``(a, b)`` that connect the rows of each bucket whose signatures
-    agree in nearly enough places. ``members (band, row, signature)``."""
-    share = percent / 100
-    least = int(PLACES * share - 5 * (PLACES * share * (1 - share)) ** 0.5)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            band, row, signed = batch.column("band").to_numpy(), batch.column("row").to_numpy(), _signed(batch.column("signature"))
-            if held:
-                band, row, signed = (np.concatenate(x) for x in zip(held, (band, row, signed)))
-            if not len(band):
-                continue
-            starts = np.append(np.flatnonzero(np.append(True, band[1:] != band[:-1])), len(band))
-            yield joined(row, signed, starts[:-1])  # the last bucket may go on in the next batch
-            held = band[starts[-2]:], row[starts[-2]:], signed[starts[-2]:]
-        if held:
-            yield joined(held[1], held[2], np.array([0, len(held[0])]))
-
-    def joined(row: np.ndarray, signed: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        sizes = np.diff(starts)
-        pairs = starts[:-1][sizes == 2]
-        alike = pairs[(signed[pairs] == signed[pairs + 1]).sum(1) >= least]
-        a, b = [row[alike]], [row[alike + 1]]
-        for start, size in zip(starts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            own, label = signed[start:start + size], np.arange(size)
-            for i in range(size - 1):
-                others = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
-                alike = others[(own[others] == own[i]).sum(1) >= least]
-                if len(alike):
-                    label[np.isin(label, label[alike])] = label[i]
-            moved = np.flatnonzero(label != np.arange(size))
-            a.append(row[start + moved])
-            b.append(row[start + label[moved]])
-        return pa.record_batch({"a": pa.array(np.concatenate(a)), "b": pa.array(np.concatenate(b))})
-
-    return (members.repartition("band").sortWithinPartitions("band").select("band", "row", "signature")
-            .mapInArrow(compare, "a long, b long"))
-
-
-def join_similar(sets: list[np.ndarray], visitors: int = 0, label: np.ndarray | None = None, percent: int = PERCENT) -> np.ndarray:
-    """A group for each set, so that linked ones share it: the place of one of its members.
-
-    With ``visitors``, only pairs with one of the first so many sets are compared.
-    ``label`` holds groups found before.
-    """
-    sizes = np.array([len(s) for s in sets])
-    names, columns = np.unique(np.concatenate(sets), return_inverse=True)
-    columns = np.split(columns, np.cumsum(sizes)[:-1])
-    held = np.zeros(len(names), np.int64)
-    label = np.arange(len(sets)) if label is None else label.copy()
-    for i in range(visitors or len(sets) - 1):
-        near = (100 * np.minimum(sizes[i + 1:], sizes[i]) >= percent * np.maximum(sizes[i + 1:], sizes[i]))
-        others = i + 1 + np.flatnonzero(near & (label[i + 1:] != label[i]))
-        if not len(others):
-            continue
-        held[columns[i]] = 1
-        flat = np.concatenate([columns[j] for j in others])
-        ends = np.cumsum(sizes[others])
-        overlap = np.add.reduceat(held[flat], ends - sizes[others])
-        held[columns[i]] = 0
-        linked = (100 + percent) * overlap >= percent * (sizes[i] + sizes[others])
-        label[np.isin(label, label[others[linked]])] = label[i]
-    return label
-
-
-def group_clusters(members: DataFrame, most: int = CLUSTER_SHINGLES) -> DataFrame:
-    """Edges ``(a, b)`` that connect linked rows of the same cluster, from
-    ``members (cluster, row, shingles)``. ``most`` shingles are compared in one task."""
-
-    def unpack(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-        row, first = np.unique(table.column("row").to_numpy(), return_index=True)
-        column = table.column("shingles")
-        return row, [np.frombuffer(column[int(i)].as_py(), np.uint64) for i in first]
-
-    def leaders(table: pa.Table) -> pa.Table:
-        row, sets = unpack(table)
-        label = join_similar(sets)
-        return pa.table({"a": row, "b": row[label]})
-
-    def visit(table: pa.Table) -> pa.Table:
-        guest = table.column("guest").to_numpy(zero_copy_only=False).astype(bool)
-        row, group, sets = [], [], []
-        for part in (table.filter(pa.array(guest)), table.filter(pa.array(~guest))):
-            names, first = np.unique(part.column("row").to_numpy(), return_index=True)
-            row.append(names)
-            group.append(part.column("leader").to_numpy()[first])
-            sets += [np.frombuffer(part.column("shingles")[int(i)].as_py(), np.uint64) for i in first]
-        if not len(row[0]) or not len(row[1]):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        names, before = np.unique(np.concatenate(group), return_inverse=True)
-        after = join_similar(sets, len(row[0]), before)
-        pairs = np.unique(np.stack([before, after]), axis=1)
-        return pa.table({"a": names[pairs[0]], "b": names[pairs[1]]})
-
-    weights = members.groupBy("cluster").agg(F.sum(F.length("shingles") / 8).alias("weight"))
-    weights = stage(weights.withColumn("blocks", F.ceil(F.col("weight") / most).cast("int")), "clusters")
-    sized = members.join(weights.select("cluster", "blocks"), "cluster")
-    if not weights.filter("blocks > 1").limit(1).count():
-        return sized.select("cluster", "row", "shingles").groupBy("cluster").applyInArrow(leaders, "a long, b long")
-
-    block = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    sized = stage(sized.withColumn("block", block), "blocks")
-    links = stage(sized.select("cluster", "block", "row", "shingles").groupBy("cluster", "block")
-                  .applyInArrow(leaders, "a long, b long"), "block-groups")
-    # Leaders of the largest group of each block are compared with each other.
-    large = sized.filter("blocks > 1").join(links.select(F.col("a").alias("row"), F.col("b").alias("leader")), "row")
-    counted = large.groupBy("cluster", "block", "leader").count()
-    heads = counted.groupBy("cluster", "block").agg(F.max_by("leader", F.struct("count", "leader")).alias("row"))
-    heads = sized.select("row", "shingles").join(heads, "row").select("cluster", "row", "shingles")
-    links = stage(links.unionByName(heads.groupBy("cluster").applyInArrow(leaders, "a long, b long")), "head-groups")
-    # Rows outside the cluster's main group visit the blocks of all others.
-    group = components(links.filter("a != b"))
-    placed = stage(sized.filter("blocks > 1").join(group.withColumnRenamed("node", "row"), "row", "left")
-                   .withColumn("leader", F.coalesce("component", "row")).drop("component"), "placed")
-    main = (placed.groupBy("cluster", "leader").count().groupBy("cluster")
-            .agg(F.max_by("leader", F.struct("count", "leader")).alias("main")))
-    guests = placed.join(main, "cluster").filter("leader != main")
-    rooms = guests.groupBy("cluster").agg(F.ceil(F.sum(F.length("shingles") / 8) / most).cast("int").alias("rooms"))
-    shape = "cluster", "room", "block", "row", "leader", "shingles", "guest"
-    hosts = placed.join(rooms, "cluster").select("*", F.explode(F.sequence(F.lit(0), F.col("rooms") - 1)).alias("room"))
-    guests = (guests.join(rooms, "cluster").withColumn("room", F.pmod(F.xxhash64("row", F.lit(1)), F.col("rooms")).cast("int"))
-              .drop("block").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    both = (hosts.withColumn("guest", F.lit(False)).select(*shape).unionByName(guests.withColumn("guest", F.lit(True)).select(*shape)))
-    met = both.groupBy("cluster", "room", "block").applyInArrow(visit, "a long, b long")
-    return links.unionByName(met)
-
-
-def shingle_sets_of(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    """``rows (k1, k2, doc_id, ...)`` with the shingle sets that their keys name."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets in shingled(batches):
-            keys = set_keys(sets)
-            yield pa.record_batch({"k1": pa.array(keys[:, 0]), "k2": pa.array(keys[:, 1]),
-                                   "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
-
-    needed = rows.select(F.col("doc_id").alias("_id")).distinct()
-    if rows.count() <= BROADCAST_IDS:  # spares a shuffle of all texts
-        needed = F.broadcast(needed)
-    texts = documents.select("doc_id", "text").join(needed, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return rows.drop("doc_id").join(texts.mapInArrow(pack, "k1 long, k2 long, shingles binary"), ["k1", "k2"])
+    return rows.select("row", "sketch").mapInArrow(deal, "bucket long, row long")
 
 
 def near_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS, most: int = CLUSTER_SHINGLES) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every text, the component
     being the smallest ``doc_id`` that links lead to, the text's own included."""
+    share = PERCENT / 100
+    least = int(PLACES * share - 5 * (PLACES * share * (1 - share)) ** 0.5)
     texts = stage(text_signatures(documents), "signatures")
-    rows = (texts.filter("n_shingles > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
-    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
-
-    dealt = bands(rows)
-    buckets = dealt.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("low")).filter("n > 1")
-    met = stage(dealt.join(buckets, "band"), "buckets")
-    crowded = met.filter(F.col("n") > bucket_rows).select(F.col("row").alias("a"), F.col("low").alias("b"))
-    members = met.filter(F.col("n") <= bucket_rows).select("band", "row").join(rows.select("row", "signature"), "row")
-    clusters = components(crowded.filter("a != b").unionByName(similar_in_buckets(members)))
-
-    named = stage(rows.drop("signature").join(clusters.select(F.col("node").alias("row"), F.col("component").alias("cluster")), "row"), "clustered")
-    sets = stage(shingle_sets_of(documents, named), "sets")
-    links = group_clusters(sets.select("cluster", "row", "shingles"), most)
-    groups = components(links.filter("a != b")).select(F.col("node").alias("row"), F.col("component").alias("group"))
-
-    placed = stage(rows.drop("signature").join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")), "groups")
-    least = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    found = placed.join(least, "group").select("k1", "k2", "component_id")
-    linked = texts.select("doc_id", "n_shingles", "k1", "k2").join(found, ["k1", "k2"], "left")
-    return linked.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    rows = distinct_sets(texts)
+    clustered = clusters(rows, bands(rows), np.uint16, lambda others, one, *_: (others == one).sum(1) >= least, bucket_rows)
+    return group_texts(documents, texts, rows, clustered, PERCENT, most)
