@@ -206,14 +206,18 @@ def shingle_sets_of(documents: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.drop("doc_id").join(texts.mapInArrow(pack, "k1 long, k2 long, shingles binary"), ["k1", "k2"])
 
 
-def group_texts(documents: DataFrame, texts: DataFrame, rows: DataFrame, clustered: DataFrame, percent: int,
-                most: int = CLUSTER_SHINGLES) -> DataFrame:
+def clustered_sets(documents: DataFrame, rows: DataFrame, clustered: DataFrame) -> DataFrame:
+    """``(cluster, row, shingles)`` of the rows in ``clustered (row, cluster)``."""
+    named = stage(rows.select("row", "k1", "k2", "doc_id").join(clustered, "row"), "clustered")
+    return stage(shingle_sets_of(documents, named).select("cluster", "row", "shingles"), "sets")
+
+
+def group_texts(texts: DataFrame, rows: DataFrame, sets: DataFrame, percent: int, most: int = CLUSTER_SHINGLES) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every text, the component being
     the smallest ``doc_id`` that links lead to, the text's own included. Texts
-    link when ``percent`` of their shingles in union are common."""
-    named = stage(rows.drop("sketch", "n_shingles").join(clustered, "row"), "clustered")
-    sets = stage(shingle_sets_of(documents, named), "sets")
-    links = group_clusters(sets.select("cluster", "row", "shingles"), percent, most)
+    link when ``percent`` of their shingles in union are common, which is
+    looked for within the clusters of ``sets (cluster, row, shingles)``."""
+    links = group_clusters(sets, percent, most)
     groups = components(links.filter("a != b")).select(F.col("node").alias("row"), F.col("component").alias("group"))
 
     placed = stage(rows.drop("sketch").join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")), "groups")

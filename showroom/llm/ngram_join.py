@@ -10,18 +10,23 @@ computed in blocks, and only where sizes allow an entry to count:
    linked rows share a column among the first fifth of each, in any order of
    the columns that holds for all rows. Frequent shingles are put last; how
    frequent, a count-min sketch of fixed size tells. It affects speed only.
+   Among the first three tenths, linked rows share a tenth of the longer one. So
+   long rows give a sample, drawn by a hash of the column and thinner the longer
+   the row; that no shared column is left has a chance of 3 in 10^10.
 3. These leading columns are dealt into blocks, in which columns with one row
    only are dropped. Columns known to be frequent have more, so their rows are
    spread over blocks of their own.
 4. Rows that share a column are compared by size and by the parities of their
    shingles in 1,024 slots. Each slot that differs takes a shingle that only one
    of them has, which bounds their overlap. Rows within the bound form clusters.
+   Long rows fill all slots, so where clusters become large, their rows are
+   compared again in 8,192 slots.
 5. For each cluster, a row of the product is added up at a time, and overlaps
    below the bound of both sizes are discarded. Rows that are in one group
    already aren't compared, so members of a large group cost about one row each.
 
-Overlaps are exact counts of common shingles, so nothing depends on chance but
-the hashes that stand for shingles.
+Overlaps are exact counts of common shingles. Besides that sample, nothing
+depends on chance but the hashes that stand for shingles.
 
 Cases: null texts and texts without words link with nothing; equal texts share
 a group; very long texts are handled whole; an empty table gives an empty
@@ -37,12 +42,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showroom.llm.clusters import BUCKET_ROWS, CLUSTER_SHINGLES, clusters, distinct_sets, group_texts, set_keys
-from showroom.llm.shingles import shingled
+from showroom.llm.clusters import BUCKET_ROWS, CLUSTER_SHINGLES, clustered_sets, clusters, distinct_sets, group_texts, set_keys
+from showroom.llm.shingles import mix, shingled
 from showroom.session import stage
 
 PERCENT = 80  # least similarity of linked texts
 SLOTS = 1024
+WIDE_SLOTS = 8192
+SHARED = 22  # columns that two linked long rows have in common after sampling, on average
+WHOLE = 15 * SHARED  # longer rows are sampled
 COUNTERS = 1 << 20
 SEGMENT = 1 << 14
 POSTINGS_PER_BLOCK = 500_000
@@ -50,11 +58,16 @@ ENTRIES_HELD = 250_000
 ENTRY = np.dtype([("shingle", "<u8"), ("row", "<i8")])
 
 
-def parities(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, in which of ``SLOTS`` slots it has an odd number of shingles, as bits."""
-    slots = np.concatenate([(s >> np.uint64(32)) % np.uint64(SLOTS) + np.uint64(i * SLOTS) for i, s in enumerate(sets)])
-    odd = np.bincount(slots.astype(np.int64), minlength=len(sets) * SLOTS) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(len(sets), SLOTS), axis=1)
+def parities(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
+    """For each set, in which of ``slots`` slots it has an odd number of shingles, as bits."""
+    found = np.zeros((len(sets), slots // 8), np.uint8)
+    few = (1 << 20) // slots
+    for start in range(0, len(sets), few):
+        some = sets[start:start + few]
+        place = np.concatenate([(s >> np.uint64(32)) % np.uint64(slots) + np.uint64(i * slots) for i, s in enumerate(some)])
+        odd = np.bincount(place.astype(np.int64), minlength=len(some) * slots) & 1
+        found[start:start + few] = np.packbits(odd.astype(np.uint8).reshape(len(some), slots), axis=1)
+    return found
 
 
 def may_link(others: np.ndarray, one: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
@@ -114,6 +127,12 @@ def frequency_levels(measured: DataFrame) -> np.ndarray:
     return np.where(over > 1, 1 + np.log2(np.maximum(over, 1)), 0).astype(np.uint8)
 
 
+def leading(size: int) -> int:
+    """How many of a row's columns are looked at: a fifth, or three tenths of a
+    long row, of which only a sample is taken."""
+    return size - (4 * size + 4) // 5 + 1 if size <= WHOLE else -(-3 * size // 10)
+
+
 def leading_columns(documents: DataFrame, levels: np.ndarray, blocks: int) -> DataFrame:
     """The leading shingles of each row, dealt into blocks: packed arrays of
     ``(shingle, k1)``. Frequent columns are in blocks from ``blocks`` on, whose
@@ -143,8 +162,11 @@ def leading_columns(documents: DataFrame, levels: np.ndarray, blocks: int) -> Da
                 rank = shared.value[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]
                 if rank.any():
                     shingles = shingles[np.argsort(rank, kind="stable")]
-                first = np.empty(size - (4 * size + 4) // 5 + 1, ENTRY)
-                first["shingle"], first["row"] = shingles[:len(first)], key
+                shingles = shingles[:leading(size)]
+                if size > WHOLE:
+                    shingles = shingles[mix(shingles) < np.uint64(SHARED * 10 / size * 2.0 ** 64)]
+                first = np.empty(len(shingles), ENTRY)
+                first["shingle"], first["row"] = shingles, key
                 waiting.append(first)
                 held += len(first)
                 if held > ENTRIES_HELD:
@@ -172,6 +194,26 @@ def meetings(columns: DataFrame, blocks: int) -> DataFrame:
     return columns.groupBy("block").applyInArrow(meet, "bucket long, k1 long")
 
 
+def split_chains(sets: DataFrame, dealt: DataFrame, bucket_rows: int, most: int) -> DataFrame:
+    """``sets (cluster, row, shingles)`` with clusters of more than ``most``
+    shingles formed anew by parities in more slots."""
+    large = sets.groupBy("cluster").agg(F.sum(F.length("shingles") / 8).alias("weight")).filter(F.col("weight") > most)
+    large = stage(large.select("cluster"), "large-clusters")
+    if not large.limit(1).count():
+        return sets
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [np.frombuffer(s.as_py(), np.uint64) for s in batch.column("shingles")]
+            yield pa.record_batch({"row": batch.column("row"), "n_shingles": pa.array([len(s) for s in held], pa.int64()),
+                                   "sketch": pa.array([p.tobytes() for p in parities(held, WIDE_SLOTS)], pa.binary())})
+
+    chained = sets.join(large, "cluster", "left_semi")
+    wide = stage(chained.select("row", "shingles").mapInArrow(widen, "row long, n_shingles long, sketch binary"), "wide-parities")
+    again = clusters(wide, dealt.join(wide.select("row"), "row", "left_semi"), np.uint64, may_link, bucket_rows)
+    return stage(sets.join(large, "cluster", "left_anti").unionByName(chained.drop("cluster").join(again, "row")), "sets")
+
+
 def near_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS, most: int = CLUSTER_SHINGLES) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every text, the component
     being the smallest ``doc_id`` that links lead to, the text's own included."""
@@ -182,7 +224,8 @@ def near_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS, most:
     columns = leading_columns(documents, frequency_levels(measured), blocks)
     dealt = stage(meetings(columns, blocks).join(rows.select("k1", "row"), "k1").select("bucket", "row"), "meetings")
     clustered = clusters(rows, dealt, np.uint64, may_link, bucket_rows)
-    return group_texts(documents, texts, rows, clustered, PERCENT, most)
+    sets = clustered_sets(documents, rows, clustered)
+    return group_texts(texts, rows, split_chains(sets, dealt, bucket_rows, most), PERCENT, most)
 
 
 def keep_one(documents: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from showroom.llm.clusters import BUCKET_ROWS, CLUSTER_SHINGLES, clusters, distinct_sets, group_texts, set_keys
+from showroom.llm.clusters import BUCKET_ROWS, CLUSTER_SHINGLES, clustered_sets, clusters, distinct_sets, group_texts, set_keys
 from showroom.llm.shingles import mix, shingled
 from showroom.session import stage
 
@@ -121,4 +121,4 @@ def near_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS, most:
     texts = stage(text_signatures(documents), "signatures")
     rows = distinct_sets(texts)
     clustered = clusters(rows, bands(rows), np.uint16, lambda others, one, *_: (others == one).sum(1) >= least, bucket_rows)
-    return group_texts(documents, texts, rows, clustered, PERCENT, most)
+    return group_texts(texts, rows, clustered_sets(documents, rows, clustered), PERCENT, most)

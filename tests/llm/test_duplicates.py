@@ -67,6 +67,26 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert ngram_join.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_long_texts_in_large_clusters(spark):
+    # Made up for the test: long texts with passages of each other, some of them near copies.
+    draw = random.Random(8)
+    texts = []
+    for _ in range(12):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(2200)]
+        if texts:
+            at = draw.randrange(2000)
+            words[at:at + 150] = draw.choice(texts).split()[at:at + 150]
+        texts.append(" ".join(words))
+        for _ in range(draw.randint(0, 2)):
+            near = texts[-1].split()
+            for _ in range(draw.randint(20, 60)):
+                near[draw.randrange(len(near))] = "edited"
+            texts.append(" ".join(near))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = ngram_join.near_duplicates(table, most=8000).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components_by_pairs(dict(enumerate(texts)))
+
+
 def test_groups_of_stored_documents(spark, sf001):
     documents = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jobs.group_near_duplicates(spark, sf001).collect()}
