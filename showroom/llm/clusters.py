@@ -81,16 +81,18 @@ def connect_in_buckets(members: DataFrame, kind: type, test: Test) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
-def clusters(rows: DataFrame, dealt: DataFrame, kind: type, test: Test, bucket_rows: int) -> DataFrame:
+def clusters(dealt: DataFrame, tests: list[tuple[DataFrame, Test]], kind: type, bucket_rows: int) -> DataFrame:
     """``(row, cluster)`` for rows that may link with others. ``dealt (bucket,
-    row)`` has the buckets; one of more than ``bucket_rows`` rows, too large for
-    one task, becomes a cluster unseen."""
+    row)`` has the buckets. Each of ``tests`` comes with the rows it is for,
+    ``(row, n_shingles, sketch)``. A bucket of more than ``bucket_rows`` rows, too
+    large for one task, becomes a cluster unseen."""
     buckets = dealt.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("low")).filter("n > 1")
     met = stage(dealt.join(buckets, "bucket"), "buckets")
-    crowded = met.filter((F.col("n") > bucket_rows) & (F.col("row") != F.col("low"))).select(F.col("row").alias("a"), F.col("low").alias("b"))
-    members = met.filter(F.col("n") <= bucket_rows).select("bucket", "row").join(rows.select("row", "n_shingles", "sketch"), "row")
-    found = components(crowded.unionByName(connect_in_buckets(members, kind, test)))
-    return found.select(F.col("node").alias("row"), F.col("component").alias("cluster"))
+    edges = met.filter((F.col("n") > bucket_rows) & (F.col("row") != F.col("low"))).select(F.col("row").alias("a"), F.col("low").alias("b"))
+    small = met.filter(F.col("n") <= bucket_rows).select("bucket", "row")
+    for rows, test in tests:
+        edges = edges.unionByName(connect_in_buckets(small.join(rows, "row"), kind, test))
+    return components(edges).select(F.col("node").alias("row"), F.col("component").alias("cluster"))
 
 
 def join_similar(sets: list[np.ndarray], percent: int, visitors: int = 0, label: np.ndarray | None = None) -> np.ndarray:

@@ -17,10 +17,9 @@ computed in blocks, and only where sizes allow an entry to count:
    only are dropped. Columns known to be frequent have more, so their rows are
    spread over blocks of their own.
 4. Rows that share a column are compared by size and by the parities of their
-   shingles in 1,024 slots. Each slot that differs takes a shingle that only one
-   of them has, which bounds their overlap. Rows within the bound form clusters.
-   Long rows fill all slots, so where clusters become large, their rows are
-   compared again in 8,192 slots.
+   shingles in 1,024 slots, or more for long rows. Each slot that differs takes a
+   shingle that only one of them has, which bounds their overlap. Rows within the
+   bound form clusters.
 5. For each cluster, a row of the product is added up at a time, and overlaps
    below the bound of both sizes are discarded. Rows that are in one group
    already aren't compared, so members of a large group cost about one row each.
@@ -42,13 +41,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showroom.llm.clusters import BUCKET_ROWS, CLUSTER_SHINGLES, clustered_sets, clusters, distinct_sets, group_texts, set_keys
+from showroom.llm.clusters import BUCKET_ROWS, CLUSTER_SHINGLES, Test, clustered_sets, clusters, distinct_sets, group_texts, set_keys
 from showroom.llm.shingles import mix, shingled
 from showroom.session import stage
 
 PERCENT = 80  # least similarity of linked texts
-SLOTS = 1024
-WIDE_SLOTS = 8192
+LEVELS = (1024, 0), (8192, 1900), (65536, 15200)  # slots, for pairs whose longer row has more shingles than this
 SHARED = 22  # columns that two linked long rows have in common after sampling, on average
 WHOLE = 15 * SHARED  # longer rows are sampled
 COUNTERS = 1 << 20
@@ -58,10 +56,10 @@ ENTRIES_HELD = 250_000
 ENTRY = np.dtype([("shingle", "<u8"), ("row", "<i8")])
 
 
-def parities(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
+def parities(sets: list[np.ndarray], slots: int) -> np.ndarray:
     """For each set, in which of ``slots`` slots it has an odd number of shingles, as bits."""
     found = np.zeros((len(sets), slots // 8), np.uint8)
-    few = (1 << 20) // slots
+    few = max(1, (1 << 20) // slots)
     for start in range(0, len(sets), few):
         some = sets[start:start + few]
         place = np.concatenate([(s >> np.uint64(32)) % np.uint64(slots) + np.uint64(i * slots) for i, s in enumerate(some)])
@@ -70,11 +68,40 @@ def parities(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
     return found
 
 
-def may_link(others: np.ndarray, one: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
-    """Whether sizes and parities allow a similarity of four fifths: at most a
-    ninth of both sizes together may be shingles that only one of them has."""
-    apart = np.bitwise_count(others ^ one).sum(1, dtype=np.int64)
-    return (9 * apart <= sizes + size) & (5 * np.minimum(sizes, size) >= 4 * np.maximum(sizes, size))
+def sketches(sets: list[np.ndarray]) -> list[bytes]:
+    """Each set's parities in as many slots as its pairs may need."""
+    sizes, found = np.array([len(s) for s in sets]), [b""] * len(sets)
+    level = np.searchsorted([4 * over // 5 for _, over in LEVELS], sizes, "left") - 1
+    for k in np.unique(level).tolist():
+        own = np.flatnonzero(level == k).tolist()
+        for i, bits in zip(own, parities([sets[i] for i in own], LEVELS[max(k, 0)][0])):
+            found[i] = bits.tobytes()
+    return found
+
+
+def tests(rows: DataFrame) -> list[tuple[DataFrame, Test]]:
+    """For pairs whose longer row has one of three sizes: the rows that can be in
+    such a pair, with parities in equally many slots, and the test of two of them.
+
+    Of two linked rows, at most a ninth of both sizes together are shingles that
+    only one of them has, and each slot that differs takes one of these.
+    """
+    found = []
+    for k, (slots, over) in enumerate(LEVELS):
+        most = LEVELS[k + 1][1] if k + 1 < len(LEVELS) else 1 << 60
+
+        def fold(batches: Iterator[pa.RecordBatch], width: int = slots // 8) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bits = [np.bitwise_xor.reduce(np.frombuffer(s.as_py(), np.uint8).reshape(-1, width)) for s in batch.column("sketch")]
+                yield batch.set_column(2, "sketch", pa.array([b.tobytes() for b in bits], pa.binary()))
+
+        def may_link(others: np.ndarray, one: np.ndarray, sizes: np.ndarray, size: int, over: int = over, most: int = most) -> np.ndarray:
+            apart, longer = np.bitwise_count(others ^ one).sum(1, dtype=np.int64), np.maximum(sizes, size)
+            return (9 * apart <= sizes + size) & (5 * np.minimum(sizes, size) >= 4 * longer) & (longer > over) & (longer <= most)
+
+        fitting = rows.filter((F.col("n_shingles") > 4 * over // 5) & (F.col("n_shingles") <= most))
+        found.append((fitting.select("row", "n_shingles", "sketch").mapInArrow(fold, "row long, n_shingles long, sketch binary"), may_link))
+    return found
 
 
 def text_sets(documents: DataFrame) -> DataFrame:
@@ -91,7 +118,7 @@ def text_sets(documents: DataFrame) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": part.column("doc_id").cast(pa.int64()), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "k1": pa.array(keys[:, 0]), "k2": pa.array(keys[:, 1]),
-                "sketch": pa.array([p.tobytes() for p in parities(sets)], pa.binary()), "segment": pa.nulls(part.num_rows, pa.int32())})
+                "sketch": pa.array(sketches(sets), pa.binary()), "segment": pa.nulls(part.num_rows, pa.int32())})
         if counts.any():
             segments = counts.astype("<u4").reshape(-1, SEGMENT)
             none = pa.nulls(len(segments), pa.int64())
@@ -194,26 +221,6 @@ def meetings(columns: DataFrame, blocks: int) -> DataFrame:
     return columns.groupBy("block").applyInArrow(meet, "bucket long, k1 long")
 
 
-def split_chains(sets: DataFrame, dealt: DataFrame, bucket_rows: int, most: int) -> DataFrame:
-    """``sets (cluster, row, shingles)`` with clusters of more than ``most``
-    shingles formed anew by parities in more slots."""
-    large = sets.groupBy("cluster").agg(F.sum(F.length("shingles") / 8).alias("weight")).filter(F.col("weight") > most)
-    large = stage(large.select("cluster"), "large-clusters")
-    if not large.limit(1).count():
-        return sets
-
-    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [np.frombuffer(s.as_py(), np.uint64) for s in batch.column("shingles")]
-            yield pa.record_batch({"row": batch.column("row"), "n_shingles": pa.array([len(s) for s in held], pa.int64()),
-                                   "sketch": pa.array([p.tobytes() for p in parities(held, WIDE_SLOTS)], pa.binary())})
-
-    chained = sets.join(large, "cluster", "left_semi")
-    wide = stage(chained.select("row", "shingles").mapInArrow(widen, "row long, n_shingles long, sketch binary"), "wide-parities")
-    again = clusters(wide, dealt.join(wide.select("row"), "row", "left_semi"), np.uint64, may_link, bucket_rows)
-    return stage(sets.join(large, "cluster", "left_anti").unionByName(chained.drop("cluster").join(again, "row")), "sets")
-
-
 def near_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS, most: int = CLUSTER_SHINGLES) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every text, the component
     being the smallest ``doc_id`` that links lead to, the text's own included."""
@@ -223,9 +230,8 @@ def near_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS, most:
     rows = distinct_sets(texts)
     columns = leading_columns(documents, frequency_levels(measured), blocks)
     dealt = stage(meetings(columns, blocks).join(rows.select("k1", "row"), "k1").select("bucket", "row"), "meetings")
-    clustered = clusters(rows, dealt, np.uint64, may_link, bucket_rows)
-    sets = clustered_sets(documents, rows, clustered)
-    return group_texts(texts, rows, split_chains(sets, dealt, bucket_rows, most), PERCENT, most)
+    clustered = clusters(dealt, tests(rows), np.uint64, bucket_rows)
+    return group_texts(texts, rows, clustered_sets(documents, rows, clustered), PERCENT, most)
 
 
 def keep_one(documents: DataFrame) -> DataFrame:

@@ -120,5 +120,6 @@ def near_duplicates(documents: DataFrame, bucket_rows: int = BUCKET_ROWS, most:
     least = int(PLACES * share - 5 * (PLACES * share * (1 - share)) ** 0.5)
     texts = stage(text_signatures(documents), "signatures")
     rows = distinct_sets(texts)
-    clustered = clusters(rows, bands(rows), np.uint16, lambda others, one, *_: (others == one).sum(1) >= least, bucket_rows)
+    test = rows.select("row", "n_shingles", "sketch"), lambda others, one, *_: (others == one).sum(1) >= least
+    clustered = clusters(bands(rows), [test], np.uint16, bucket_rows)
     return group_texts(texts, rows, clustered_sets(documents, rows, clustered), PERCENT, most)
