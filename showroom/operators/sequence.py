@@ -96,6 +96,24 @@ def previous_value(df: DataFrame, value: str, keys: Sequence[str], seq: str = "s
             .drop("__lag", "__first", "__carry", _B))
 
 
+def last_event(df: DataFrame, events: DataFrame, keys: Sequence[str], seq: str = "seq",
+               out: str = "last", width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Add ``out`` = the ``event`` of the latest of ``events (keys, seq, event)``
+    with the same keys whose ``seq`` is smaller than the row's; null if none."""
+    keys = list(keys)
+    marks = events.select(*keys, seq, F.struct(F.col(seq).alias("at"), "event").alias("__event"))
+    both = df.withColumn("__row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    d = stage(_bucketed(both, seq, width), "last-event")
+    w = Window.partitionBy(*keys, _B).orderBy(F.col(seq), F.col("__row").isNull())
+    inner = F.max("__event").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carry = d.groupBy(*keys, _B).agg(F.max("__event").alias("__last")).select(
+        *keys, _B, F.max("__last").over(Window.partitionBy(*keys).orderBy(_B)
+                                       .rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
+    return (d.withColumn("__inner", inner).filter("__row").join(carry, [*keys, _B], "left")
+            .withColumn(out, F.coalesce("__inner", "__carry")["event"])
+            .drop("__row", "__event", "__inner", "__carry", _B))
+
+
 def assign_ids(df: DataFrame, table: DataFrame, accepted: Column, seq: str = "seq",
                out: str = "id", width: int = DEFAULT_WIDTH) -> DataFrame:
     """Give accepted rows new ids: the table's largest id plus 1, 2, ... in

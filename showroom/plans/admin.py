@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showroom.operators import changes
+from showroom.operators import arrivals, changes
 from showroom.operators.changes import ChangeResult
 from showroom.session import configure, new_run_dir, stage
 from showroom.sources.requests import routed_requests
@@ -131,50 +131,31 @@ def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _stored(t: Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in arrivals.TABLE_OF.values()}
+
+
 def apply_admin_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every admin change request and write the new snapshots.
-
-    Kinds are applied as successive batches, each seeing the tables left by
-    the ones before: cars (create, update, delete), customer creation and
-    updates, all order requests together (placements, status changes and
-    deletions in one arrival order), payments, delivery dates, bookings,
-    messages, and customer deletions last (they check the final bookings and
-    orders). Within a batch requests apply in arrival order. Requests that
-    match no route get the outcome ``unknown_route``. Returns every
-    request's outcome.
-    """
-    t, r = _setup(spark, root)
-    cars, customers = t.cars, t.customers
-    orders, bookings, messages = t.car_orders, t.test_drive_requests, t.contact_requests
-    outcomes = []
-
-    def step(result: ChangeResult, name: str) -> dict[str, DataFrame]:
-        staged = {k: stage(v, f"apply-{k}") for k, v in result.tables.items()}
-        outcomes.append(stage(result.outcomes, f"apply-{name}"))
-        return staged
-
-    cars = step(changes.add_cars(r, cars), "add_cars")["cars"]
-    cars = step(changes.patch_cars(r, cars), "patch_cars")["cars"]
-    cars = step(changes.retire_cars(r, cars), "retire_cars")["cars"]
-    customers = step(changes.add_customers(r, customers), "add_customers")["customers"]
-    customers = step(changes.patch_customers(r, customers), "patch_customers")["customers"]
-    ledger_result, _ = changes.stock_ledger(r, orders, customers, cars)
-    new = step(ledger_result, "orders")
-    orders, cars = new["car_orders"], new["cars"]
-    orders = step(changes.set_payment_status(r, orders), "payments")["car_orders"]
-    orders = step(changes.set_delivery_date(r, orders), "deliveries")["car_orders"]
-    bookings = step(changes.set_test_drive_status(r, bookings), "booking_status")["test_drive_requests"]
-    bookings = step(changes.delete_test_drives(r, bookings), "booking_deletes")["test_drive_requests"]
-    messages = step(changes.set_contact_status(r, messages), "message_status")["contact_requests"]
-    messages = step(changes.answer_contacts(r, messages), "answers")["contact_requests"]
-    messages = step(changes.delete_contacts(r, messages), "message_deletes")["contact_requests"]
-    new = step(changes.delete_customers(r, customers, bookings, orders, messages), "customer_deletes")
-    customers, messages = new["customers"], new["contact_requests"]
+    """Apply every admin change request in one arrival order, each seeing what
+    all earlier accepted ones did, and write the new snapshots. Requests that
+    match no route get the outcome ``unknown_route``. Returns every request's
+    outcome."""
+    t, r = _setup(spark, root)
+    settled = arrivals.settle(r, _stored(t))
+    writes = arrivals.cell_writes(settled, _stored(t))
     unknown = r.filter(F.col("resource") == "unknown").select(
         "seq", F.lit("unknown_route").alias("outcome"), F.lit(None).cast("bigint").alias("id"))
-    all_outcomes = unknown
-    for o in outcomes:
-        all_outcomes = all_outcomes.unionByName(o)
-    final = {"cars": cars, "customers": customers, "car_orders": orders,
-             "test_drive_requests": bookings, "contact_requests": messages}
-    return finish(spark, "apply_admin_requests", ChangeResult(all_outcomes, final))
+    outcomes = settled.requests.select("seq", "outcome", "id").unionByName(unknown)
+    return finish(spark, "apply_admin_requests", ChangeResult(outcomes, arrivals.new_tables(settled, writes, _stored(t))))
+
+
+def log_admin_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Record what every accepted admin request changed, cell by cell, and append
+    one row per accepted request to a new snapshot of the activity log."""
+    t, r = _setup(spark, root)
+    settled = arrivals.settle(r, _stored(t))
+    run = new_run_dir(spark, "log_admin_changes")
+    changed = write_table(arrivals.change_log(arrivals.cell_writes(settled, _stored(t)), _stored(t)), f"{run}/changes")
+    log = spark.read.parquet(changed)
+    write_table(arrivals.activity_rows(settled, log, t.activity_logs), f"{run}/tables/activity_logs")
+    return log

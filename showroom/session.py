@@ -71,3 +71,15 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame) -> DataFrame:
+    """Like ``stage``, through a written table.
+
+    A checkpoint keeps the size that its plan was thought to have. What one round
+    of a long iteration hands to the next must not, since these estimates multiply
+    with every join.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
