@@ -31,7 +31,7 @@ from showroom.functions.text import is_blank
 from showroom.operators import sequence
 from showroom.operators.changes import (
     BOOKING_STATUSES, CAR_FIELDS, CAR_REQUIRED, CUSTOMER_KEYS, MESSAGE_STATUSES, ORDER_KEYS, ORDER_STATUSES,
-    PAYMENT_STATUSES, _among, _batch, _customer_checks, date_value, decide_placements, first_failure, money_value,
+    PAYMENT_STATUSES, ChangeResult, _among, _batch, _customer_checks, date_value, decide_placements, first_failure, money_value,
     typed_value, value_fits)
 from showroom.session import stage, stage_table
 from showroom.sources.tables import TABLE_SCHEMAS
@@ -361,6 +361,28 @@ def new_tables(settled: Settled, writes: DataFrame, tables: dict[str, DataFrame]
     return found
 
 
+def apply(routed: DataFrame, tables: dict[str, DataFrame]) -> tuple[ChangeResult, Settled]:
+    """The outcomes of ``routed`` requests and the tables they leave. ``tables``
+    may lack those that the requests don't reach."""
+    session = routed.sparkSession
+    tables = {name: tables[name] if name in tables else session.createDataFrame([], TABLE_SCHEMAS[name]) for name in TABLE_OF.values()}
+    settled = settle(routed, tables)
+    after = new_tables(settled, cell_writes(settled, tables), tables)
+    return ChangeResult(settled.requests.select("seq", "outcome", "id"), after), settled
+
+
+def stock_ledger(settled: Settled, cars: DataFrame) -> DataFrame:
+    """Each car's stock before and after the order requests that moved it."""
+    def count(moved: Column) -> Column:
+        return F.count(F.when(moved, 1))
+
+    units = settled.moves.groupBy(F.col("car").alias("id")).agg(
+        count(F.col("units") < 0).alias("units_taken"), count(F.col("units") > 0).alias("units_returned"))
+    after = F.col("stock_quantity") - F.col("units_taken") + F.col("units_returned")
+    return cars.join(units, "id").select("id", F.col("stock_quantity").alias("stock_before"), "units_taken", "units_returned",
+                                         after.cast("int").alias("stock_after"))
+
+
 ACTIVITY = {"create": "CREATE", "status": "STATUS_CHANGE", "delete": "DELETE"}
 
 

@@ -21,14 +21,10 @@ How order dependence is made parallel:
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass, field
 
-from pyspark import cloudpickle
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from showroom.functions.json import extract, jtype, missing, present, text
 from showroom.functions.text import WS_CLASS, is_blank, valid_email, valid_phone
@@ -36,10 +32,6 @@ from showroom.operators import identity, sequence
 from showroom.session import stage
 from showroom.sources.requests import requests_for
 
-# The customer-update fold runs in Python workers; ship this module's
-# functions by value so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 OUTCOME_COLUMNS = ("seq", "outcome", "id")
 
 ORDER_STATUSES = ("pending", "confirmed", "in_production", "ready", "delivered", "cancelled")
@@ -211,7 +203,6 @@ def add_cars(routed: DataFrame, cars: DataFrame) -> ChangeResult:
     """Create cars: nine required fields (JavaScript falsiness), values that
     fit their columns, stock 1 by default, new ids after the largest."""
     r = _batch(routed, "cars", "create", tuple(CAR_FIELDS))
-    v = F.col("v")
     absent = F.lit(False)
     for key in CAR_REQUIRED:
         absent = absent | missing(key)
@@ -240,7 +231,6 @@ def add_cars(routed: DataFrame, cars: DataFrame) -> ChangeResult:
 def patch_cars(routed: DataFrame, cars: DataFrame) -> ChangeResult:
     """Update the sent, non-null car fields; a retired car can be restored."""
     r = _exists(_batch(routed, "cars", "update", tuple(CAR_FIELDS)), cars)
-    v = F.col("v")
     fits = F.lit(True)
     for key, (kind, limit) in CAR_FIELDS.items():
         fits = fits & value_fits(key, kind, limit)
@@ -267,7 +257,6 @@ def retire_cars(routed: DataFrame, cars: DataFrame) -> ChangeResult:
 
 def set_payment_status(routed: DataFrame, orders: DataFrame) -> ChangeResult:
     r = _exists(_batch(routed, "orders", "payment", ("paymentStatus", "notes")), orders)
-    v = F.col("v")
     status = text("paymentStatus")
     r = r.withColumn("outcome", first_failure([
         (~F.col("body_ok"), "bad_body"), (~_among(status, PAYMENT_STATUSES), "bad_status"),
@@ -280,7 +269,6 @@ def set_payment_status(routed: DataFrame, orders: DataFrame) -> ChangeResult:
 
 def set_delivery_date(routed: DataFrame, orders: DataFrame) -> ChangeResult:
     r = _exists(_batch(routed, "orders", "delivery", ("deliveryDate",)), orders)
-    v = F.col("v")
     r = r.withColumn("outcome", first_failure([
         (~F.col("body_ok"), "bad_body"), (missing("deliveryDate"), "missing_field"),
         (F.col("_found").isNull(), "not_found"),
@@ -313,7 +301,6 @@ def order_status_moves(r: DataFrame) -> DataFrame:
 def set_order_status(routed: DataFrame, orders: DataFrame, cars: DataFrame) -> ChangeResult:
     """Set order statuses; each move into cancelled returns one unit of stock."""
     r = _exists(_batch(routed, "orders", "status", ("status", "notes")), orders, extra=("status", "car_id"))
-    v = F.col("v")
     status = text("status")
     r = r.withColumn("outcome", first_failure([
         (~F.col("body_ok"), "bad_body"), (~_among(status, ORDER_STATUSES), "bad_status"),
@@ -349,7 +336,6 @@ def _order_placements(routed: DataFrame, customers: DataFrame, cars: DataFrame)
     ``_stock``, and the typed values.
     """
     r = _batch(routed, "orders", "create", ORDER_KEYS)
-    v = F.col("v")
     absent = (missing("customerId") | missing("carId") | missing("orderDate")
               | missing("totalAmount"))
     r = (r.withColumn("_customer_id", F.trim(text("customerId")).try_cast("bigint"))
@@ -467,7 +453,6 @@ def place_orders(routed: DataFrame, orders: DataFrame, customers: DataFrame,
 def set_test_drive_status(routed: DataFrame, bookings: DataFrame) -> ChangeResult:
     """Set booking statuses (any status may follow any other)."""
     r = _exists(_batch(routed, "test_drive", "status", ("status", "notes")), bookings)
-    v = F.col("v")
     status = text("status")
     r = r.withColumn("outcome", first_failure([
         (~F.col("body_ok"), "bad_body"), (~_among(status, BOOKING_STATUSES), "bad_status"),
@@ -498,7 +483,6 @@ def delete_test_drives(routed: DataFrame, bookings: DataFrame) -> ChangeResult:
 def set_contact_status(routed: DataFrame, messages: DataFrame) -> ChangeResult:
     """Set message statuses, optionally replacing the response."""
     r = _exists(_batch(routed, "contact", "status", ("status", "response")), messages)
-    v = F.col("v")
     status = text("status")
     r = r.withColumn("outcome", first_failure([
         (~F.col("body_ok"), "bad_body"), (~_among(status, MESSAGE_STATUSES), "bad_status"),
@@ -513,7 +497,6 @@ def answer_contacts(routed: DataFrame, messages: DataFrame) -> ChangeResult:
     """Store responses exactly as sent and mark the messages resolved; a
     missing, non-text or blank response is refused."""
     r = _exists(_batch(routed, "contact", "response", ("response",)), messages)
-    v = F.col("v")
     response = text("response")
     blank = (jtype("response") != "STRING") | F.coalesce(is_blank(response), F.lit(True))
     r = r.withColumn("outcome", first_failure([
@@ -599,235 +582,3 @@ def add_customers(routed: DataFrame, customers: DataFrame) -> ChangeResult:
         F.when(~missing("notes"), text("notes")).alias("notes"),
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
     return ChangeResult(_outcomes(r, "new_id"), {"customers": customers.unionByName(new)})
-
-
-_PATCH_FOLD_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("outcome", T.StringType())])
-
-
-class PatchFold:
-    """Customer updates in seq order, component by component (customers
-    first): an update is a duplicate when another customer holds its new
-    email or phone at that moment, constraint when a value is too long, else
-    accepted, moving the customer's keys. State: the component's customers
-    and their current keys."""
-
-    def __init__(self) -> None:
-        self.component = None
-        self.holder_email: dict = {}
-        self.holder_phone: dict = {}
-        self.keys: dict = {}
-
-    def finish(self):
-        self.__init__()
-        return iter(())
-
-    def row(self, row):
-        if row.component != self.component:
-            self.__init__()
-            self.component = row.component
-        if row.row_kind == "customer":
-            self.keys[row.target_id] = [row.email, row.phone]
-            self.holder_email[row.email] = row.target_id
-            self.holder_phone[row.phone] = row.target_id
-            return
-        c = row.target_id
-        taken_e = row.email_sent and self.holder_email.get(row.email, c) != c
-        taken_p = row.phone_sent and self.holder_phone.get(row.phone, c) != c
-        if taken_e or taken_p:
-            yield (row.seq, "duplicate")
-            return
-        if row.too_long:
-            yield (row.seq, "constraint")
-            return
-        old_email, old_phone = self.keys.get(c, [None, None])
-        if row.email_sent:
-            if self.holder_email.get(old_email) == c:
-                del self.holder_email[old_email]
-            self.holder_email[row.email] = c
-            old_email = row.email
-        if row.phone_sent:
-            if self.holder_phone.get(old_phone) == c:
-                del self.holder_phone[old_phone]
-            self.holder_phone[row.phone] = c
-            old_phone = row.phone
-        self.keys[c] = [old_email, old_phone]
-        yield (row.seq, "ok")
-
-
-def _node(prefix: str, c: Column) -> Column:
-    return F.concat(F.lit(prefix), c.cast("string"))
-
-
-def patch_customers(routed: DataFrame, customers: DataFrame) -> ChangeResult:
-    """Update customers' sent fields with format checks, refusing an email or
-    phone that another customer holds at that point in arrival order."""
-    r = _customer_checks(_batch(routed, "customers", "update", CUSTOMER_KEYS))
-    r = _exists(r, customers)
-    email_sent, phone_sent = present("email"), present("phone")
-    pre = first_failure([
-        (~F.col("body_ok"), "bad_body"), (F.col("_found").isNull(), "not_found"),
-        (email_sent & (text("email") != "") & F.col("_bad_email"), "bad_email"),
-        (phone_sent & (text("phone") != "") & F.col("_bad_phone"), "bad_phone")])
-    r = stage(r.withColumn("_pre", pre)
-              .withColumn("_email", F.when(email_sent, text("email")))
-              .withColumn("_phone", F.when(phone_sent, text("phone"))), "customer-patches")
-    live = r.filter(F.col("_pre") == "ok")
-    # Customers that a request targets or whose keys it asks for.
-    touched = (customers.join(live.select(F.col("target_id").alias("id")), "id", "left_semi")
-               .unionByName(customers.join(live.select(F.col("_email").alias("email")), "email", "left_semi"))
-               .unionByName(customers.join(live.select(F.col("_phone").alias("phone")), "phone", "left_semi"))
-               .select("id", "email", "phone").distinct())
-    edges = (touched.select(_node("c:", F.col("id")).alias("a"), _node("e:", F.col("email")).alias("b"))
-             .unionByName(touched.select(_node("c:", F.col("id")).alias("a"), _node("p:", F.col("phone")).alias("b")))
-             .unionByName(live.filter(F.col("_email").isNotNull())
-                          .select(_node("c:", F.col("target_id")).alias("a"), _node("e:", F.col("_email")).alias("b")))
-             .unionByName(live.filter(F.col("_phone").isNotNull())
-                          .select(_node("c:", F.col("target_id")).alias("a"), _node("p:", F.col("_phone")).alias("b"))))
-    comps = identity.connected_components(edges)
-    comp_of = comps.filter(F.col("node").startswith("c:")).select(
-        F.substring("node", 3, 1 << 20).cast("bigint").alias("target_id"), "component")
-    rows = (live.join(comp_of, "target_id")
-            .select("component", F.lit("request").alias("row_kind"), "seq", "target_id",
-                    F.coalesce("_email", F.lit("")).alias("email"), F.coalesce("_phone", F.lit("")).alias("phone"),
-                    F.col("_email").isNotNull().alias("email_sent"), F.col("_phone").isNotNull().alias("phone_sent"),
-                    F.col("_too_long").alias("too_long"))
-            .unionByName(touched.withColumnRenamed("id", "target_id").join(comp_of, "target_id")
-                         .select("component", F.lit("customer").alias("row_kind"),
-                                 F.lit(None).cast("bigint").alias("seq"), "target_id", "email", "phone",
-                                 F.lit(False).alias("email_sent"), F.lit(False).alias("phone_sent"),
-                                 F.lit(False).alias("too_long"))))
-    decided = identity.fold_sorted(rows.withColumn("_order", (F.col("row_kind") == "request").cast("int")),
-                                   PatchFold, _PATCH_FOLD_SCHEMA, ["_order", "seq"])
-    r = (r.join(decided.withColumnRenamed("outcome", "_fold"), "seq", "left")
-         .withColumn("outcome", F.when(F.col("_pre") != "ok", F.col("_pre")).otherwise(F.col("_fold"))))
-    r = stage(r, "customer-patch-outcomes")
-    ok = r.filter(F.col("outcome") == "ok")
-    values = {k: (text(k), present(k)) for k in CUSTOMER_KEYS}
-    return ChangeResult(_outcomes(r), {"customers": patch(customers, ok, values)})
-
-
-# All order requests together: placements, status changes and deletions.
-
-
-def order_events(routed: DataFrame, orders: DataFrame, created: DataFrame | None) -> DataFrame:
-    """Status changes and deletions of orders in one arrival order.
-
-    ``created`` holds orders ``(id, car_id, created_seq)`` placed earlier in
-    the same batch; a request reaches such an order only after its creation.
-    Per order: status changes are accepted while the order exists; the first
-    deletion that finds the order not delivered (by the status at that
-    moment) removes it, and every later request finds nothing. Returns the
-    events with ``outcome``, ``_prev`` (status before an accepted change),
-    ``_car`` and ``_returns`` (units given back to the car).
-    """
-    st = _batch(routed, "orders", "status", ("status", "notes")).select(
-        "seq", "received_at", "target_id", "body_ok", F.lit("status").alias("_kind"),
-        text("status").alias("_new"), text("notes").alias("_notes"), present("notes").alias("_notes_sent"))
-    de = _batch(routed, "orders", "delete", ()).select(
-        "seq", "received_at", "target_id", "body_ok", F.lit("delete").alias("_kind"),
-        F.lit(None).cast("string").alias("_new"), F.lit(None).cast("string").alias("_notes"),
-        F.lit(False).alias("_notes_sent"))
-    base = orders.select(F.col("id").alias("target_id"), F.col("status").alias("_base"),
-                         F.col("car_id").alias("_car"), F.lit(None).cast("bigint").alias("_created"))
-    if created is not None:
-        base = base.unionByName(created.select(F.col("id").alias("target_id"), F.lit("pending").alias("_base"),
-                                               F.col("car_id").alias("_car"),
-                                               F.col("created_seq").alias("_created")))
-    ev = st.unionByName(de).join(base, "target_id", "left")
-    exists = F.col("_base").isNotNull() & (F.col("_created").isNull() | (F.col("_created") < F.col("seq")))
-    ev = stage(ev.withColumn("_exists", F.coalesce(exists, F.lit(False)))
-               .withColumn("_valid", (F.col("_kind") == "status") & F.col("body_ok") & F.col("_exists")
-                           & F.col("_new").isin(*ORDER_STATUSES)), "order-events")
-    # Status just before each valid change, and the last valid change before each event.
-    valid = sequence.previous_value(ev.filter("_valid"), "_new", ["target_id"], out="_prev")
-    marks = ev.withColumn("_mark", F.when(F.col("_valid"), -F.col("seq")))
-    marks = sequence.running_min(marks, F.coalesce(F.col("_mark"), F.lit(0)), ["target_id"], out="_m")
-    last_status = valid.select("target_id", F.col("seq").alias("_last_seq"), F.col("_new").alias("_status_then"))
-    ev = (marks.withColumn("_last_seq", F.when(F.col("_m") < 0, -F.col("_m")))
-          .join(last_status, ["target_id", "_last_seq"], "left")
-          .join(valid.select("seq", "_prev"), "seq", "left"))
-    ev = stage(ev.withColumn("_status_at", F.coalesce("_status_then", "_base")), "order-events-status")
-    deletable = ((F.col("_kind") == "delete") & F.col("body_ok") & F.col("_exists")
-                 & (F.col("_status_at") != "delivered"))
-    first_del = ev.filter(deletable).groupBy("target_id").agg(F.min("seq").alias("_first_del"))
-    ev = ev.join(first_del, "target_id", "left")
-    gone = F.coalesce(F.col("seq") > F.col("_first_del"), F.lit(False))
-    outcome = (F.when(~F.col("body_ok"), "bad_body")
-               .when((F.col("_kind") == "status") & ~F.coalesce(F.col("_new").isin(*ORDER_STATUSES), F.lit(False)),
-                     "bad_status")
-               .when(~F.col("_exists") | gone, "not_found")
-               .when((F.col("_kind") == "delete") & (F.col("_status_at") == "delivered"), "delivered")
-               .otherwise("ok"))
-    ev = ev.withColumn("outcome", outcome)
-    before = F.coalesce(F.col("_prev"), F.col("_base"))
-    returns = (F.col("outcome") == "ok") & (
-        (F.col("_kind") == "delete")
-        | ((F.col("_new") == "cancelled") & (before.isNull() | (before != "cancelled"))))
-    return stage(ev.withColumn("_returns", returns), "order-events-decided")
-
-
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-
-
-def stock_ledger(routed: DataFrame, orders: DataFrame, customers: DataFrame,
-                 cars: DataFrame) -> tuple[ChangeResult, DataFrame]:
-    """Apply order placements, status changes and deletions together in
-    arrival order, so a cancellation can free a unit a later placement takes.
-
-    Placements create orders that later requests may target, and units those
-    requests return can let later placements through; the two are settled by
-    iterating until the returned units no longer change (each round is the
-    parallel settlement of ``decide_placements`` and ``order_events``). Every
-    round settles at least the earliest request still open, so they end.
-    Returns the outcomes and new tables, and the per-car ledger.
-    """
-    placements = _order_placements(routed, customers, cars)
-    reaching = (_batch(routed, "orders", "status", ()).unionByName(_batch(routed, "orders", "delete", ()))
-                .select("seq", "target_id"))
-    created = None
-    events = order_events(routed, orders, None)
-    while True:
-        returned = events.filter("_returns").select(F.col("_car").alias("car_id"), "seq")
-        settled = decide_placements(placements, returned).select("seq", "stock_outcome")
-        r = (placements.join(settled, "seq", "left")
-             .withColumn("outcome", F.coalesce(F.col("_pre"), F.col("stock_outcome"))))
-        r = stage(sequence.assign_ids(r, orders, F.col("outcome") == "ok", out="new_id"), "placements-decided")
-        new_created = stage(r.filter(F.col("outcome") == "ok")
-                            .select(F.col("new_id").alias("id"), F.col("_car_id").alias("car_id"),
-                                    F.col("seq").alias("created_seq")), "orders-created")
-        if created is not None and _same_rows(new_created, created):
-            break
-        # Requests that reach an order created earlier in this batch see it only
-        # from the next round on; when there are none, the events are final.
-        reached = reaching.join(new_created.select(F.col("id").alias("target_id"), "created_seq"), "target_id") \
-            .filter(F.col("seq") > F.col("created_seq"))
-        if created is None and reached.limit(1).count() == 0:
-            break
-        created = new_created
-        events = order_events(routed, orders, created)
-    accepted = r.filter(F.col("outcome") == "ok")
-    all_orders = orders.unionByName(_placement_rows(accepted).select(
-        *[F.col(c).cast(orders.schema[c].dataType) for c in orders.columns]))
-    ok_status = events.filter((F.col("_kind") == "status") & (F.col("outcome") == "ok"))
-    patched = patch(all_orders, ok_status, {"status": (F.col("_new"), F.lit(True)),
-                                            "notes": (F.col("_notes"), F.col("_notes_sent"))})
-    deleted = events.filter((F.col("_kind") == "delete") & (F.col("outcome") == "ok")) \
-        .select(F.col("target_id").alias("id"))
-    new_orders = patched.join(deleted, "id", "left_anti")
-    taken = accepted.groupBy(F.col("_car_id").alias("id")).agg(F.count(F.lit(1)).alias("units_taken"))
-    back = events.filter("_returns").groupBy(F.col("_car").alias("id")).agg(
-        F.count(F.lit(1)).alias("units_returned"))
-    moves = taken.join(back, "id", "full").select(
-        "id", F.coalesce("units_taken", F.lit(0)).cast("bigint").alias("units_taken"),
-        F.coalesce("units_returned", F.lit(0)).cast("bigint").alias("units_returned"))
-    ledger = (moves.join(cars.select("id", F.col("stock_quantity").alias("stock_before")), "id")
-              .select("id", "stock_before", "units_taken", "units_returned",
-                      (F.col("stock_before") - F.col("units_taken") + F.col("units_returned"))
-                      .cast("int").alias("stock_after")))
-    delta = moves.select(F.col("id").alias("car_id"),
-                         (F.col("units_returned") - F.col("units_taken")).alias("delta"))
-    outcomes = (_outcomes(r, "new_id")
-                .unionByName(events.select("seq", "outcome", F.col("target_id").cast("bigint").alias("id"))))
-    return (ChangeResult(outcomes, {"car_orders": new_orders, "cars": _stock_change(cars, delta)}),
-            ledger)

@@ -133,3 +133,20 @@ def high_water_mark(table: DataFrame, col: str = "id") -> int:
     """Largest value of ``col`` (0 for an empty table)."""
     value = table.agg(F.max(col)).first()[0]
     return int(value or 0)
+
+
+def dense_ranks(rows: DataFrame, group: str, order: str, out: str = "rank") -> DataFrame:
+    """Add ``out`` = 1, 2, ... without gaps by ``order`` within each ``group``.
+
+    Works for sparse values, where ``running_total`` would have as many buckets
+    as rows: rows are range-partitioned and sorted, and only each partition's
+    counts are added up across partitions. ``rows`` must have no other order.
+    """
+    place = F.monotonically_increasing_id()
+    d = stage(rows.repartitionByRange(group, order).sortWithinPartitions(group, order), "sorted-rows")
+    d = stage(d.withColumn("__part", F.spark_partition_id()).withColumn("__place", place), "placed-rows")
+    parts = d.groupBy(group, "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__place").alias("__first"))
+    before = F.sum("__n").over(Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select(group, "__part", (F.coalesce(before, F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    return (d.join(parts, [group, "__part"]).withColumn(out, F.col("__place") + F.col("__shift"))
+            .drop("__part", "__place", "__shift"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from showroom.operators import arrivals, changes
 from showroom.operators.changes import ChangeResult
 from showroom.session import configure, new_run_dir, stage
-from showroom.sources.requests import routed_requests
+from showroom.sources.requests import requests_for, routed_requests
 from showroom.sources.sinks import write_table
 from showroom.sources.tables import Tables
 
@@ -113,40 +113,41 @@ def add_customers(spark: SparkSession, root: str) -> DataFrame:
     return finish(spark, "add_customers", changes.add_customers(r, t.customers))
 
 
+def _stored(t: Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in arrivals.TABLE_OF.values()}
+
+
 def patch_customers(spark: SparkSession, root: str) -> DataFrame:
     t, r = _setup(spark, root)
-    return finish(spark, "patch_customers", changes.patch_customers(r, t.customers))
+    result, _ = arrivals.apply(requests_for(r, "customers", "update"), {"customers": t.customers})
+    return finish(spark, "patch_customers", ChangeResult(result.outcomes, {"customers": result.tables["customers"]}))
 
 
 def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all order requests together; report each touched car's stock
-    before and after, and write the new tables and per-request outcomes."""
+    """Apply all order placements, status changes and deletions in one arrival
+    order; report each touched car's stock before and after, and write the new
+    tables and per-request outcomes."""
     t, r = _setup(spark, root)
-    result, ledger = changes.stock_ledger(r, t.car_orders, t.customers, t.cars)
+    result, settled = arrivals.apply(requests_for(r, "orders", "create", "status", "delete"),
+                                     {"car_orders": t.car_orders, "customers": t.customers, "cars": t.cars})
     run = new_run_dir(spark, "stock_ledger")
-    path = write_table(ledger, f"{run}/ledger")
+    path = write_table(arrivals.stock_ledger(settled, t.cars), f"{run}/ledger")
     write_table(result.outcomes, f"{run}/outcomes")
-    for name, df in result.tables.items():
-        write_table(df, f"{run}/tables/{name}")
+    for name in ("car_orders", "cars"):
+        write_table(result.tables[name], f"{run}/tables/{name}")
     return spark.read.parquet(path)
 
 
-def _stored(t: Tables) -> dict[str, DataFrame]:
-    return {name: getattr(t, name) for name in arrivals.TABLE_OF.values()}
-
-
 def apply_admin_requests(spark: SparkSession, root: str) -> DataFrame:
     """Apply every admin change request in one arrival order, each seeing what
     all earlier accepted ones did, and write the new snapshots. Requests that
     match no route get the outcome ``unknown_route``. Returns every request's
     outcome."""
     t, r = _setup(spark, root)
-    settled = arrivals.settle(r, _stored(t))
-    writes = arrivals.cell_writes(settled, _stored(t))
+    result, _ = arrivals.apply(r, _stored(t))
     unknown = r.filter(F.col("resource") == "unknown").select(
         "seq", F.lit("unknown_route").alias("outcome"), F.lit(None).cast("bigint").alias("id"))
-    outcomes = settled.requests.select("seq", "outcome", "id").unionByName(unknown)
-    return finish(spark, "apply_admin_requests", ChangeResult(outcomes, arrivals.new_tables(settled, writes, _stored(t))))
+    return finish(spark, "apply_admin_requests", ChangeResult(result.outcomes.unionByName(unknown), result.tables))
 
 
 def log_admin_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showroom.operators import catalog, enrich, quality
+from showroom.operators import catalog, enrich, quality, store
 from showroom.session import configure, new_run_dir, stage
 from showroom.sources.requests import requests_for, routed_requests
 from showroom.sources.sinks import export_json, read_json, write_table
@@ -57,6 +57,19 @@ def load_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def bulk_load_store(spark: SparkSession, root: str) -> DataFrame:
+    """Load the seven stored tables into a new, empty store: write the accepted
+    rows under fresh ids, the refused ones with their reason, and report every
+    row's outcome and new id."""
+    tables = {name: store.without_copies(rows) for name, rows in _stored(spark, root).items()}
+    run = new_run_dir(spark, "bulk_load_store")
+    outcomes = spark.read.parquet(write_table(store.load_outcomes(tables), f"{run}/outcomes"))
+    for name, rows in tables.items():
+        write_table(store.loaded_table(name, rows, outcomes), f"{run}/tables/{name}")
+    write_table(store.quarantine(tables, outcomes), f"{run}/quarantine")
+    return outcomes
+
+
 def cascade_customer_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Hard-delete the customers named by DELETE requests and carry the
     deletion to orders (deleted) and to bookings and messages (detached)."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -24,7 +25,8 @@ MESSAGE_STATUSES = {"new", "in_progress", "resolved"}
 def load(root: str, name: str) -> list[dict]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    cur = con.execute(f"SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    path = f"{root}/{name}.parquet"
+    cur = con.execute(f"SELECT * FROM read_parquet('{path}/*.parquet' )" if os.path.isdir(path) else f"SELECT * FROM read_parquet('{path}')")
     cols = [d[0] for d in cur.description]
     return [dict(zip(cols, r)) for r in cur.fetchall()]
 

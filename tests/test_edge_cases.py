@@ -12,9 +12,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from showroom.functions.money import rouble_text
-from showroom.operators import changes, enrich, identity, reports, sequence
+from showroom.operators import arrivals, changes, enrich, identity, reports, sequence
 from showroom.operators.intake import typed_message_json
-from showroom.sources.requests import routed_requests
+from showroom.sources.requests import requests_for, routed_requests
 from showroom.sources.tables import TABLE_SCHEMAS
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, 0)
@@ -103,7 +103,8 @@ def test_cancel_then_delete_returns_two_and_frees_a_placement(spark):
                               ("DELETE", "/api/orders/5", None),
                               ("PUT", "/api/orders/6/status", {"status": "delivered"}),
                               ("DELETE", "/api/orders/6", None)])
-    res, ledger = changes.stock_ledger(feed, orders, custs, cars)
+    res, settled = arrivals.apply(feed, {"car_orders": orders, "customers": custs, "cars": cars})
+    ledger = arrivals.stock_ledger(settled, cars)
     assert outcomes(res) == ["out_of_stock", "ok", "ok", "ok", "ok", "delivered"]
     row = ledger.first()
     assert (row.stock_before, row.units_taken, row.units_returned, row.stock_after) == (0, 1, 2, 1)
@@ -125,8 +126,8 @@ def test_customer_updates_release_keys_in_order(spark):
                                        customer(2, "b@b.c", "+70000000002")])
     give = ("PUT", "/api/customers/1", {"email": "c@b.c"})
     take = ("PUT", "/api/customers/2", {"email": "a@b.c"})
-    assert outcomes(changes.patch_customers(admin_feed(spark, [give, take]), custs)) == ["ok", "ok"]
-    assert outcomes(changes.patch_customers(admin_feed(spark, [take, give]), custs)) == ["duplicate", "ok"]
+    assert outcomes(arrivals.apply(admin_feed(spark, [give, take]), {"customers": custs})[0]) == ["ok", "ok"]
+    assert outcomes(arrivals.apply(admin_feed(spark, [take, give]), {"customers": custs})[0]) == ["duplicate", "ok"]
 
 
 def _leads(spark, pairs):
@@ -242,8 +243,9 @@ def test_outcomes_do_not_depend_on_partitioning(spark):
     orders = spark.read.parquet(f"{root}/car_orders.parquet")
 
     def run(feed):
-        res, ledger = changes.stock_ledger(routed_requests(feed), orders, custs, cars)
-        return sorted(res.outcomes.collect()), sorted(ledger.collect())
+        asked = requests_for(routed_requests(feed), "orders", "create", "status", "delete")
+        res, settled = arrivals.apply(asked, {"car_orders": orders, "customers": custs, "cars": cars})
+        return sorted(res.outcomes.collect()), sorted(arrivals.stock_ledger(settled, cars).collect())
     base = run(raw.coalesce(1))
     shuffled = run(raw.repartition(7, F.xxhash64("path", "seq")))
     assert base == shuffled
