@@ -22,14 +22,26 @@ def parse_object(body: Column | str) -> Column:
     """The body as a variant when it is one complete JSON object, else null.
 
     The parser skips whatever follows the first value. Reading the text as the
-    only item of an array makes it look at all of it: anything after the object
-    then breaks the array or adds an item.
+    only item of an array makes it look further: anything after the object then
+    adds an item, breaks the array or closes it early. What closes an array early
+    breaks an object, so the text is read as an object's only value as well.
     """
     body = _c(body)
     framed = body.rlike(rf"^{_JSON_SPACE}*\{{") & body.rlike(rf"\}}{_JSON_SPACE}*\z")
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(framed & alone, F.try_variant_get(listed, "$[0]", "variant"))
+    closed = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}"))).isNotNull()
+    return F.when(framed & alone & closed, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+
+
+def numbers_as_sent(body: Column | str) -> Column:
+    """The body as a variant whose numbers are strings, spelled as they were sent."""
+    quoted = F.regexp_replace(_c(body), rf'\G((?:[^"0-9\-]++|{_STRING})*+)({_NUMBER})', '$1"$2"')
+    return F.try_parse_json(quoted)
 
 
 def _path(key: str) -> str:

@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showroom.functions.json import is_missing, missing
+from showroom.functions.json import field as value_of
+from showroom.functions.json import field_text, field_type, missing
 from showroom.functions.text import leading_integer
 from showroom.operators import identity, sequence
 from showroom.operators.leads import with_outcome
@@ -38,7 +39,7 @@ EXTRA_INFO_HEADING = "Дополнительная информация:"
 
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
-_PLAIN_INT = r"^-?[0-9]+\z"
+_PLAIN_INT = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 @dataclass
@@ -86,22 +87,35 @@ def pre_match(leads: DataFrame, cars: DataFrame) -> DataFrame:
                     time_text.alias("time_text")).drop("_car_found")
 
 
+def data_entries(v: Column) -> Column:
+    """The entries of a typed request's data as ``[(key, value), ...]``: those of
+    an object, or the characters of a text or items of a list under 0, 1, ...;
+    null for anything else."""
+    data, kind = value_of(v, "data"), field_type(v, "data")
+    letters = F.transform(F.filter(F.split(field_text(v, "data"), ""), lambda c: c != ""), lambda c: c.cast("variant"))
+
+    def numbered(items: Column) -> Column:
+        return F.transform(items, lambda item, i: F.struct(i.cast("string").alias("key"), item.alias("value")))
+
+    return (F.when(kind == "STRING", numbered(letters))
+            .when(kind.startswith("ARRAY"), numbered(F.try_variant_get(data, "$", "array<variant>")))
+            .when(kind.startswith("OBJECT"), F.map_entries(F.try_variant_get(data, "$", "map<string,variant>"))))
+
+
 def typed_message_json(v: Column) -> Column:
-    """Stored text of a typed request: key type with the validated type,
-    then the entries of data (a data key type overrides it, a data key
-    message is dropped), then key message with the outer message when sent."""
+    """Stored text of a typed request: key type with the validated type, then the
+    entries of data (a data key type overrides it, a data key message is dropped),
+    then key message with the outer message as sent, if the body has that key."""
     empty = F.create_map().cast("map<string,variant>")
-    data = F.map_filter(F.try_variant_get(v, "$.data", "map<string,variant>"), lambda k, x: k != "message")
+    data = F.map_filter(F.map_from_entries(data_entries(v)), lambda k, x: k != "message")
     has_type = F.coalesce(F.array_contains(F.map_keys(data), "type"), F.lit(False))
-    head = F.when(has_type, empty).otherwise(
-        F.create_map(F.lit("type"), F.try_variant_get(v, "$.type", "variant")))
-    tail = F.when(is_missing(v, "message"), empty).otherwise(
-        F.create_map(F.lit("message"), F.try_variant_get(v, "$.message", "variant")))
+    head = F.when(has_type, empty).otherwise(F.create_map(F.lit("type"), value_of(v, "type")))
+    tail = F.when(field_type(v, "message").isNull(), empty).otherwise(F.create_map(F.lit("message"), value_of(v, "message")))
     return F.to_json(F.map_concat(head, F.coalesce(data, empty), tail))
 
 
 def run_intake(leads: DataFrame, customers: DataFrame, cars: DataFrame, messages: DataFrame,
-               bookings: DataFrame, kinds: tuple[str, ...] = ("contact", "test_drive", "typed_request"),
+               bookings: DataFrame, kinds: tuple[str, ...] = ("contact", "test_drive", "typed_request", "unknown"),
                ) -> IntakeResult:
     """Validate, check, resolve and append the leads of ``kinds``.
 
@@ -113,9 +127,7 @@ def run_intake(leads: DataFrame, customers: DataFrame, cars: DataFrame, messages
     d = stage(pre_match(leads.filter(F.col("kind").isin(*kinds)), cars)
               .withColumn("message_json", F.when(F.col("kind") == "typed_request",
                                                  typed_message_json(F.col("v"))))
-              .withColumn("data_entries", F.when(
-                  F.col("kind") == "typed_request",
-                  F.map_entries(F.try_variant_get(F.col("v"), "$.data", "map<string,variant>"))))
+              .withColumn("data_entries", F.when(F.col("kind") == "typed_request", data_entries(F.col("v"))))
               .drop("v"), "intake-checked")
     ready = d.filter(F.col("pre") == "ok")
     res = identity.resolve_customers(ready, customers)
@@ -127,7 +139,8 @@ def run_intake(leads: DataFrame, customers: DataFrame, cars: DataFrame, messages
     is_message = F.col("kind").isin("contact", "typed_request")
     msg = sequence.assign_ids(resolved.filter(is_message), messages, ok, out="record_id")
     book = sequence.assign_ids(resolved.filter(F.col("kind") == "test_drive"), bookings, ok, out="record_id")
-    done = stage(msg.unionByName(book), "intake-done")
+    rest = resolved.filter(~is_message & (F.col("kind") != "test_drive")).withColumn("record_id", F.lit(None).cast("bigint"))
+    done = stage(msg.unionByName(book).unionByName(rest), "intake-done")
     accepted = done.filter(ok)
     new_messages = accepted.filter(is_message).select(
         F.col("record_id").alias("id"), "customer_id", "name", "phone", "email",

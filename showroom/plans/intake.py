@@ -85,8 +85,9 @@ def ingest_typed_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def intake_leads(spark: SparkSession, root: str) -> DataFrame:
-    """End-to-end intake of all lead kinds; per-lead outcomes as written."""
-    _, run = _intake(spark, root, "intake_leads", ("contact", "test_drive", "typed_request"))
+    """End-to-end intake of all leads, also those sent to an unknown endpoint;
+    per-lead outcomes as written."""
+    _, run = _intake(spark, root, "intake_leads", ("contact", "test_drive", "typed_request", "unknown"))
     return spark.read.parquet(f"{run}/outcomes").select(
         "seq", "kind", "outcome", "customer_id", "record_id")
 

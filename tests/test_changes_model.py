@@ -88,7 +88,7 @@ def _lead_model(spark, root, kind):
                 if int(m.group(1)) not in cars:
                     pre[seq] = "car_not_found"
                     continue
-                too_long = too_long or not _re.fullmatch(r"-?[0-9]+", p.car_id_text)
+                too_long = too_long or not _re.fullmatch(r"\s*[+-]?[0-9]+\s*", p.car_id_text, _re.ASCII)
             date_ok = bool(_re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", p.preferred_date or "")) and \
                 model.to_date(p.preferred_date) is not None
             time_ok = bool(_re.fullmatch(r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?", p.preferred_time or ""))
