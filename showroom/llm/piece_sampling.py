@@ -6,9 +6,10 @@ word's end then draws a segmentation with its exact probability. Draws are
 seeded by the row's key, so a row is cut the same way wherever it is computed.
 A piece of rank r has weight 1 / (r + 3), raised to ``sharpness``.
 
-Texts are cut before single spaces, and after ``LONGEST`` characters where a
-word is longer; no piece crosses a cut. Characters without a piece are written
-as their bytes, so decoding gives back every text as it was.
+Texts are cut before runs of spaces, where no piece of the vocabulary can cross,
+so the lattice leaves none out. Time grows with a word's length: a text without
+spaces, however long, is one word. Characters without a piece are written as
+their bytes, so decoding gives back every text as it was.
 
 Cases: a null or empty text has no pieces and decodes to an empty text;
 repeated keys with equal texts get equal pieces; an empty table gives an empty
@@ -26,9 +27,8 @@ from pyspark.sql import DataFrame
 
 from showroom.llm.common import pieces, worker_cache
 
-LONGEST = 48
 _SPACE = "▁"  # how vocabularies write a space
-_WORD = re.compile(rf" ?[^ ]{{1,{LONGEST}}}| ")
+_WORD = re.compile(r" *[^ ]+| +")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,7 +57,9 @@ class Lattices:
                 continue
             plain = piece.replace(_SPACE, " ")
             self.text.append(plain.encode())
-            if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)) and " " not in plain[1:]:
+            if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+                if " " in plain.lstrip(" "):
+                    raise ValueError(f"piece {i} has a space after other characters, where texts are cut")
                 *openings, key = self._hashes(plain)
                 for length, opening in enumerate(openings, 1):
                     by_length.setdefault(length, {}).setdefault(opening, (-1, 0.0))
@@ -114,9 +116,9 @@ class Lattices:
         target = source + span
         total = np.full(len(points) + len(sizes), -np.inf)
         total[self.ends - sizes] = 0
-        order = np.lexsort((span, depth))
-        bounds = np.flatnonzero(np.diff(depth[order] * 1000 + span[order], prepend=-1, append=-1))
-        for a, b in zip(bounds[:-1], bounds[1:]):  # one span from one depth: no target twice
+        order = np.argsort(depth, kind="stable")
+        bounds = np.flatnonzero(np.diff(depth[order], prepend=-1, append=-1))
+        for a, b in zip(bounds[:-1], bounds[1:]):  # a word's pieces from one depth end at different places
             some = order[a:b]
             total[target[some]] = np.logaddexp(total[target[some]], total[source[some]] + weight[some])
         by_target = np.argsort(target, kind="stable")

@@ -5,7 +5,8 @@ byte, however many rules there are. Where a match can end, a small automaton
 of that rule reads backwards to the leftmost start. Matches of one kind never
 overlap; those of different kinds may. A match counts only if its secret part
 is long enough; shorter ones still use up their text. A private key is found by
-its first line and reaches to its last, or as far as its encoded lines go.
+its first line and reaches as far as its header fields and encoded lines go, and
+over its last line if that follows; other text in between isn't part of a key.
 
 Cases: a null or empty text has no spans; repeated rows are scanned alike; an
 empty table gives an empty result; the other columns pass through
@@ -36,9 +37,9 @@ RULES = [
 BASE_KINDS = 3
 _BREAK = r"""(?:[\s"'>|#*,+]|\\[nr])"""  # between the lines of a key, also of one quoted in code
 # What belongs to a match of a kind besides the match itself.
-RESTS = {"private_key": rf"""(?:(?!-----).)*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----
-    |(?:{_BREAK}*+(?:Proc-Type|DEK-Info):\x20?[^\s\\]+)*+
-     (?:(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}++[A-Za-z0-9+/=]++(?=[\r\n\\"']|\Z))?)?"""}
+RESTS = {"private_key": rf"""(?:{_BREAK}*+(?:Proc-Type|DEK-Info):\x20?[^\s\\]+)*+
+    (?:(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}++[A-Za-z0-9+/=]++(?=[\r\n\\"']|\Z))?)?
+    (?:{_BREAK}*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----)?"""}
 
 
 def _least(expression: str, least: int) -> str:

@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from showroom.llm import jobs, language_id, piece_sampling
 from showroom.llm.page_text import extract_text, page_text
@@ -92,7 +93,8 @@ def test_windows_cover_every_byte():
     assert [b"".join(bytes(w[:n]) for w, r, n in zip(windows, row, length) if r == i) for i in range(4)] == texts
 
 
-def test_segmentations_follow_their_probabilities():
+@pytest.mark.parametrize("word", [" them", "     a"])
+def test_segmentations_follow_their_probabilities(word):
     lattice = piece_sampling.Lattices(jobs.vocabulary_path("piece_bpe_32k.model"))
     weight = {}
     for keys, ids, weights in lattice.pieces.values():
@@ -104,9 +106,9 @@ def test_segmentations_follow_their_probabilities():
         return {(rest[:k], *more): weight[rest[:k]] + w for k in range(1, len(rest) + 1) if rest[:k] in weight
                 for more, w in ways(rest[k:]).items()}
 
-    every = ways(b" them")
+    every = ways(word.encode())
     total = sum(map(math.exp, every.values()))
-    drawn = Counter(tuple(lattice.text[i] for i in ids) for ids in lattice.encode([" them"] * 20000, np.arange(20000)))
+    drawn = Counter(tuple(lattice.text[i] for i in ids) for ids in lattice.encode([word] * 20000, np.arange(20000)))
     for way, w in every.items():
         expected = math.exp(w) / total
         assert abs(drawn[way] / 20000 - expected) < 0.02, way
@@ -139,3 +141,24 @@ def test_network_scores_equal_a_plain_loop():
         raw = [sum(p * float(w) for p, w in zip(pooled, network.out[:, c])) + float(network.bias[c]) for c in range(3)]
         total = sum(map(math.exp, raw))
         assert np.allclose(scores, [math.exp(x) / total for x in raw], atol=1e-4)
+
+
+def test_long_runs_are_cut_at_every_place_as_often_as_they_should():
+    lattice = piece_sampling.Lattices(jobs.vocabulary_path("piece_bpe_32k.model"))
+    text, weight = "international" * 6, {}
+    for _, ids, weights in lattice.pieces.values():
+        weight |= {lattice.text[i].decode(): w for i, w in zip(ids, weights) if i >= 0}
+
+    def reach(text, weight):
+        """Log weight of all ways to write each prefix."""
+        total = [0.0]
+        for end in range(1, len(text) + 1):
+            total.append(np.logaddexp.reduce([total[start] + weight[text[start:end]] for start in range(max(0, end - 16), end) if text[start:end] in weight]))
+        return np.array(total)
+
+    back = reach(text[::-1], {piece[::-1]: w for piece, w in weight.items()})[::-1]
+    expected = np.exp(reach(text, weight) + back - back[0])
+    drawn = np.zeros(len(text) + 1)
+    for ids in lattice.encode([text] * 4000, np.arange(4000)):
+        drawn[np.cumsum([0, *(len(lattice.text[i]) for i in ids)])] += 1 / 4000
+    assert np.abs(drawn - expected).max() < 0.04
