@@ -192,7 +192,7 @@ def encode(documents: DataFrame, vocabulary: str, key: str = "doc_id", sharpness
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattices(vocabulary, sharpness)
         for batch in batches:
-            for part in pieces(batch, most_bytes=1 << 20):
+            for part in pieces(batch, most_bytes=1 << 18):
                 texts = [text or "" for text in part.column("text").to_pylist()]
                 keys = part.column(key).cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
                 ids = lattice.encode(texts, keys)

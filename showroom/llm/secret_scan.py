@@ -38,7 +38,7 @@ BASE_KINDS = 3
 _BREAK = r"""(?:[\s"'>|#*,+]|\\[nr])"""  # between the lines of a key, also of one quoted in code
 # What belongs to a match of a kind besides the match itself.
 RESTS = {"private_key": rf"""(?:{_BREAK}*+(?:Proc-Type|DEK-Info):\x20?[^\s\\]+)*+
-    (?:(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}++[A-Za-z0-9+/=]++(?=[\r\n\\"']|\Z))?)?
+    (?:(?:{_BREAK}*+[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}++[A-Za-z0-9+/=]++(?=[\r\n\\"']|\Z|{_BREAK}++-----END))?)?
     (?:{_BREAK}*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----)?"""}
 
 
