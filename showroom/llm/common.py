@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable
@@ -28,6 +29,18 @@ def worker_cache(name: str, make: Callable[[], object]):
     return getattr(store, name)
 
 
+def give_back() -> None:
+    """Return freed memory to the system.
+
+    Workers are reused, and what one operator's arrays took would otherwise stay
+    with idle workers while the next one runs.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a string or binary column as one byte array and ``n + 1`` offsets.
 
@@ -60,3 +73,4 @@ def pieces(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 8 << 20)
         total += int(size)
     if start < batch.num_rows:
         yield batch.slice(start)
+    give_back()

@@ -64,13 +64,36 @@ class Lattices:
                 for length, opening in enumerate(openings, 1):
                     by_length.setdefault(length, {}).setdefault(opening, (-1, 0.0))
                 by_length.setdefault(len(plain), {})[key] = (i, -sharpness * np.log(max(0.0, -model.get_score(i)) + 3))
-        self.pieces = {}
+        self.pieces, self.slots = {}, {}
         for length, found in sorted(by_length.items()):
             keys = np.array(sorted(found), np.uint64)
             values = [found[int(k)] for k in keys]
             self.pieces[length] = keys, np.array([v[0] for v in values]), np.array([v[1] for v in values])
+            self.slots[length] = self._slots(keys)
         self.missing = -sharpness * np.log(1e6)
 
+    @staticmethod
+    def _slots(keys: np.ndarray) -> tuple[np.uint64, np.ndarray]:
+        """A table from a hash's upper bits to its place in ``keys``: -1 where there
+        is none, -2 where several share the bits."""
+        bits = (8 * len(keys)).bit_length()
+        shift = np.uint64(64 - bits)
+        slot = ((keys * _BASE) >> shift).astype(np.int64)
+        table = np.full(1 << bits, -1, np.int32)
+        table[slot] = np.arange(len(keys))
+        table[np.bincount(slot, minlength=len(table)) > 1] = -2
+        return shift, table
+
+    def _find(self, length: int, rolled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are keys of ``length``, and their places."""
+        keys, (shift, table) = self.pieces[length][0], self.slots[length]
+        at = table[((rolled * _BASE) >> shift).astype(np.int64)]
+        shared = np.flatnonzero(at == -2)
+        at[shared] = np.minimum(np.searchsorted(keys, rolled[shared]), len(keys) - 1)
+        known = np.flatnonzero(at >= 0)
+        known = known[keys[at[known]] == rolled[known]]
+        return known, at[known]
+
     @staticmethod
     def _hashes(text: str) -> list[int]:
         """Hash of each prefix."""
@@ -95,13 +118,12 @@ class Lattices:
         single = np.zeros(len(points), bool)
         open_at = np.flatnonzero(points != ord(_SPACE))  # where the text so far opens some piece
         rolled = np.zeros(len(open_at), np.uint64)
-        for length, (keys, piece, weight) in self.pieces.items():
+        for length, (_, piece, weight) in self.pieces.items():
             fits = left[open_at] >= length
             open_at = open_at[fits]
             rolled = rolled[fits] * _BASE + code[open_at + length - 1]
-            at = np.minimum(np.searchsorted(keys, rolled), len(keys) - 1)
-            known = keys[at] == rolled
-            open_at, rolled, at = open_at[known], rolled[known], at[known]
+            known, at = self._find(length, rolled)
+            open_at, rolled = open_at[known], rolled[known]
             whole = piece[at] >= 0
             here, at = open_at[whole], at[whole]
             if length == 1:
@@ -116,7 +138,8 @@ class Lattices:
         target = source + span
         total = np.full(len(points) + len(sizes), -np.inf)
         total[self.ends - sizes] = 0
-        order = np.argsort(depth, kind="stable")
+        # Short numbers are sorted by radix.
+        order = np.argsort(depth.astype(np.uint16) if depth.max(initial=0) < 1 << 16 else depth, kind="stable")
         bounds = np.flatnonzero(np.diff(depth[order], prepend=-1, append=-1))
         for a, b in zip(bounds[:-1], bounds[1:]):  # a word's pieces from one depth end at different places
             some = order[a:b]
@@ -126,8 +149,9 @@ class Lattices:
         target = target[by_target]
         share = np.exp(total[self.source] + weight[by_target] - total[target])
         run = np.cumsum(share)
-        self.last = np.searchsorted(target, np.arange(len(total)), side="right") - 1
-        self.first = np.searchsorted(target, np.arange(len(total)))
+        incoming = np.bincount(target, minlength=len(total))
+        self.last = np.cumsum(incoming) - 1
+        self.first = self.last - incoming + 1
         base = np.concatenate([[0.0], run])[self.first[target]]
         self.chance = target + np.minimum(run - base, 1 - 1e-9)  # ascending over all edges
 
