@@ -10,12 +10,25 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+BROADCAST_IDS = 1_000_000
+
+
+def among(documents: DataFrame, ids: DataFrame, kept: bool = True) -> DataFrame:
+    """The rows whose ``doc_id`` is in ``ids (doc_id)``, or with ``kept=False`` the
+    others. Up to a million ids are broadcast, which spares a shuffle of all texts."""
+    found = ids.select("doc_id").distinct()
+    if ids.count() <= BROADCAST_IDS:
+        found = F.broadcast(found)
+    return documents.join(found, "doc_id", "left_semi" if kept else "left_anti")
+
+
 def worker_cache(name: str, make: Callable[[], object]):
     """An object kept for the life of a Python worker process.
 

@@ -35,7 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showroom.llm.common import pieces, utf8
+from showroom.llm.common import among, pieces, utf8
 from showroom.llm.shingles import _BACK, _STEP, _VALUES, _powers, mix
 from showroom.session import stage
 
@@ -265,7 +265,8 @@ def remove_repeats(documents: DataFrame, most_runs: int = MOST_RUNS) -> DataFram
     shared = stage(names.groupBy("text_key").agg(F.collect_list("names").alias("names")).join(firsts, "text_key", "left"), "shared-names")
     common = shared.filter("text_key IS NULL").select(F.explode("names")).collect()
     common = np.unique(np.frombuffer(b"".join(row[0] for row in common), np.uint32))
-    held = documents.join(shared.select("doc_id", "names"), "doc_id")
+    named = shared.filter("text_key IS NOT NULL").select("doc_id", "names")
+    held = among(documents, named).join(named, "doc_id")
     suspect = shared.agg(F.sum("n")).first()[0] or 0
     spans = stage(repeated_spans(held, 1 + 4 * suspect // BYTES_PER_BLOCK, common), "spans")
     listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
@@ -289,5 +290,9 @@ def remove_repeats(documents: DataFrame, most_runs: int = MOST_RUNS) -> DataFram
                 columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return documents.join(listed.unionByName(copies), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    # Only texts with repeats are shuffled to meet their spans.
+    removed = stage(listed.unionByName(copies), "removed-spans")
+    whole = among(documents, removed, kept=False).withColumn("spans", F.lit(None).cast(removed.schema["spans"].dataType))
+    parted = among(documents, removed).join(removed, "doc_id")
+    return whole.unionByName(parted).select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
