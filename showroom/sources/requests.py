@@ -8,12 +8,10 @@ body is not one JSON object.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showroom.functions.json import extract, field_text, is_numeric_type, jtype, numbers_as_sent, parse_object, text, text_col
+from showroom.functions.json import field_text, field_type, numbers_as_sent, parse_object, text, text_col, type_col
 
 LEAD_KINDS = {
     "/api/contact": "contact",
@@ -49,13 +47,10 @@ def lead_rows(submissions: DataFrame) -> DataFrame:
     body ``v`` and the text fields; internal form used by the intake jobs."""
     d = submissions.dropDuplicates(["seq"])
     d = d.select("seq", "received_at", _kind(F.col("endpoint")).alias("kind"),
-                 parse_object(F.col("body")).alias("v"), "body")
-    d = extract(d, list(LEAD_FIELDS.values()))
-    # Few fields are numbers; only bodies that have one are read again for its spelling.
-    numeric = {key: F.coalesce(is_numeric_type(jtype(key)), F.lit(False)) for key in LEAD_FIELDS.values()}
-    spelled = F.when(reduce(Column.__or__, numeric.values()), numbers_as_sent("body"))
-    d = d.withColumn("_spelled", spelled).withColumns({
-        text_col(key): F.when(number, field_text(F.col("_spelled"), key)).otherwise(text(key)) for key, number in numeric.items()}).drop("_spelled", "body")
+                 parse_object(F.col("body")).alias("v"), numbers_as_sent(F.col("body")).alias("_spelled"))
+    # Types come from the body as parsed, texts from one whose numbers keep their spelling.
+    d = d.select("*", *[field_type(F.col("v"), key).alias(type_col(key)) for key in LEAD_FIELDS.values()],
+                 *[F.when(F.col("v").isNotNull(), field_text(F.col("_spelled"), key)).alias(text_col(key)) for key in LEAD_FIELDS.values()])
     cols = [F.col("seq"), F.col("received_at"), F.col("kind"), F.col("v").isNull().alias("malformed"),
             F.col("v")]
     cols += [text(key).alias(name) for name, key in LEAD_FIELDS.items()]
