@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -99,8 +100,8 @@ class WordEncoder:
             return _SAFE_SPACE.split(text)
         return text.split(" ")
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian bytes of ``self.dtype``."""
+    def _codes(self, texts: list[str]) -> Iterator[list[bytes]]:
+        """Codes of each text's words, as cut."""
         known, cuts, firsts, missing = self.known, [], [], set()
         for text in texts:
             words = self.cut(text)
@@ -115,17 +116,19 @@ class WordEncoder:
             if room >= len(fresh):
                 known.update((w, c) for w, c in fresh.items() if len(w) <= self.longest)
             known.missed = fresh
-        return [first + b"".join(map(known.__getitem__, words))
-                for first, words in zip(self.encode_whole(firsts), cuts)]
+        for first, words in zip(self.encode_whole(firsts), cuts):
+            codes = list(map(known.__getitem__, words))
+            codes[0] = first
+            yield codes
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian bytes of ``self.dtype``."""
+        return list(map(b"".join, self._codes(texts)))
 
-    def sizes(self, words: list[str]) -> list[int]:
-        """Numbers of ids of a text's words, as cut."""
-        first, *rest = words
-        lost = [word for word in rest if word not in self.known]
-        fresh = self._new_words(lost) if lost else {}
-        codes = [*self.encode_whole([first]), *(self.known[w] if w in self.known else fresh[w] for w in rest)]
-        return [len(code) // self.dtype.itemsize for code in codes]
+    def running_counts(self, texts: list[str]) -> list[np.ndarray]:
+        """Tokens of each text up to the end of its first, second, ... word, as cut."""
+        width = self.dtype.itemsize
+        return [np.cumsum(np.fromiter(map(len, codes), np.int64, len(codes))) // width for codes in self._codes(texts)]
 
 
 class _Words(dict):
