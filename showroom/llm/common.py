@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 import sys
 import types
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,3 +87,32 @@ def pieces(batch: pa.RecordBatch, text: str = "text", most_bytes: int = 8 << 20)
     if start < batch.num_rows:
         yield batch.slice(start)
     give_back()
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """``(doc_id, packed, size)``: texts compressed one by one, which halves what a
+    join of theirs shuffles. ``unpacked`` restores them inside a task."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            data, offsets = utf8(batch.column("text"))
+            whole, ends = memoryview(data), offsets.tolist()
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"),
+                "packed": pa.array([codec.compress(whole[a:b], asbytes=True) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+                "size": pa.array(np.diff(offsets))})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(pack, f"doc_id {kind}, packed binary, size long")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with their packed texts as ``text``; others as they are."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        if "packed" in batch.schema.names:
+            texts = [codec.decompress(text, size, asbytes=True) if size else b"" for text, size in zip(
+                batch.column("packed").to_pylist(), batch.column("size").to_pylist())]
+            batch = batch.append_column("text", pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        yield batch

@@ -9,9 +9,10 @@ those parts of the corpus where repeats can be:
    strings mostly share one, so a text has about one name per 18 bytes.
 2. Names found in one text only are dropped; most of the corpus ends here.
 3. The strings of all other names are dealt out by name. Each block sorts its
-   suffixes and widens intervals of equal beginnings by one byte in front at a
-   time: two neighbours share one byte more than their successors do. Common
-   prefixes thus appear by increasing length, and the search stops at 50.
+   suffixes and widens intervals of equal beginnings in front: neighbours share
+   twice as many bytes if the suffixes that begin after the shared ones are
+   neighbours of that kind too. Common prefixes thus appear by increasing length,
+   and the search stops at 50.
 4. A passage that very many texts hold has very common names, and around its
    edges the strings differ from text to text. Names above a bound are
    therefore not given to a block. Their 50-byte strings are dealt out one by
@@ -35,8 +36,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showroom.llm.common import among, pieces, utf8
-from showroom.llm.shingles import _BACK, _STEP, _VALUES, _powers, mix
+from showroom.llm.common import BROADCAST_IDS, among, packed, pieces, unpacked, utf8
+from showroom.llm.shingles import mix
 from showroom.session import stage
 
 LEAST = 50
@@ -46,79 +47,104 @@ BYTES_PER_BLOCK = 4_000_000
 MOST_RUNS = 20_000  # of one name in a block, of up to 84 bytes each
 BROADCAST_STRINGS = 200_000
 STRINGS_PER_BATCH = 100_000
-_BYTES = np.random.default_rng(5).permutation(_VALUES)
+BYTES_PER_PARCEL = 16 << 20
+BYTES_PER_BUNDLE = 32 << 20  # of texts
+BYTES_PER_STEP = 1 << 20
+_PLACE = np.uint64((1 << 21) - 1)  # bits for a place within a step
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _least_parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of 50-byte strings whose least part is the same one: first and last start
+    of each, and where that part is. Of equal parts in a string the first counts."""
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
+    least = words[:-8] * _FACTOR
+    least += words[8:]
+    least ^= least >> np.uint64(32)
+    least *= _FACTOR
+    least &= ~_PLACE
+    least |= np.arange(len(least), dtype=np.uint64)
+    span, size = LEAST - PART + 1, 1
+    while size < span:
+        step = min(size, span - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    return start, np.append(start[1:], len(least)) - 1, (least[start] & _PLACE).astype(np.int64)
 
 
 def named_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of 50-byte strings with one name: ``(text, first start, last start, name)``."""
-    span = LEAST - PART + 1
     if len(data) < LEAST:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers(_STEP, len(data))[:-1], dtype=np.uint64)])
-    least = mix((total[PART:] - total[:-PART]) * _powers(_BACK, len(data) - PART))
-    size = 1
-    while 2 * size <= span:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    if size < span:
-        least = np.minimum(least[:size - span], least[span - size:])
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
-    at = np.flatnonzero(np.arange(len(least)) + LEAST <= offsets[text + 1])
-    least, text = least[at], text[at]
-    first = np.ones(len(at), bool)
-    first[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
-    start = np.flatnonzero(first)
-    return text[start], at[start], at[np.append(start[1:], len(at)) - 1] if len(at) else at, least[start]
+    found = [[x + at for x in _least_parts(data[at:at + BYTES_PER_STEP + LEAST - 1])]
+             for at in range(0, len(data) - LEAST + 1, BYTES_PER_STEP)]
+    first, last, part = map(np.concatenate, zip(*found))
+    # Runs are shorter than a string, so each has strings of one text at most.
+    text = np.searchsorted(offsets, first, side="right") - 1
+    text = np.where(first + LEAST <= offsets[text + 1], text, np.searchsorted(offsets, last, side="right") - 1)
+    first, last = np.maximum(first, offsets[text]), np.minimum(last, offsets[text + 1] - LEAST)
+    inside = first <= last
+    text, first, last, part = text[inside], first[inside], last[inside], part[inside]
+
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    name = mix(words[part] * _FACTOR + words[part + 8])
+    fresh = np.ones(len(name), bool)
+    fresh[1:] = (name[1:] != name[:-1]) | (text[1:] != text[:-1])
+    start = np.flatnonzero(fresh)
+    end = np.append(start[1:], len(name))[:len(start)] - 1
+    return text[start], first[start], last[end], name[start]
+
+
+def _order(key: np.ndarray, bits: int) -> np.ndarray:
+    """Positions by ascending key of so many bits. Where there is room, the position
+    is sorted along with its key, which is several times faster."""
+    own = len(key).bit_length()
+    if bits + own > 64:
+        return np.argsort(key)
+    return (np.sort(key << np.uint64(own) | np.arange(len(key), dtype=np.uint64)) & np.uint64((1 << own) - 1)).astype(np.int64)
 
 
 def suffix_order(data: np.ndarray) -> np.ndarray:
-    """Positions ordered by their next 50 bytes, from ranks by 8, 16 and 32 bytes."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    key = np.zeros(len(data), np.uint64)
-    for i in range(8):
+    """Positions ordered by their next 50 bytes, from ranks by 5, 10, 20 and 40 bytes."""
+    padded = np.concatenate([data, np.zeros(5, np.uint8)])
+    key, bits, half = np.zeros(len(data), np.uint64), 40, (len(data) + 1).bit_length()
+    for i in range(5):
         key = key << np.uint64(8) | padded[i:i + len(data)]
-    for further in (8, 16, LEAST - 32, None):
-        order = np.argsort(key)
+    for further in (5, 10, 20, LEAST - 40, None):
+        order = _order(key, bits)
         if further is None:
             return order
         ordered = key[order]
-        rank = np.zeros(len(data), np.uint64)
+        rank = np.zeros(len(data) + further, np.uint64)
         rank[order] = np.concatenate([[1], 1 + np.cumsum(ordered[1:] != ordered[:-1])])
-        later = np.zeros(len(data), np.uint64)
-        later[:-further or None] = rank[further:]
-        key = rank << np.uint64(32) | later
+        key, bits = rank[:len(data)] << np.uint64(half) | rank[further:], 2 * half
 
 
 def common_groups(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions in suffix order, and for each the number of its group of equal
     50-byte beginnings."""
     order = suffix_order(data)
-    place = np.empty(len(data) + 1, np.int64)
-    place[order] = np.arange(len(data))
-    place[-1] = len(data)
-    after = place[order + 1]
-    split = np.zeros(len(data) + 1, bool)
-    split[-1] = True  # the end of the data is like nothing else
-    group = np.cumsum(split)
-    alike = np.flatnonzero(data[order[1:]] == data[order[:-1]]) + 1
-    split[1:-1] = True
-    split[alike] = False
-    for _ in range(1, LEAST):
-        group = np.cumsum(split)
-        parted = group[after[alike]] != group[after[alike - 1]]
-        split[alike[parted]] = True
-        alike = alike[~parted]
-        if not len(alike):
-            break
-    return order, np.cumsum(split[:-1])
-
-
-def shared_names(documents: DataFrame, blocks: int, most_runs: int = MOST_RUNS) -> DataFrame:
+    split = np.ones(len(data), bool)
+    split[1:] = data[order[1:]] != data[order[:-1]]
+    group = np.arange(-LEAST - len(data), 0)  # past the end of the data nothing is alike
+    size = 1
+    while size < LEAST:
+        step = min(size, LEAST - size)
+        group[order] = np.cumsum(split)
+        alike = np.flatnonzero(~split)
+        split[alike[group[order[alike] + step] != group[order[alike - 1] + step]]] = True
+        size += step
+    return order, np.cumsum(split)
+
+
+def shared_names(documents: DataFrame, blocks: int, most_runs: int = MOST_RUNS, bundles: int = 1) -> DataFrame:
     """``(text_key, names)``: names that a text has in common with another text.
     Rows without a key list the names of more than ``most_runs`` runs.
 
     Names are told apart by their lower 32 bits within a block. Two that agree
-    there only cost a comparison, since strings are compared later.
+    there only cost a comparison, since strings are compared later. A text's names
+    come from many blocks; they travel in ``bundles`` of texts, not one by one.
     """
 
     def list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,22 +182,37 @@ def shared_names(documents: DataFrame, blocks: int, most_runs: int = MOST_RUNS)
         text, names = (found & np.uint64(0xFFFFFFFF)).astype(np.int64), (found >> np.uint64(32)).astype(np.uint32)
         order = np.argsort(text, kind="stable")
         held, starts = np.unique(text[order], return_index=True)
-        parts = np.split(names[order], starts[1:]) if len(held) else []
-        keys, parts = keys[held].tolist(), [p.tobytes() for p in parts]
+        names, sizes, keys = names[order], np.diff(np.append(starts, len(order))), keys[held]
+        bundle = keys % bundles
+        rows = [(b, keys[bundle == b].tobytes(), sizes[bundle == b].tobytes(), names[np.repeat(bundle == b, sizes)].tobytes())
+                for b in np.unique(bundle).tolist()]
         if len(common):
-            keys, parts = [*keys, None], [*parts, common.tobytes()]
-        return pa.table({"text_key": pa.array(keys, pa.int64()), "names": pa.array(parts, pa.binary())})
+            rows.append((0, None, None, common.tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, (pa.int64(), *[pa.binary()] * 3))],
+                        names=["bundle", "keys", "sizes", "names"])
+
+    def unbundle(table: pa.Table) -> pa.Table:
+        common = table.filter(pc.is_null(table.column("keys"))).column("names").to_pylist()
+        table = table.filter(pc.is_valid(table.column("keys")))
+        keys, sizes, names = (np.frombuffer(b"".join(table.column(c).to_pylist()), t)
+                              for c, t in (("keys", np.int64), ("sizes", np.int64), ("names", np.uint32)))
+        held, text = np.unique(keys, return_inverse=True)
+        text = np.repeat(text, sizes)
+        names = names[np.argsort(text, kind="stable")]
+        ends = np.cumsum(np.bincount(text, minlength=len(held))).tolist()
+        parts = [names[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+        return pa.table({"text_key": pa.array([*held.tolist(), *[None] * len(common)], pa.int64()), "names": pa.array([*parts, *common], pa.binary())})
 
     texts = documents.select("text", F.xxhash64("text").alias("text_key"))
     return texts.mapInArrow(list_names, "block int, names binary, texts binary, counts binary").groupBy("block").applyInArrow(
-        meet, "text_key long, names binary")
+        meet, "bundle long, keys binary, sizes binary, names binary").groupBy("bundle").applyInArrow(unbundle, "text_key long, names binary")
 
 
 def dealt_strings(documents: DataFrame, blocks: int, common: np.ndarray) -> DataFrame:
     """``(block, doc_id, begin, strings)``: the runs of all shared names but the ``common`` ones."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             for part in pieces(batch):
                 data, offsets = utf8(part.column("text"))
                 text, first, last, name = named_runs(data, offsets)
@@ -189,8 +230,49 @@ def dealt_strings(documents: DataFrame, blocks: int, common: np.ndarray) -> Data
     return documents.mapInArrow(deal, "block int, doc_id long, begin long, strings binary")
 
 
+def parcels(dealt: DataFrame) -> DataFrame:
+    """Dealt strings with those for one block in one row, compressed together."""
+
+    def parcel(waiting: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(waiting)
+        table = table.take(pa.array(np.argsort(table.column("block").to_numpy(), kind="stable")))
+        data, offsets = utf8(table.column("strings").cast(pa.large_binary()))
+        block, starts = np.unique(table.column("block").to_numpy(), return_index=True)
+        cuts, codec, whole = np.append(starts, len(table)).tolist(), pa.Codec("zstd"), memoryview(data)
+        columns = {"doc_id": table.column("doc_id").to_numpy(), "begin": table.column("begin").to_numpy(), "size": np.diff(offsets)}
+        return pa.record_batch({
+            "block": pa.array(block), **{name: pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+                                         for name, values in columns.items()},
+            "strings": pa.array([codec.compress(whole[offsets[a]:offsets[b]], asbytes=True) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= BYTES_PER_PARCEL:
+                yield parcel(waiting)
+                waiting, size = [], 0
+        if size:
+            yield parcel(waiting)
+
+    return dealt.mapInArrow(gather, "block int, doc_id binary, begin binary, size binary, strings binary")
+
+
+def opened(table: pa.Table) -> pa.Table:
+    """``(doc_id, begin, strings)`` from parcels."""
+    ids, begin, sizes = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("doc_id", "begin", "size"))
+    codec = pa.Codec("zstd")
+    data = b"".join(codec.decompress(strings, int(np.frombuffer(size, np.int64).sum()), asbytes=True)
+                    for strings, size in zip(table.column("strings").to_pylist(), table.column("size").to_pylist()))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    strings = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    return pa.table({"doc_id": ids, "begin": begin, "strings": strings})
+
+
 def common_spans(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """``(doc_id, begin, end)`` of repeated 50-byte strings with ``common`` names."""
+    """``(doc_id, begin, end)`` of repeated 50-byte strings with ``common`` names.
+    The texts are read twice and had better not come from a shuffle."""
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,10 +300,23 @@ def common_spans(documents: DataFrame, common: np.ndarray) -> DataFrame:
         "doc_id", "begin", (F.col("begin") + LEAST).alias("end"))
 
 
+def holders(named: DataFrame, common: np.ndarray) -> DataFrame:
+    """``(doc_id)`` of the texts among ``(doc_id, names)`` that have a common name."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = [bool(np.isin(np.frombuffer(b"".join(x), np.uint32), common).any()) for x in batch.column("names").to_pylist()]
+            yield pa.record_batch({"doc_id": batch.column("doc_id").filter(pa.array(held, pa.bool_()))})
+
+    return named.select("doc_id", "names").mapInArrow(hold, named.select("doc_id").schema)
+
+
 def repeated_spans(documents: DataFrame, blocks: int, common: np.ndarray) -> DataFrame:
-    """``(doc_id, begin, end)`` of repeats, from ``(doc_id, text, names)`` of distinct texts."""
+    """``(doc_id, begin, end)`` of repeats under all but the ``common`` names, from
+    ``(doc_id, text, names)`` of distinct texts."""
 
     def compare(table: pa.Table) -> pa.Table:
+        table = opened(table)
         # A string that a smaller id holds unchanged is a repeat as a whole; the others are sorted.
         code = table.column("strings").combine_chunks().dictionary_encode().indices.to_numpy()
         ids, begin = table.column("doc_id").to_numpy(), table.column("begin").to_numpy()
@@ -231,7 +326,7 @@ def repeated_spans(documents: DataFrame, blocks: int, common: np.ndarray) -> Dat
         length = pc.binary_length(table.column("strings")).to_numpy()
         copies = pa.table({"doc_id": ids[copied], "begin": begin[copied], "end": (begin + length)[copied]})
         table = table.filter(pa.array(~copied))
-        data, offsets = utf8(table.column("strings").cast(pa.large_binary()).combine_chunks().view(pa.large_string()))
+        data, offsets = utf8(table.column("strings"))
         order, group = common_groups(data)
         segment = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[order]
         inside = order + LEAST <= offsets[segment + 1]
@@ -250,8 +345,7 @@ def repeated_spans(documents: DataFrame, blocks: int, common: np.ndarray) -> Dat
                           "begin": (again + base)[first], "end": (again + base)[last] + LEAST})
         return pa.concat_tables([copies, parts])
 
-    spans = dealt_strings(documents, blocks, common).groupBy("block").applyInArrow(compare, "doc_id long, begin long, end long")
-    return spans.unionByName(common_spans(documents, common)) if len(common) else spans
+    return parcels(dealt_strings(documents, blocks, common)).groupBy("block").applyInArrow(compare, "doc_id long, begin long, end long")
 
 
 def remove_repeats(documents: DataFrame, most_runs: int = MOST_RUNS) -> DataFrame:
@@ -261,20 +355,25 @@ def remove_repeats(documents: DataFrame, most_runs: int = MOST_RUNS) -> DataFram
     keys = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.octet_length("text").cast("long").alias("n"))
     firsts = stage(keys.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")), "first-texts")
     size = firsts.agg(F.sum("n")).first()[0] or 0
-    names = shared_names(documents, 1 + size // 18 // NAMES_PER_BLOCK, most_runs)
-    shared = stage(names.groupBy("text_key").agg(F.collect_list("names").alias("names")).join(firsts, "text_key", "left"), "shared-names")
+    names = shared_names(documents, 1 + size // 18 // NAMES_PER_BLOCK, most_runs, 1 + size // BYTES_PER_BUNDLE)
+    shared = stage(names.select("text_key", F.array("names").alias("names")).join(firsts, "text_key", "left"), "shared-names")
     common = shared.filter("text_key IS NULL").select(F.explode("names")).collect()
     common = np.unique(np.frombuffer(b"".join(row[0] for row in common), np.uint32))
     named = shared.filter("text_key IS NOT NULL").select("doc_id", "names")
-    held = among(documents, named).join(named, "doc_id")
+    few = named.count() <= BROADCAST_IDS
+    held = packed(among(documents, named) if few else documents).join(named, "doc_id")
     suspect = shared.agg(F.sum("n")).first()[0] or 0
-    spans = stage(repeated_spans(held, 1 + 4 * suspect // BYTES_PER_BLOCK, common), "spans")
+    spans = repeated_spans(held, 1 + 4 * suspect // BYTES_PER_BLOCK, common)
+    if len(common):
+        holding = stage(holders(named, common), "holders-of-common-names")
+        spans = spans.unionByName(common_spans(among(documents, holding), common))
+    spans = stage(spans, "spans")
     listed = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
     copies = keys.join(firsts.select("text_key", F.col("doc_id").alias("_first")), "text_key").filter(
         f"doc_id > _first AND n >= {LEAST}").select("doc_id", F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("n").alias("end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             rows = []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 data, kept, at, count = text.encode(), [], 0, 0
@@ -290,9 +389,11 @@ def remove_repeats(documents: DataFrame, most_runs: int = MOST_RUNS) -> DataFram
                 columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    # Only texts with repeats are shuffled to meet their spans.
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     removed = stage(listed.unionByName(copies), "removed-spans")
+    if removed.count() > BROADCAST_IDS:
+        return packed(documents).join(removed, "doc_id", "left").mapInArrow(cut, schema)
+    # Only texts with repeats are shuffled to meet their spans.
     whole = among(documents, removed, kept=False).withColumn("spans", F.lit(None).cast(removed.schema["spans"].dataType))
-    parted = among(documents, removed).join(removed, "doc_id")
-    return whole.unionByName(parted).select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    parted = packed(among(documents, removed)).join(removed, "doc_id")
+    return whole.mapInArrow(cut, schema).unionByName(parted.mapInArrow(cut, schema))

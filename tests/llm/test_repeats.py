@@ -5,8 +5,8 @@ import random
 
 import numpy as np
 
-from showroom.llm import jobs
-from showroom.llm.repeated_text import dealt_strings, remove_repeats, shared_names
+from showroom.llm import jobs, repeated_text
+from showroom.llm.repeated_text import dealt_strings, parcels, remove_repeats, shared_names
 
 
 def _expected(texts):
@@ -63,6 +63,28 @@ def test_a_passage_that_most_texts_hold(spark):
     assert (dealt or 0) <= 50
 
 
+def test_more_texts_than_are_broadcast(spark, monkeypatch):
+    # Made up for the test: few enough texts to be told apart by eye, with a low bound.
+    monkeypatch.setattr(repeated_text, "BROADCAST_IDS", 2)
+    texts = {i: f"{i} " * i + "a passage of more than fifty bytes that several of the texts hold" + "!" * i for i in range(12)} | {12: None, 13: "é"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(table).collect()}
+    assert got == _expected(texts)
+
+
+def test_strings_take_little_room_between_tasks(spark):
+    # Made up for the test: copies of a long text with a change in each.
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(300)]
+    text = " ".join(draw.choices(words, k=2000))
+    rows = [(i, f"{text[:i * 50]}{i}{text[i * 50:]}") for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    names = b"".join(r.names for r in shared_names(table, 1).collect())
+    held = table.crossJoin(spark.createDataFrame([([names],)], "names array<binary>"))
+    sent = parcels(dealt_strings(held, 4, np.zeros(0, np.uint32))).selectExpr("sum(octet_length(strings))").first()[0]
+    assert sent < sum(len(t) for _, t in rows)
+
+
 def test_stored_documents(spark, sf001):
     documents = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in jobs.remove_repeated_passages(spark, sf001).collect()}
