@@ -125,11 +125,6 @@ class WordEncoder:
         """Token ids of each text as little-endian bytes of ``self.dtype``."""
         return list(map(b"".join, self._codes(texts)))
 
-    def running_counts(self, texts: list[str]) -> list[np.ndarray]:
-        """Tokens of each text up to the end of its first, second, ... word, as cut."""
-        width = self.dtype.itemsize
-        return [np.cumsum(np.fromiter(map(len, codes), np.int64, len(codes))) // width for codes in self._codes(texts)]
-
 
 class _Words(dict):
     """Codes of remembered words; others are looked up among the newest."""

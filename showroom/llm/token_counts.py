@@ -1,13 +1,11 @@
 """Exact token counts of every prefix of a text.
 
-A prefix that ends at a word boundary costs the tokens of its words, so one
-running sum per text answers for all of those; it is stored with the text's id,
-and later questions about budgets and truncation encode nothing again. Inside a word, byte-pair
-encoding can split differently at every cut. ``prefix_counts`` settles these
-by dynamic programming over the word's bytes: the last token of each prefix is
-the one that ends there and may stand after the last token of the prefix
-before it, so each prefix's count is one more than an earlier one's, and
-nothing is encoded twice.
+Counts come from dynamic programming over the bytes of each word: the last token
+of a prefix is the one that ends there and may stand after the last token of the
+prefix before it, so each prefix's count is one more than an earlier one's, and
+nothing is encoded to be counted. A prefix that ends at a word boundary costs the
+tokens of its words, so one running sum per text answers for all of those; it is
+stored with the text's id, and later questions about budgets and truncation read it.
 
 Cases: a null or empty text has no tokens; repeated rows are each counted; an
 empty table gives an empty result; columns other than ``doc_id`` and ``text``
@@ -16,7 +14,7 @@ are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +25,23 @@ from showroom.llm.bpe import WordEncoder, encoder
 from showroom.llm.common import pieces, utf8, worker_cache
 
 
+MOST_REMEMBERED = 400_000
+
+
+class _Totals(dict):
+    """Tokens of words that follow a space, counted when first asked for."""
+
+    def __init__(self, count: Callable[[str], int]):
+        super().__init__()
+        self.count = count
+
+    def __missing__(self, word: str) -> int:
+        total = self.count(" " + word)
+        if len(self) < MOST_REMEMBERED and len(word) <= 40:
+            self[word] = total
+        return total
+
+
 class PrefixCounter:
     """Token counts of prefixes under one byte-level BPE vocabulary."""
 
@@ -36,11 +51,16 @@ class PrefixCounter:
         self.vocabulary = words.tokenizer.get_vocab(with_added_tokens=False)
         self.longest = max(map(len, self.vocabulary))
         self.neighbours: dict[tuple[str, str], bool] = {}
+        self.special = [token.content for token in words.tokenizer.get_added_tokens_decoder().values()]
+        self.spelt_totals: dict[str, int] = {}
+        self.totals = _Totals(self.word_total)
 
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether the two tokens stay apart when encoded side by side."""
         pair = (left, right)
         if pair not in self.neighbours:
+            if len(self.neighbours) >= MOST_REMEMBERED:
+                self.neighbours.clear()
             self.neighbours[pair] = [t.value for t in self.model.tokenize(left + right)] == [left, right]
         return self.neighbours[pair]
 
@@ -58,6 +78,26 @@ class PrefixCounter:
                 raise ValueError("the vocabulary lacks single bytes")
         return counts
 
+    def word_total(self, word: str) -> int:
+        """Tokens of a whole word, its leading space included: the recurrence's last
+        count for each of its pre-tokens. Special strings are left to the library."""
+        if any(special in word for special in self.special):
+            return len(self.words.encode_whole([word])[0]) // self.words.dtype.itemsize
+        total = 0
+        for spelt, _ in self.words.tokenizer.pre_tokenizer.pre_tokenize_str(word):
+            count = self.spelt_totals.get(spelt)
+            if count is None:
+                count = self.spelt_counts(spelt)[-1]
+                if len(self.spelt_totals) < MOST_REMEMBERED and len(spelt) <= 40:
+                    self.spelt_totals[spelt] = count
+            total += count
+        return total
+
+    def running_counts(self, text: str) -> np.ndarray:
+        """Counts for the text's prefixes that end with its first, second, ... word."""
+        first, *others = self.words.cut(text)
+        return np.cumsum([self.word_total(first), *map(self.totals.__getitem__, others)])
+
     def word_counts(self, word: str) -> list[int]:
         """Counts for the prefixes of one word, its leading space included.
 
@@ -111,7 +151,7 @@ def count_tokens(documents: DataFrame, vocabulary: str, budget: int = 512) -> Da
         for batch in batches:
             for part in pieces(batch):
                 texts = [text or "" for text in part.column("text").to_pylist()]
-                counts = prefixes.words.running_counts(texts)
+                counts = list(map(prefixes.running_counts, texts))
                 totals = np.array([c[-1] for c in counts], np.int64)
                 fits = [prefixes.longest_prefix(t, c, budget) for t, c in zip(texts, counts)]
                 ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)

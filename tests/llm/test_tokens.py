@@ -43,6 +43,14 @@ def test_counts_of_every_prefix(path, library):
         assert prefixes.prefix_counts(text) == [len(library(text[:k])) for k in range(len(text) + 1)], text
 
 
+def test_running_counts_come_from_the_recurrence(path, library, monkeypatch):
+    prefixes = PrefixCounter(WordEncoder(path))
+    texts = [text for text in ODD if "<|" not in text]
+    expected = [len(library(text)) for text in texts]
+    monkeypatch.setattr(WordEncoder, "encode_whole", None)  # nothing is encoded to be counted
+    assert [prefixes.running_counts(text)[-1] for text in texts] == expected
+
+
 def test_count_tokens_with_odd_rows(spark, path, library):
     rows = [(i, text, "x") for i, text in enumerate([*ODD, None, "again", "again"])]
     table = count_tokens(spark.createDataFrame(rows, "doc_id long, text string, n_tokens string"), path, budget=4)
