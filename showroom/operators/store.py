@@ -6,7 +6,8 @@ Parents are decided before the tables that refer to them. The rest get ids 1, 2,
 ... in the order of their old ones, and references follow their rows.
 
 Only ids and the few refusals are shuffled to decide; whole rows move once, when
-their references are replaced.
+their references are replaced. Repeats and refusals are written as tables of known
+size, so that few of them are sent to the rows and not the rows to them.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from showroom.operators.quality import COLUMN_RULES, FOREIGN_KEYS, UNIQUE_KEYS, _violations
 from showroom.operators.sequence import dense_ranks
-from showroom.session import stage
+from showroom.session import stage, stage_table
 
 REASONS = ("bad_column", "repeated_key", "orphan")  # the first that applies counts
 PARENTS = tuple(dict.fromkeys(parent for *_, parent in FOREIGN_KEYS))
@@ -28,7 +29,7 @@ LOGGED_AS = {"orders": "car_orders"}
 
 def without_copies(table: DataFrame) -> DataFrame:
     """Exact repeats of a row once. Rows with an id of their own aren't shuffled."""
-    repeated = stage(table.groupBy("id").count().filter("count > 1").select("id"), "repeated-ids")
+    repeated = stage_table(table.groupBy("id").count().filter("count > 1").select("id"))
     return table.join(repeated, "id", "left_anti").unionByName(table.join(repeated, "id", "left_semi").distinct())
 
 
@@ -37,7 +38,7 @@ def _refused(name: str, rows: DataFrame) -> list[DataFrame]:
     found = [_violations(name, rows).select("id", F.lit(0).alias("reason"))]
     for column in UNIQUE_KEYS[name]:
         shared = rows.filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1").select(column)
-        found.append(rows.select(*{"id", column}).join(shared, column, "left_semi").select("id", F.lit(1).alias("reason")))
+        found.append(rows.select(*{"id", column}).join(stage_table(shared), column, "left_semi").select("id", F.lit(1).alias("reason")))
     return found
 
 
@@ -69,26 +70,28 @@ def loaded_table(name: str, rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     def of(table: str, column: str) -> DataFrame:
         return ids.filter(F.col("table_name") == table).select(F.col("old_id").alias(column), F.col("new_id").alias(f"_new_{column}"))
 
-    changed = ["id"]
-    found = rows.join(of(name, "id"), "id")
-    for child, column, parent in FOREIGN_KEYS:
-        if child == name:
-            changed.append(column)
-            found = found.join(of(parent, column), column, "left")
-    if name == "activity_logs":
+    # Ids are looked up apart from the rest of the row; those loaded are unique.
+    references = [(column, parent) for child, column, parent in FOREIGN_KEYS if child == name]
+    changed = ["id", *[column for column, _ in references]]
+    logged = ["table_name", "record_id"] if name == "activity_logs" else []
+    found = rows.select(*changed, *logged)
+    for column, parent in references:
+        found = found.join(of(parent, column), column, "left")
+    if logged:
         changed.append("record_id")
         named = F.coalesce(*[F.when(F.col("table_name") == said, F.lit(table)) for said, table in LOGGED_AS.items()], "table_name")
         target = ids.select(F.col("table_name").alias("_table"), F.col("old_id").alias("record_id"), F.col("new_id").alias("_new_record_id"))
         found = found.withColumn("_table", named).join(target, ["_table", "record_id"], "left")
-    return found.select(*[F.col(f"_new_{c}").alias(c) if c in changed else F.col(c) for c in rows.columns])
+    found = found.join(of(name, "id"), "id").select("id", *[f"_new_{c}" for c in changed])
+    return rows.join(found, "id").select(*[F.col(f"_new_{c}").alias(c) if c in changed else F.col(c) for c in rows.columns])
 
 
 def quarantine(tables: dict[str, DataFrame], outcomes: DataFrame) -> DataFrame:
     """``(table_name, old_id, reason, row)`` of refused rows, the row as JSON."""
-    refused = outcomes.filter("outcome != 'loaded'").select("table_name", F.col("old_id").alias("id"), F.col("outcome").alias("reason"))
+    refused = stage_table(outcomes.filter("outcome != 'loaded'").select("table_name", F.col("old_id").alias("id"), F.col("outcome").alias("reason")))
     found = []
     for name, rows in tables.items():
         own = refused.filter(F.col("table_name") == name).select("id", "reason")
         whole = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row")
-        found.append(rows.select("id", whole).join(own, "id").select(F.lit(name).alias("table_name"), F.col("id").alias("old_id"), "reason", "row"))
+        found.append(rows.join(own, "id").select(F.lit(name).alias("table_name"), F.col("id").alias("old_id"), "reason", whole))
     return reduce(DataFrame.unionByName, found)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from showroom.operators import store
 from showroom.operators.quality import ALLOWED_VALUES, COLUMN_RULES, FOREIGN_KEYS, UNIQUE_KEYS
 from showroom.plans import quality
 from showroom.sources.tables import STORED_TABLES, TABLE_SCHEMAS
@@ -92,3 +93,14 @@ def test_refusals_reach_the_rows_that_refer_to_them(spark, tmp_path):
         blank = {"created_at": now, "updated_at": now}
         spark.createDataFrame([tuple((blank | r).get(c) for c in schema.names) for r in rows.get(name, [])], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert _check(spark, str(tmp_path)) == {"loaded", "bad_column", "repeated_key", "orphan"}
+
+
+def test_few_repeats_leave_the_rows_in_place(spark):
+    rows = spark.range(2000).selectExpr("id % 1990 AS id", "repeat('x', 100) AS text")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")  # more than ten ids take, less than all
+    try:
+        once = store.without_copies(rows)
+        plan = once._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert once.count() == 1990 and "SortMergeJoin" not in plan
