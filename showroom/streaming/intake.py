@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from showroom.operators.intake import run_intake
 from showroom.operators.leads import with_outcome
-from showroom.session import configure, new_run_dir
+from showroom.session import configure, new_run_dir, stage
 from showroom.sources.requests import PARSED_LEAD_COLUMNS, lead_rows
 from showroom.sources.tables import FEED_SCHEMAS, Tables
 
@@ -100,7 +100,8 @@ def validate_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     sink = CommittedSink(spark, out_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = with_outcome(lead_rows(batch)).drop("v")
+        # Both outputs read the batch, and bodies are costly to parse.
+        checked = stage(with_outcome(stage(lead_rows(batch), "lead-rows")).drop("v"), "checked-leads")
         attempt = sink.attempt()
         sink.write(checked.filter(F.col("outcome") == "ok"), "accepted", batch_id, attempt)
         sink.write(checked.filter(F.col("outcome") != "ok"), "quarantine", batch_id, attempt)

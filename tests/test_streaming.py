@@ -93,3 +93,13 @@ def test_committed_state_rebuilds_the_tables(spark):
     for name in ("customers", "contact_requests", "test_drive_requests"):
         cols = ["id", "email", "phone"] if name == "customers" else ["id", "customer_id"]
         assert sorted(state[name].select(*cols).collect()) == sorted(batch.tables[name].select(*cols).collect())
+
+
+def test_validation_compiles(spark, tmp_path):
+    # Steps too large to compile are interpreted row by row, which takes many times as long.
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        sink = streams.validate_stream(spark, streams.table_glob(data_dir("sf0.001"), "lead_submissions"), f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    assert sink.read("accepted").count() > 0
