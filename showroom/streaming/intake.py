@@ -148,7 +148,7 @@ def intake_stream(spark: SparkSession, source: str, tables_root: str, out_dir: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         state = current_tables(sink, base, before=batch_id)
-        result = run_intake(lead_rows(batch), state["customers"], base.cars,
+        result = run_intake(stage(lead_rows(batch), "lead-rows"), state["customers"], base.cars,
                             state["contact_requests"], state["test_drive_requests"])
         attempt = sink.attempt()
         sink.write(result.outcomes, "outcomes", batch_id, attempt)
