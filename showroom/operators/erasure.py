@@ -6,7 +6,8 @@ trying every customer on every text. The stored emails and phones have few
 forms: so many characters before and after the ``@``, or so many digits and
 separators. Every text gives the pieces that have one of these forms, and the
 pieces are joined with the values. The work grows with the texts and the
-customers, not with their product.
+customers, not with their product. What is found is written as tables of known
+size, so that a few persons are sent to the texts and not all texts to them.
 
 Erased text is replaced by a block character. A person's own email and phone must
 stay unique, so they are spelled as the id in block characters, which no value
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showroom.functions.text import WS
-from showroom.session import stage
+from showroom.session import stage_table
 
 MARK = "█"
 _DIGITS, _BLOCKS = "0123456789", "▀▁▂▃▄▅▆▇▉▊"
@@ -51,12 +52,24 @@ def _cutters(values: DataFrame) -> list:
                 F.array(*around), lambda f: _piece("email", F.concat(F.right(a, f["before"]), F.lit("@"), F.left(b, f["after"])))))
             return F.flatten(sides)
         cutters.append(emails)
+    dialled = [f for f in forms if f.before is None and f.dialled]
+    if dialled:
+        # Texts are searched once for runs of such letters, and only these are cut.
+        runs = F.lit(f"{_PHONE_LETTER}{{{min(f.size for f in dialled)},}}+")
+        cutters.append(lambda text: F.flatten(F.transform(F.regexp_extract_all(text, runs, F.lit(0)), lambda run: F.flatten(F.array(*[
+            _windows(f.kind, run, f.size) for f in dialled])))))
     for f in forms:
-        if f.before is None:
-            cutters.append(_sliding(f.kind, f"{_PHONE_LETTER if f.dialled else '.'}{{{f.size}}}"))
+        if f.before is None and not f.dialled:
+            cutters.append(_sliding(f.kind, f".{{{f.size}}}"))
     return cutters
 
 
+def _windows(kind: str, run: Column, size: int) -> Column:
+    """All pieces of ``size`` letters of ``run``, overlapping ones too."""
+    starts = F.when(F.char_length(run) >= size, F.sequence(F.lit(1), F.char_length(run) - size + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda start: _piece(kind, F.substring(run, start, F.lit(size))))
+
+
 def _sliding(kind: str, pattern: str):
     """Cuts a text into all runs of ``pattern``, overlapping ones too."""
     def cut(text: Column) -> Column:
@@ -71,7 +84,7 @@ def _piece(kind: str, text: Column) -> Column:
 def find_values(tables: dict[str, DataFrame], keys: dict[str, str], values: DataFrame) -> DataFrame:
     """Where ``values`` stand in any text column: ``(table_name, id, customer_id,
     text)``, with the text as it is spelled there."""
-    values = stage(values, "personal-values")
+    values = stage_table(values)
     cutters = _cutters(values)
     found = values.select(F.lit("").alias("table_name"), F.col("customer_id").alias("id"), "kind", F.col("value").alias("text")).limit(0)
     for name, rows in tables.items():
@@ -95,14 +108,14 @@ def erase_persons(tables: dict[str, DataFrame], references: dict[str, DataFrame]
     references, amounts and dates. Emails and phones of the persons are erased
     everywhere, their names and addresses in rows that refer to them.
     """
-    spots = stage(find_values(tables, keys, personal_values(persons)), "personal-spots")
+    spots = stage_table(find_values(tables, keys, personal_values(persons)))
     known = persons.select(F.col("id").alias("customer_id"), F.col("name").alias("_name"), F.col("address").alias("_address"))
     traces = spots.select("customer_id", "table_name", "id", F.lit(False).alias("by_reference"), F.lit(True).alias("by_value"))
     after = {}
     for name, rows in tables.items():
         own = None
         if name in references:
-            own = stage(references[name].distinct().join(known, "customer_id"), "personal-rows")
+            own = stage_table(references[name].distinct().join(known, "customer_id"))
             traces = traces.unionByName(own.select("customer_id", F.lit(name).alias("table_name"), "id", F.lit(True).alias("by_reference"),
                                                    F.lit(False).alias("by_value")))
         after[name] = _erased(rows, keys[name], spots.filter(F.col("table_name") == name), own, name == "customers")

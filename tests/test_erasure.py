@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from showroom.operators import erasure
 from showroom.operators.followup import unpack_typed_requests, upcoming_problems
 from showroom.plans import followup
 from showroom.sources.tables import ALL_SCHEMAS
@@ -112,3 +113,12 @@ def test_units_go_to_the_earliest_bookings(spark):
     cars = spark.createDataFrame([(1, True, 2), (2, None, 1), (3, True, None)], "id long, is_available boolean, stock_quantity int")
     assert {r.id: r.problem for r in upcoming_problems(bookings, cars, "2024-07-01").collect()} == {
         2: "overbooked", 6: "retired", 7: "no_stock", 8: "no_car"}
+
+
+def test_phones_of_all_lengths_are_found_in_one_search(spark):
+    # Phones made up for the test.
+    values = spark.createDataFrame([(1, "phone", "123"), (2, "phone", "2345"), (3, "phone", "9 8")], "customer_id long, kind string, value string")
+    assert len(erasure._cutters(values)) == 1
+    rows = spark.createDataFrame([(7, "a123456 9 8 7"), (8, "12 34 98")], "id long, note string")
+    found = erasure.find_values({"notes": rows}, {"notes": "id"}, values).collect()
+    assert {(r.id, r.customer_id, r.text) for r in found} == {(7, 1, "123"), (7, 2, "2345"), (7, 3, "9 8")}
