@@ -49,7 +49,11 @@ class PrefixCounter:
         self.words = words
         self.model = words.tokenizer.model
         self.vocabulary = words.tokenizer.get_vocab(with_added_tokens=False)
-        self.longest = max(map(len, self.vocabulary))
+        # Longest token for each ending of four letters; other tokens have at most three.
+        self.longest: dict[str, int] = {}
+        for token in self.vocabulary:
+            if len(token) > 3:
+                self.longest[token[-4:]] = max(len(token), self.longest.get(token[-4:], 0))
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.special = [token.content for token in words.tokenizer.get_added_tokens_decoder().values()]
         self.spelt_totals: dict[str, int] = {}
@@ -66,11 +70,12 @@ class PrefixCounter:
 
     def spelt_counts(self, spelt: str) -> list[int]:
         """Counts for each prefix of one pre-token, written in byte letters."""
-        last, counts = [""], [0]
+        last, counts, vocabulary, longest = [""], [0], self.vocabulary, self.longest
         for end in range(1, len(spelt) + 1):
-            for start in range(max(0, end - self.longest), end):
+            reach = longest.get(spelt[end - 4:end], 3) if end > 3 else end
+            for start in range(end - reach if end > reach else 0, end):
                 token = spelt[start:end]
-                if token in self.vocabulary and (not start or self._may_follow(last[start], token)):
+                if token in vocabulary and (not start or self._may_follow(last[start], token)):
                     last.append(token)
                     counts.append(counts[start] + 1)
                     break
@@ -83,8 +88,12 @@ class PrefixCounter:
         count for each of its pre-tokens. Special strings are left to the library."""
         if any(special in word for special in self.special):
             return len(self.words.encode_whole([word])[0]) // self.words.dtype.itemsize
+        if word.isascii() and word.removeprefix(" ").isalpha():  # a single pre-token
+            parts = [self.words.spell(word)]
+        else:
+            parts = [spelt for spelt, _ in self.words.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
         total = 0
-        for spelt, _ in self.words.tokenizer.pre_tokenizer.pre_tokenize_str(word):
+        for spelt in parts:
             count = self.spelt_totals.get(spelt)
             if count is None:
                 count = self.spelt_counts(spelt)[-1]

@@ -91,3 +91,18 @@ def test_token_files_of_an_empty_table(spark, path, tmp_path):
     index = write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, (tmp_path / "none").as_uri())
     assert corpus_starts(checksums(index)).count() == 0
     assert not os.path.exists(tmp_path / "none")
+
+
+def test_counting_looks_up_only_possible_tokens(path, library):
+    class Watched(dict):
+        looked_up = 0
+
+        def __contains__(self, token):
+            self.looked_up += 1
+            return super().__contains__(token)
+
+    prefixes = PrefixCounter(WordEncoder(path))
+    prefixes.vocabulary = Watched(prefixes.vocabulary)
+    word = "zqxvkjwbnmzqxvkjwbnm" * 3  # made up, so that few of its endings are tokens
+    assert prefixes.spelt_counts(word)[-1] == len(library(word))
+    assert prefixes.vocabulary.looked_up <= 8 * len(word)
