@@ -20,7 +20,7 @@ from showroom.functions.json import field_text, field_type, missing
 from showroom.functions.text import leading_integer
 from showroom.operators import identity, sequence
 from showroom.operators.leads import with_outcome
-from showroom.session import stage
+from showroom.session import stage, stage_table
 
 # Staff notice headings per request type of the typed-request endpoint.
 REQUEST_TYPE_LABELS = {
@@ -41,6 +41,10 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 _PLAIN_INT = r"^\s*[+-]?[0-9]+\s*\z"
 
+# What later steps need of a checked lead.
+_CHECKED_COLUMNS = ("seq", "received_at", "kind", "pre", "name", "phone", "email", "message", "notes", "type", "car_id_text",
+                    "preferred_date", "preferred_time", "car_id", "car_model", "time_text", "message_json", "data_lines")
+
 
 @dataclass
 class IntakeResult:
@@ -102,6 +106,14 @@ def data_entries(v: Column) -> Column:
             .when(kind.startswith("OBJECT"), F.map_entries(F.try_variant_get(data, "$", "map<string,variant>"))))
 
 
+def data_lines(v: Column) -> Column:
+    """One bullet per data entry for the staff notice; null without entries."""
+    entries = data_entries(v)
+    bullets = F.transform(entries, lambda e: F.concat(
+        F.lit("  • "), e["key"], F.lit(": "), F.coalesce(e["value"].cast("string"), F.lit("null"))))
+    return F.when(F.size(entries) > 0, F.array_join(bullets, "\n"))
+
+
 def typed_message_json(v: Column) -> Column:
     """Stored text of a typed request: key type with the validated type, then the
     entries of data (a data key type overrides it, a data key message is dropped),
@@ -124,23 +136,23 @@ def run_intake(leads: DataFrame, customers: DataFrame, cars: DataFrame, messages
     identity_conflict, or ok; resolution is created, matched or
     identity_conflict for leads that reached matching.
     """
-    d = stage(pre_match(leads.filter(F.col("kind").isin(*kinds)), cars)
-              .withColumn("message_json", F.when(F.col("kind") == "typed_request",
-                                                 typed_message_json(F.col("v"))))
-              .withColumn("data_entries", F.when(F.col("kind") == "typed_request", data_entries(F.col("v"))))
-              .drop("v"), "intake-checked")
-    ready = d.filter(F.col("pre") == "ok")
-    res = identity.resolve_customers(ready, customers)
-    resolved = stage(d.join(res.outcomes.withColumnRenamed("outcome", "resolution"), "seq", "left")
-                     .withColumn("outcome", F.when(F.col("pre") != "ok", F.col("pre"))
-                                 .when(F.col("resolution") == "identity_conflict", "identity_conflict")
-                                 .otherwise("ok")), "intake-resolved")
+    typed = F.col("kind") == "typed_request"
+    d = stage_table(pre_match(leads.filter(F.col("kind").isin(*kinds)), cars)
+                    .withColumn("message_json", F.when(typed, typed_message_json(F.col("v"))))
+                    .withColumn("data_lines", F.when(typed, data_lines(F.col("v"))))
+                    .select(*_CHECKED_COLUMNS))
+    res = identity.resolve_customers(d.filter(F.col("pre") == "ok"), customers)
     ok = F.col("outcome") == "ok"
     is_message = F.col("kind").isin("contact", "typed_request")
-    msg = sequence.assign_ids(resolved.filter(is_message), messages, ok, out="record_id")
-    book = sequence.assign_ids(resolved.filter(F.col("kind") == "test_drive"), bookings, ok, out="record_id")
-    rest = resolved.filter(~is_message & (F.col("kind") != "test_drive")).withColumn("record_id", F.lit(None).cast("bigint"))
-    done = stage(msg.unionByName(book).unionByName(rest), "intake-done")
+    # Decisions and ids are settled without the leads' texts, which join them once.
+    decided = stage(d.select("seq", "kind", "pre").join(res.outcomes.withColumnRenamed("outcome", "resolution"), "seq", "left")
+                    .withColumn("outcome", F.when(F.col("pre") != "ok", F.col("pre"))
+                                .when(F.col("resolution") == "identity_conflict", "identity_conflict")
+                                .otherwise("ok")).withColumn("_message", is_message).drop("kind", "pre"), "intake-decided")
+    ranked = sequence.rank_in_order(decided.filter(ok).select("seq", "_message"), ["_message"], out="_rank")
+    before = F.when(F.col("_message"), sequence.high_water_mark(messages)).otherwise(sequence.high_water_mark(bookings))
+    ids = ranked.select("seq", (before + F.col("_rank")).cast("bigint").alias("record_id"))
+    done = stage_table(d.join(decided.drop("_message").join(ids, "seq", "left"), "seq"))
     accepted = done.filter(ok)
     new_messages = accepted.filter(is_message).select(
         F.col("record_id").alias("id"), "customer_id", "name", "phone", "email",
@@ -190,10 +202,7 @@ def staff_notices(accepted: DataFrame) -> DataFrame:
                                       F.col("preferred_time")),
                              F.when(F.coalesce(F.col("notes") != "", F.lit(False)),
                                     _line("Комментарий: ", "notes")))
-    bullets = F.array_join(F.transform(F.col("data_entries"), lambda e: F.concat(
-        F.lit("  • "), e["key"], F.lit(": "), F.coalesce(e["value"].cast("string"), F.lit("null")))), "\n")
-    extra = F.when(F.size(F.col("data_entries")) > 0,
-                   F.concat(F.lit("\n" + EXTRA_INFO_HEADING + "\n"), bullets))
+    extra = F.concat(F.lit("\n" + EXTRA_INFO_HEADING + "\n"), F.col("data_lines"))
     typed = F.concat_ws("\n", F.try_element_at(labels, F.col("type")), _line("ID: ", "record_id"),
                         _line("Имя: ", "name"), _line("Телефон: ", "phone"), _line("Email: ", "email"),
                         extra,

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from showroom.operators import sequence
 from showroom.operators.intake import data_entries, run_intake, typed_message_json
 from showroom.sources.requests import lead_rows, parse_lead_submissions
 from showroom.sources.tables import TABLE_SCHEMAS
@@ -55,3 +56,13 @@ def test_car_ids_with_signs_and_spaces(spark):
     cars = spark.createDataFrame([tuple({"id": 12, "model": "M"}.get(c) for c in TABLE_SCHEMAS["cars"].names)], TABLE_SCHEMAS["cars"])
     result = run_intake(lead_rows(feed), empty("customers"), cars, empty("contact_requests"), empty("test_drive_requests"), ("test_drive", "unknown"))
     assert [r.outcome for r in result.outcomes.orderBy("seq").collect()] == ["ok"] * 5 + ["constraint", "bad_car_id", "car_not_found", "unknown_endpoint"]
+
+
+def test_record_ids_are_ranked_without_texts(spark, monkeypatch):
+    ranked, running_total = [], sequence.running_total
+    monkeypatch.setattr(sequence, "running_total", lambda df, *args, **more: ranked.append(df.columns) or running_total(df, *args, **more))
+    feed = _feed(spark, [PERSON | {"type": "credit", "data": {"sum": 5}}])
+    stored = [spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("customers", "cars", "contact_requests", "test_drive_requests")]
+    result = run_intake(lead_rows(feed), *stored)
+    assert [(r.record_id, "  • sum: 5" in r.notice) for r in result.notices.collect()] == [(1, True)]
+    assert ranked and not any({"message", "name"} & set(columns) for columns in ranked)
