@@ -10,7 +10,8 @@ earlier ones only, so every round settles at least the first that is still open,
 and in practice all but a few at once.
 
 Rounds work on the requests and the stored rows they name, never on whole
-tables. Lookups are the scans of ``showroom.operators.sequence``, so a car that
+tables. Requests that no other one can depend on, such as a payment status, are
+decided once after the last round. Lookups are the scans of ``showroom.operators.sequence``, so a car that
 most requests name doesn't end up in one task.
 
 Accepted requests become writes of single cells. A cell's writes in ``seq``
@@ -135,9 +136,9 @@ def requests_in_common_form(routed: DataFrame) -> DataFrame:
 
 @dataclass
 class Settled:
-    """``requests``: all in the common form with ``outcome``, ``id``, and for
-    orders ``car`` and ``customer``. ``moves``: the units that orders took or gave
-    back, ``(seq, car, units)``, with the stock that they are counted from."""
+    """``requests``: all of them with ``outcome``, ``id`` and what they set.
+    ``moves``: the units that orders took or gave back, ``(seq, car, units)``, with
+    the stock that they are counted from."""
 
     requests: DataFrame
     moves: DataFrame
@@ -166,7 +167,7 @@ def _key_values(df: DataFrame, email: str = "email", phone: str = "phone") -> Da
     return df.select("*", F.inline(pairs)).drop(*{email, phone})
 
 
-def taken_keys(keys: DataFrame, made: DataFrame, accepted: DataFrame) -> DataFrame:
+def taken_keys(keys: DataFrame, made: DataFrame) -> DataFrame:
     """``(seq, taken)``: whether someone besides the customer holds the email or
     phone that a request asks for. ``keys`` has two rows for each request."""
     after = (2 * F.col("seq") + 1).alias("at")
@@ -174,7 +175,7 @@ def taken_keys(keys: DataFrame, made: DataFrame, accepted: DataFrame) -> DataFra
     own = sequence.last_event(keys, sent.select("kind", "id", "at", F.col("value").alias("event")), ["kind", "id"], "at", "_last")
     own = stage(own.withColumn("_own", F.coalesce("_last", "_stored")), "own-keys")
     # Accepted requests let go of the customer's value and take the new one.
-    moved = own.join(accepted.select("seq"), "seq", "left_semi").filter("value IS NOT NULL OR action = 'delete'")
+    moved = own.join(made.select("seq"), "seq", "left_semi").filter("value IS NOT NULL OR action = 'delete'")
     steps = _union([moved.select("kind", F.col("_own").alias("value"), after, F.lit(-1).alias("_n")).filter("value IS NOT NULL"),
                     moved.filter("value IS NOT NULL").select("kind", "value", after, F.lit(1).alias("_n"))])
     asking = own.filter("value IS NOT NULL").withColumn("_n", F.lit(0))
@@ -183,11 +184,11 @@ def taken_keys(keys: DataFrame, made: DataFrame, accepted: DataFrame) -> DataFra
     return counted.filter("seq IS NOT NULL").groupBy("seq").agg(F.max(others > 0).alias("taken"))
 
 
-def bound_customers(leaving: DataFrame, requests: DataFrame, made: DataFrame, accepted: DataFrame) -> DataFrame:
+def bound_customers(leaving: DataFrame, made: DataFrame) -> DataFrame:
     """``(seq, bound)``: whether bookings or orders still name the customer whom a
     request deletes. ``leaving`` has those requests with the stored number."""
     after = (2 * F.col("seq") + 1).alias("at")
-    gone = requests.join(accepted.select("seq"), "seq", "left_semi").filter("resource IN ('orders', 'test_drive') AND action = 'delete'")
+    gone = made.filter("resource IN ('orders', 'test_drive') AND action = 'delete'")
     ties = _union([gone.select("customer", after, F.lit(-1).alias("_n")),
                    made.filter("resource = 'orders' AND action = 'create'").select("customer", after, F.lit(1).alias("_n"))])
     ties = ties.join(leaving.select("customer").distinct(), "customer", "left_semi")
@@ -196,9 +197,27 @@ def bound_customers(leaving: DataFrame, requests: DataFrame, made: DataFrame, ac
     return total.filter("seq IS NOT NULL").select("seq", (F.coalesce("_bound", F.lit(0)) + F.col("_more") > 0).alias("bound"))
 
 
+def _steers_none() -> Column:
+    """Whether no other request can depend on this one: it neither makes nor removes
+    a row, nor changes a state, a stock or a customer's email or phone."""
+    return (~F.col("action").isin("create", "delete") & (F.col("resource") != "customers") & F.col("state").isNull()
+            & ~F.coalesce("stock_sent", F.lit(False)))
+
+
+def _rows_seen(roles: DataFrame, made: DataFrame) -> DataFrame:
+    """Whether the rows of ``roles`` exist at that moment, and their state, given the
+    accepted requests ``made``."""
+    gone = (F.col("action") == "delete") & (F.col("resource") != "cars")
+    told = made.filter(gone | (F.col("action") == "create") | F.col("state").isNotNull()).select(
+        "resource", "id", (2 * F.col("seq") + 1).alias("at"), F.struct((~gone).alias("found"), "state").alias("event"))
+    seen = sequence.last_event(roles, told, ["resource", "id"], "at")
+    return seen.select("seq", "role", "_car", "_customer", F.coalesce("last.found", "found", F.lit(False)).alias("found"),
+                       F.when(F.col("last").isNull(), F.col("base")).otherwise(F.col("last.state")).alias("state"))
+
+
 def settle(routed: DataFrame, tables: dict[str, DataFrame]) -> Settled:
     """Decide every request of ``routed`` in one arrival order."""
-    asked = stage(requests_in_common_form(routed), "requests")
+    asked = stage_table(requests_in_common_form(routed).withColumn("waits", _steers_none()))
     stored = _named_rows(asked, tables)
     ordered = asked.select("car").unionByName(stored.select("car")).filter("car IS NOT NULL").distinct()
     base_stock = stage(tables["cars"].join(ordered.select(F.col("car").alias("id")), "id", "left_semi")
@@ -207,12 +226,12 @@ def settle(routed: DataFrame, tables: dict[str, DataFrame]) -> Settled:
     # A request reads the rows it names at twice its seq; its own event comes one later.
     now, after = (2 * F.col("seq")).alias("at"), (2 * F.col("seq") + 1).alias("at")
     roles = _union([
-        asked.filter("target_id IS NOT NULL").select("seq", now, F.lit("target").alias("role"), "resource", F.col("target_id").alias("id")),
+        asked.filter("target_id IS NOT NULL").select("seq", now, F.lit("target").alias("role"), "resource", F.col("target_id").alias("id"), "waits"),
         asked.filter("customer IS NOT NULL").select("seq", now, F.lit("customer").alias("role"), F.lit("customers").alias("resource"),
                                                     F.col("customer").alias("id")),
         asked.filter("car IS NOT NULL").select("seq", now, F.lit("car").alias("role"), F.lit("cars").alias("resource"), F.col("car").alias("id"))])
-    roles = stage(roles.join(stored.select("resource", "id", "found", F.col("state").alias("base"), F.col("car").alias("_car"),
-                                           F.col("customer").alias("_customer")), ["resource", "id"], "left"), "roles")
+    roles = stage_table(roles.join(stored.select("resource", "id", "found", F.col("state").alias("base"), F.col("car").alias("_car"),
+                                                 F.col("customer").alias("_customer")), ["resource", "id"], "left"))
 
     kinds = {tuple(row) for row in asked.select("resource", "action").distinct().collect()}
     people = asked.filter("resource = 'customers'")
@@ -231,34 +250,25 @@ def settle(routed: DataFrame, tables: dict[str, DataFrame]) -> Settled:
                     for t in ("test_drive_requests", "car_orders")]).groupBy("customer").agg(F.count(F.lit(1)).alias("_bound"))
     leaving = stage(leaving.join(bound, "customer", "left"), "leaving-bound")
 
-    accepted, before = asked.select("seq", F.lit(0).cast("bigint").alias("id")).limit(0), None
+    open_requests = asked.filter("NOT waits").drop("received_at", "sets", "waits")
+    steering = roles.filter("waits IS NULL OR NOT waits").drop("waits")
+    made, before = open_requests.withColumn("id", F.col("target_id")).filter(F.lit(False)), None
     while True:
-        made = stage(asked.join(accepted, "seq"), "accepted")
-
-        # The rows that requests name, as they are at that moment.
-        gone = (F.col("action") == "delete") & (F.col("resource") != "cars")
-        told = made.filter(gone | (F.col("action") == "create") | F.col("state").isNotNull()).select(
-            "resource", "id", after, F.struct((~gone).alias("found"), "state").alias("event"))
-        seen = sequence.last_event(roles, told, ["resource", "id"], "at")
-        seen = seen.select("seq", "role", "_car", "_customer", F.coalesce("last.found", "found", F.lit(False)).alias("found"),
-                           F.when(F.col("last").isNull(), F.col("base")).otherwise(F.col("last.state")).alias("state"))
-        by_role = seen.groupBy("seq").agg(*[F.max(F.when(F.col("role") == role, F.col(c))).alias(f"{role}_{c}") for role, c in (
-            ("target", "found"), ("target", "state"), ("customer", "found"), ("car", "found"), ("car", "state"), ("target", "_car"), ("target", "_customer"))])
+        # The rows that requests name, as they are at that moment; new orders have ids above all stored ones.
         new_orders = made.filter("resource = 'orders' AND action = 'create'").select(
-            F.lit("orders").alias("resource"), F.col("id").alias("target_id"), F.col("car").alias("new_car"), F.col("customer").alias("new_customer"))
-        r = (asked.join(by_role, "seq", "left").join(new_orders, ["resource", "target_id"], "left")
-             .withColumn("car", F.coalesce("car", "target__car", "new_car")).withColumn("customer", F.coalesce("customer", "target__customer", "new_customer")))
-
+            F.col("id").alias("target_id"), F.lit("target").alias("role"), F.col("car").alias("_car"), F.col("customer").alias("_customer"))
+        on_new = open_requests.filter((F.col("resource") == "orders") & (F.col("target_id") > high["orders"])).select("seq", "target_id")
+        seen = [_rows_seen(steering, made), on_new.join(new_orders, "target_id").drop("target_id")]
         if kinds & {("customers", "create"), ("customers", "update")}:
-            taken = taken_keys(keys, made, accepted)
-            r = r.join(taken, "seq", "left")
-        else:
-            r = r.withColumn("taken", F.lit(False))
+            seen.append(taken_keys(keys, made))
         if ("customers", "delete") in kinds:
-            r = stage(r, "requests-seen")
-            r = r.join(bound_customers(leaving, r, made, accepted), "seq", "left")
-        else:
-            r = r.withColumn("bound", F.lit(False))
+            seen.append(bound_customers(leaving, made))
+        seen = _union([*seen, made.select("seq", F.lit(False).alias("taken"), F.lit(False).alias("bound")).filter(F.lit(False))])
+        by_role = seen.groupBy("seq").agg(F.max("taken").alias("taken"), F.max("bound").alias("bound"), *[
+            F.max(F.when(F.col("role") == role, F.col(c))).alias(f"{role}_{c}") for role, c in (
+                ("target", "found"), ("target", "state"), ("customer", "found"), ("car", "found"), ("car", "state"), ("target", "_car"), ("target", "_customer"))])
+        r = (open_requests.join(by_role, "seq", "left")
+             .withColumn("car", F.coalesce("car", "target__car")).withColumn("customer", F.coalesce("customer", "target__customer")))
 
         placing = (F.col("resource") == "orders") & (F.col("action") == "create")
         fails = first_failure([
@@ -269,7 +279,7 @@ def settle(routed: DataFrame, tables: dict[str, DataFrame]) -> Settled:
             (F.col("bound"), "has_dependents")])
         r = r.withColumn("outcome", F.coalesce(
             "early", F.nullif(fails, F.lit("ok")), "middle", F.when(F.col("taken"), "duplicate"), F.when(~placing, F.col("late"))))
-        r = stage(r, "requests-checked")
+        r = stage_table(r.select(*made.columns[:-1], "target_state", "outcome"))
 
         # Stock, counted anew from each request that sets it.
         back = r.filter("outcome IS NULL AND resource = 'orders' AND (action = 'delete' OR action = 'status' AND state = 'cancelled' "
@@ -282,20 +292,26 @@ def settle(routed: DataFrame, tables: dict[str, DataFrame]) -> Settled:
             "seq", "car", "units", "_constraint", F.concat_ws(":", "car", F.coalesce("last.at", F.lit(0))).alias("_car_id"),
             F.when(F.col("last").isNull(), F.col("_base")).otherwise(F.col("last.stock")).alias("_stock"), F.lit(None).cast("string").alias("_pre")), "stock-parts")
         decided = decide_placements(parts.filter("units < 0"), parts.filter("units > 0").select("seq", F.col("_car_id").alias("car_id")))
-        r = (r.join(decided.select("seq", "stock_outcome"), "seq", "left")
-             .withColumn("outcome", F.coalesce("outcome", "stock_outcome", F.lit("ok"))))
+        r = (r.drop("target_state").join(decided.select("seq", "stock_outcome"), "seq", "left")
+             .withColumn("outcome", F.coalesce("outcome", "stock_outcome", F.lit("ok"))).drop("stock_outcome"))
 
         created = (F.col("action") == "create") & (F.col("outcome") == "ok")
         r = sequence.running_total(r, created.cast("int"), ["resource"], out="_rank")
         first = F.create_map(*[F.lit(x) for pair in high.items() for x in pair])
-        r = stage(r.withColumn("id", F.when(created, F.element_at(first, F.col("resource")) + F.col("_rank")).otherwise(F.col("target_id"))), "decided")
-        accepted = stage_table(r.filter("outcome = 'ok'").select("seq", "id"))
-        state = accepted.agg(F.count(F.lit(1)), F.sum(F.xxhash64("seq", "id").cast("decimal(20,0)"))).first()
+        r = stage_table(r.withColumn("id", F.when(created, F.element_at(first, F.col("resource")) + F.col("_rank")).otherwise(F.col("target_id"))))
+        made = r.filter("outcome = 'ok'").select(*made.columns)
+        state = made.agg(F.count(F.lit(1)), F.sum(F.xxhash64("seq", "id", F.struct("car", "customer")).cast("decimal(20,0)"))).first()
         if state == before:
-            moves = parts.join(accepted.select("seq"), "seq", "left_semi").select("seq", "car", "units", "_car_id", "_stock")
-            return Settled(r, moves)
+            break
         before = state
 
+    found = _rows_seen(roles.filter("waits"), made).groupBy("seq").agg(F.max("found").alias("found"))
+    rest = asked.filter("waits").join(found, "seq", "left").select("seq", F.coalesce(
+        "early", F.when(~F.coalesce("found", F.lit(False)), "not_found"), "middle", "late", F.lit("ok")).alias("outcome"), F.col("target_id").alias("id"))
+    outcomes = r.select("seq", "outcome", "id").unionByName(rest)
+    moves = parts.join(made.select("seq"), "seq", "left_semi").select("seq", "car", "units", "_car_id", "_stock")
+    return Settled(stage_table(asked.select("seq", "received_at", "resource", "action", "sets").join(outcomes, "seq")), moves)
+
 
 def cell_writes(settled: Settled, tables: dict[str, DataFrame]) -> DataFrame:
     """Every cell that an accepted request writes, also by its side effects:

@@ -110,6 +110,28 @@ def test_cancel_then_delete_returns_two_and_frees_a_placement(spark):
     assert (row.stock_before, row.units_taken, row.units_returned, row.stock_after) == (0, 1, 2, 1)
 
 
+def test_requests_that_no_other_depends_on_are_looked_up_once(spark, monkeypatch):
+    looked_up, last_event = [], sequence.last_event
+
+    def counted(df, *args, **more):
+        if "role" in df.columns:
+            looked_up.extend(row.seq for row in df.select("seq").collect())
+        return last_event(df, *args, **more)
+    monkeypatch.setattr(sequence, "last_event", counted)
+    cars = table(spark, "cars", [car(1, stock=1)])
+    custs = table(spark, "customers", [customer(1, "a@b.c", "+70000000001")])
+    orders = table(spark, "car_orders", [order(5, 1, 1)])
+    feed = admin_feed(spark, [("PUT", "/api/orders/5/payment", {"paymentStatus": "paid"}), ("DELETE", "/api/orders/5", None),
+                              ("PUT", "/api/orders/5/payment", {"paymentStatus": "partial"}),
+                              ("PUT", "/api/orders/6/delivery", {"deliveryDate": "2024-02-01"}),
+                              ("POST", "/api/orders", {"customerId": 1, "carId": 1, "orderDate": "2024-01-02", "totalAmount": 10}),
+                              ("PUT", "/api/orders/6/delivery", {"deliveryDate": "2024-02-01"})])
+    res, _ = arrivals.apply(feed, {"car_orders": orders, "customers": custs, "cars": cars})
+    assert outcomes(res) == ["ok", "ok", "not_found", "not_found", "ok", "ok"]
+    seqs = [row.seq for row in res.outcomes.orderBy("seq").collect()]
+    assert [looked_up.count(seqs[i]) for i in (0, 2, 3, 5)] == [1] * 4
+
+
 def test_customer_creation_claims_only_when_accepted(spark):
     custs = table(spark, "customers", [customer(1, "x@y.z", "+70000000009")])
     def mk(e, p):
